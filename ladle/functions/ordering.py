@@ -45,12 +45,12 @@ def ordered_prefix_sum(df: DataFrame, orders: Sequence[Column], weight: str, out
     totals = ranged.groupBy(*g, "_range").agg(F.sum(weight).alias("_total"))
     before_range = Window.partitionBy(*g).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*g, "_range",
-                            F.coalesce(F.sum("_total").over(before_range), F.lit(0)).alias("_offset"))
+                            F.coalesce(F.sum("_total").over(before_range), F.lit(0)).alias("_range_offset"))
     local = Window.partitionBy("_range", *g).orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
     with_local = ranged.withColumn("_local", F.coalesce(F.sum(weight).over(local), F.lit(0)))
     joined = join_small_nullsafe(with_local, offsets, [*g, "_range"])
-    return (joined.withColumn(out, F.col("_offset") + F.col("_local"))
-            .drop("_range", "_offset", "_local"))
+    return (joined.withColumn(out, F.col("_range_offset") + F.col("_local"))
+            .drop("_range", "_range_offset", "_local"))
 
 
 def value_counts(df: DataFrame, value: str, group_cols: Sequence[str] = ()) -> DataFrame:
@@ -98,3 +98,31 @@ def exact_quantiles(df: DataFrame, value: str, probs: Mapping[str, float],
     if not g:
         summary = summary.withColumn("n", F.lit(int(total)).cast("long"))
     return summary.select(*g, "n", *finals)
+
+
+def next_in_order(df: DataFrame, part_cols: Sequence[str], pos_col: str, value_cols: Sequence[str],
+                  block_size: int = 1 << 20) -> DataFrame:
+    """Add ``next_<col>`` for each value column: the values of the next row by ``pos_col``.
+
+    A plain ``lead`` over one long sequence puts the whole sequence in one
+    task. Here rows are cut into blocks of ``block_size`` positions; ``lead``
+    runs within each block, and the last row of a block takes the first row of
+    the next non-empty block from a table of block heads (one row per block).
+    The last row of the sequence gets nulls.
+    """
+    part = list(part_cols)
+    values = list(value_cols)
+    blocked = df.withColumn("_blk", F.floor(F.col(pos_col) / F.lit(block_size)))
+    within = Window.partitionBy(*part, "_blk").orderBy(pos_col)
+    nexts = [F.lead(v).over(within).alias(f"next_{v}") for v in values]
+    led = blocked.select("*", *nexts, F.lead(pos_col).over(within).alias("_next_pos"))
+    heads = blocked.groupBy(*part, "_blk").agg(
+        F.min_by(F.struct(*values), F.col(pos_col)).alias("_head"))
+    by_block = Window.partitionBy(*part).orderBy("_blk")
+    heads = heads.select(*part, "_blk", F.lead("_head").over(by_block).alias("_next_head"))
+    inner = led.where(F.col("_next_pos").isNotNull())
+    tails = (led.where(F.col("_next_pos").isNull()).drop(*[f"next_{v}" for v in values])
+             .join(heads, on=[*part, "_blk"], how="left")
+             .select(*df.columns, *[F.col("_next_head")[v].alias(f"next_{v}") for v in values],
+                     F.lit(None).cast("long").alias("_next_pos"), "_blk"))
+    return inner.unionByName(tails).drop("_blk", "_next_pos")

@@ -9,6 +9,7 @@ computed on Spark while the plan is built).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ladle.operators import distributions, prepare, rankings, ratings, trends, users
 from ladle.plans.context import Tables
@@ -170,3 +171,206 @@ def popularity_group_box(spark: SparkSession, root: str) -> DataFrame:
 
 def popularity_group_density(spark: SparkSession, root: str) -> DataFrame:
     return distributions.popularity_group_density(split_by_median(spark, root))
+
+
+def popularity_group_summary(spark: SparkSession, root: str) -> DataFrame:
+    from ladle.operators import stats
+    return stats.popularity_group_summary(split_by_median(spark, root))
+
+
+def t_test(spark: SparkSession, root: str) -> DataFrame:
+    from ladle.operators import stats
+    return stats.t_test(split_by_median(spark, root))
+
+
+def mann_whitney(spark: SparkSession, root: str) -> DataFrame:
+    from ladle.operators import stats
+    return stats.mann_whitney(split_by_median(spark, root))
+
+
+def count_rating_correlation(spark: SparkSession, root: str) -> DataFrame:
+    from ladle.operators import stats
+    return stats.count_rating_correlation(recipe_rating_stats(spark, root))
+
+
+def popularity_report(spark: SparkSession, root: str) -> DataFrame:
+    from ladle.operators import stats
+    return stats.popularity_report(Tables(spark, root).reviews).summary
+
+
+def standardize_features(spark: SparkSession, root: str) -> DataFrame:
+    from ladle.operators import clustering
+    return clustering.standardize_features(user_features(spark, root))
+
+
+def cluster_users(spark: SparkSession, root: str, k: int = 7) -> DataFrame:
+    from ladle.operators import clustering
+    return clustering.cluster_users(user_features(spark, root), k=k)
+
+
+def cluster_k_sweep(spark: SparkSession, root: str) -> DataFrame:
+    from ladle.operators import clustering
+    return clustering.cluster_k_sweep(user_features(spark, root))
+
+
+def attach_clusters(spark: SparkSession, root: str) -> DataFrame:
+    from ladle.operators import clustering
+    clustered = cluster_users(spark, root)
+    return clustering.attach_clusters(Tables(spark, root).interactions, clustered)
+
+
+def cluster_sizes(spark: SparkSession, root: str) -> DataFrame:
+    from ladle.operators import clustering
+    return clustering.cluster_sizes(cluster_users(spark, root))
+
+
+def cluster_monthly_activity(spark: SparkSession, root: str) -> DataFrame:
+    from ladle.operators import clustering
+    return clustering.cluster_monthly_activity(attach_clusters(spark, root))
+
+
+def explode_ingredients(spark: SparkSession, root: str) -> DataFrame:
+    from ladle.operators import ingredients
+    return ingredients.explode_ingredients(Tables(spark, root).recipes)
+
+
+def ingredient_counts(spark: SparkSession, root: str) -> DataFrame:
+    from ladle.operators import ingredients
+    return ingredients.ingredient_counts(explode_ingredients(spark, root))
+
+
+def top_ingredients(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
+    from ladle.operators import ingredients
+    return ingredients.top_ingredients(Tables(spark, root).recipes, n)
+
+
+def _vocabulary(t: Tables):
+    from ladle.operators import text
+    return text.Vocabulary(t.lexicon, t.stop_words)
+
+
+def clean_tokens(spark: SparkSession, root: str) -> DataFrame:
+    from ladle.operators import text
+    t = Tables(spark, root)
+    return text.clean_tokens(t.reviews, _vocabulary(t))
+
+
+def token_corpora(spark: SparkSession, root: str, n: int | None = 500,
+                  corpus: str | None = None) -> DataFrame:
+    from ladle.operators import text
+    t = Tables(spark, root)
+    return text.token_corpora(t.interactions, t.joined, _vocabulary(t), n, corpus)
+
+
+def first_tokens(spark: SparkSession, root: str, n: int = 50) -> DataFrame:
+    from ladle.operators import text
+    return text.first_tokens(token_corpora(spark, root, corpus="best"), "best", n)
+
+
+def term_frequencies(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
+    from ladle.operators import text
+    tokens, _, _ = _chunks_and_vocab(spark, root)
+    return text.term_frequencies(tokens, n)
+
+
+def chunk_tokens(spark: SparkSession, root: str) -> DataFrame:
+    _, chunks, _ = _chunks_and_vocab(spark, root)
+    return chunks
+
+
+def _chunks_and_vocab(spark: SparkSession, root: str):
+    """The three corpora with chunks, materialised once for all branches of a job."""
+    from ladle.operators import text
+    from ladle.session import materialize
+    t = Tables(spark, root)
+    vocab = _vocabulary(t)
+    chunks = materialize(text.chunk_tokens(text.token_corpora(t.interactions, t.joined, vocab)))
+    return chunks.select("corpus", "pos", "token"), chunks, vocab
+
+
+def ngram_vocabulary(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
+    from ladle.operators import text
+    _, chunks, vocab = _chunks_and_vocab(spark, root)
+    return text.ngram_vocabulary(chunks, vocab, n)
+
+
+def term_weights(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
+    from ladle.operators import text
+    _, chunks, vocab = _chunks_and_vocab(spark, root)
+    return text.term_weights(text.ngram_vocabulary(chunks, vocab, n), chunks).select(
+        "corpus", "term", "weight")
+
+
+def term_weights_tfidf_sum(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
+    from ladle.operators import text
+    _, chunks, vocab = _chunks_and_vocab(spark, root)
+    return text.term_weights_tfidf_sum(chunks, vocab, n)
+
+
+def vocabulary_head(spark: SparkSession, root: str) -> DataFrame:
+    from ladle.operators import text
+    _, chunks, vocab = _chunks_and_vocab(spark, root)
+    return text.vocabulary_head(chunks, vocab)
+
+
+def compare_term_sets(spark: SparkSession, root: str) -> DataFrame:
+    from ladle.operators import text
+    tokens, chunks, vocab = _chunks_and_vocab(spark, root)
+    return text.compare_term_sets(tokens, chunks, vocab)
+
+
+def full_review_term_weights(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
+    from ladle.operators import text
+    t = Tables(spark, root)
+    vocab = _vocabulary(t)
+    from ladle.session import materialize
+    chunks = materialize(text.chunk_tokens(text.review_corpus(t.interactions, vocab)))
+    weights = text.term_weights(text.ngram_vocabulary(chunks, vocab, n), chunks)
+    return weights.select("term", "count", "doc_freq", "weight")
+
+
+def approx_term_frequencies(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
+    from ladle.operators import text
+    tokens = clean_tokens(spark, root)
+    return text.top_terms(tokens, n).select("term", F.col("count").alias("approx_count"))
+
+
+def approx_recipe_unique_users(spark: SparkSession, root: str) -> DataFrame:
+    from ladle.operators import approx
+    return approx.approx_recipe_unique_users(Tables(spark, root).reviews)
+
+
+def approx_popularity_split(spark: SparkSession, root: str) -> DataFrame:
+    from ladle.operators import approx
+    return approx.approx_popularity_split(recipe_rating_stats(spark, root))
+
+
+def build_text_store(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Store the text corpora of ``root`` (default: a folder keyed by ``root`` in the shared folder)."""
+    from ladle.plans.etl import build_text_store as build
+    from ladle.session import shared_path, stable_key
+    t = Tables(spark, root)
+    target = store_root or shared_path(spark, "text_store", stable_key(root))
+    return build(spark, t.interactions, t.joined, t.recipes, t.lexicon, t.stop_words, target)
+
+
+def _stream_paths(spark: SparkSession, name: str, root: str) -> tuple[str, str, str]:
+    from ladle.session import shared_path, stable_key
+    from ladle.sources.tables import table_path
+    base = shared_path(spark, "streams", name, stable_key(root))
+    return table_path(root, "interactions"), f"{base}/table", f"{base}/checkpoint"
+
+
+def stream_clean_reviews(spark: SparkSession, root: str) -> DataFrame:
+    from ladle.streaming import reviews
+    return reviews.stream_clean_reviews(spark, *_stream_paths(spark, "clean_reviews", root))
+
+
+def stream_monthly_review_counts(spark: SparkSession, root: str) -> DataFrame:
+    from ladle.streaming import reviews
+    return reviews.stream_monthly_review_counts(spark, *_stream_paths(spark, "monthly_counts", root))
+
+
+def stream_recipe_rating_stats(spark: SparkSession, root: str) -> DataFrame:
+    from ladle.streaming import reviews
+    return reviews.stream_recipe_rating_stats(spark, *_stream_paths(spark, "recipe_stats", root))

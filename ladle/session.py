@@ -74,3 +74,14 @@ def stable_key(*values: str) -> str:
 def run_id() -> str:
     """A fresh identifier for one run's staging output."""
     return uuid.uuid4().hex
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and cut its lineage.
+
+    Used where one intermediate result feeds several branches of a job, so it
+    is computed once instead of once per branch; a lost executor re-reads the
+    files instead of recomputing the lineage.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
