@@ -230,3 +230,45 @@ SELECT CAST(n AS BIGINT) AS n, q1, median, q3,
        CAST((SELECT count(*) FROM v WHERE x < flo OR x > fhi) AS BIGINT) AS n_outliers
 FROM f
 """
+
+
+def _group_box_sql() -> str:
+    from ladle.operators.ratings import SPLIT_BY_MEDIAN_SQL
+    return f"""
+WITH v AS (SELECT ab_group, CAST(avg_rating AS DOUBLE) AS x FROM ({SPLIT_BY_MEDIAN_SQL})
+           WHERE avg_rating IS NOT NULL),
+     q AS (SELECT ab_group, avg(x) AS mean, count(*) AS n, quantile_cont(x, 0.25) AS q1,
+                  quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3
+           FROM v GROUP BY ab_group),
+     f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS flo, q3 + 1.5 * (q3 - q1) AS fhi FROM q)
+SELECT f.ab_group, f.mean, CAST(f.n AS BIGINT) AS n, f.q1, f.median, f.q3,
+       least(min(CASE WHEN v.x >= f.flo THEN v.x END), f.q1) AS whisker_lo,
+       greatest(max(CASE WHEN v.x <= f.fhi THEN v.x END), f.q3) AS whisker_hi,
+       CAST(count_if(v.x < f.flo OR v.x > f.fhi) AS BIGINT) AS n_outliers
+FROM f JOIN v USING (ab_group)
+GROUP BY f.ab_group, f.mean, f.n, f.q1, f.median, f.q3
+"""
+
+
+def _group_density_sql(bins: int = 20) -> str:
+    from ladle.operators.ratings import SPLIT_BY_MEDIAN_SQL
+    return f"""
+WITH v AS (SELECT ab_group, CAST(avg_rating AS DOUBLE) AS x FROM ({SPLIT_BY_MEDIAN_SQL})
+           WHERE avg_rating IS NOT NULL),
+     b0 AS (SELECT ab_group, min(x) AS lo0, max(x) AS hi0, count(*) AS n FROM v GROUP BY ab_group),
+     b AS (SELECT ab_group, n, CASE WHEN lo0 = hi0 THEN lo0 - 0.5 ELSE lo0 END AS lo,
+                  CASE WHEN lo0 = hi0 THEN hi0 + 0.5 ELSE hi0 END AS hi FROM b0),
+     w AS (SELECT ab_group, n, lo, (hi - lo) / {bins} AS w FROM b),
+     c AS (SELECT v.ab_group, CAST(least(floor((x - lo) / w), {bins - 1}) AS INT) AS bin, count(*) AS cnt
+           FROM v JOIN w USING (ab_group) GROUP BY ALL),
+     g AS (SELECT w.*, r.bin FROM w, range({bins}) r(bin))
+SELECT g.ab_group, coalesce(c.cnt, 0) / (g.n * ((g.lo + (g.bin + 1) * g.w) - (g.lo + g.bin * g.w)))
+           AS density,
+       CAST(g.bin AS INT) AS bin, g.lo + g.bin * g.w AS bin_lo, g.lo + (g.bin + 1) * g.w AS bin_hi,
+       CAST(coalesce(c.cnt, 0) AS BIGINT) AS count
+FROM g LEFT JOIN c ON c.ab_group = g.ab_group AND c.bin = g.bin
+"""
+
+
+POPULARITY_GROUP_BOX_SQL = _group_box_sql()
+POPULARITY_GROUP_DENSITY_SQL = _group_density_sql()

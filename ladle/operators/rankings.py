@@ -154,3 +154,5 @@ WITH j AS ({JOIN_CLEAN_SQL}),
              FROM j GROUP BY recipe_id ORDER BY nb_reviews DESC, recipe_id LIMIT 500)
 SELECT * FROM top WHERE ingredients IS NOT NULL ORDER BY nb_reviews DESC, recipe_id
 """
+
+PREVIEW_SQL = "SELECT * FROM interactions LIMIT 10"

@@ -178,3 +178,23 @@ def popularity_report(reviews: DataFrame) -> PopularityReport:
            t, tp, u, up, corr, median)
     summary = spark.createDataFrame([row], REPORT_SCHEMA)
     return PopularityReport(labelled=labelled, summary=summary)
+
+
+# Reference SQL (DuckDB) for the queries above that SQL can state.
+def _groups_sql() -> str:
+    from ladle.operators.ratings import SPLIT_BY_MEDIAN_SQL
+    return SPLIT_BY_MEDIAN_SQL
+
+
+POPULARITY_GROUP_SUMMARY_SQL = f"""
+SELECT ab_group, CAST(count(*) AS BIGINT) AS size, avg(avg_rating) AS mean,
+       stddev_samp(avg_rating) AS std
+FROM ({_groups_sql()}) GROUP BY ab_group
+"""
+
+COUNT_RATING_CORRELATION_SQL = f"""
+SELECT CASE WHEN stddev_samp(rating_count) > 0 AND stddev_samp(avg_rating) > 0
+            THEN covar_samp(rating_count, avg_rating)
+                 / (stddev_samp(rating_count) * stddev_samp(avg_rating)) END AS correlation
+FROM ({_groups_sql()}) WHERE rating_count IS NOT NULL AND avg_rating IS NOT NULL
+"""

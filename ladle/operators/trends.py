@@ -68,3 +68,23 @@ WITH m AS ({MONTHLY_REVIEW_COUNTS_SQL}),
 SELECT m.year, m.month, m.nb_reviews, y.year_mean_rating
 FROM m JOIN y USING (year) ORDER BY 1, 2
 """
+
+
+def dataset_summary(tables: dict[str, DataFrame]) -> DataFrame:
+    """``table_name, n_rows, n_columns`` of each named table (one count per table)."""
+    parts = [df.agg(F.count(F.lit(1)).alias("n_rows")).select(
+        F.lit(name).alias("table_name"), "n_rows", F.lit(len(df.columns)).cast("long").alias("n_columns"))
+        for name, df in tables.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+DATASET_SUMMARY_SQL = """
+SELECT 'interactions' AS table_name, CAST((SELECT count(*) FROM interactions) AS BIGINT) AS n_rows,
+       CAST((SELECT count(*) FROM (DESCRIBE interactions)) AS BIGINT) AS n_columns
+UNION ALL
+SELECT 'recipes', CAST((SELECT count(*) FROM recipes) AS BIGINT),
+       CAST((SELECT count(*) FROM (DESCRIBE recipes)) AS BIGINT)
+"""

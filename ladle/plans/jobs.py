@@ -374,3 +374,9 @@ def stream_monthly_review_counts(spark: SparkSession, root: str) -> DataFrame:
 def stream_recipe_rating_stats(spark: SparkSession, root: str) -> DataFrame:
     from ladle.streaming import reviews
     return reviews.stream_recipe_rating_stats(spark, *_stream_paths(spark, "recipe_stats", root))
+
+
+def dataset_summary(spark: SparkSession, root: str) -> DataFrame:
+    from ladle.sources.tables import load_table
+    return trends.dataset_summary({"interactions": load_table(spark, root, "interactions"),
+                                   "recipes": load_table(spark, root, "recipes")})
