@@ -55,33 +55,47 @@ def _literal_map(keys: Sequence[str], values: Sequence) -> Column:
 
 
 class Vocabulary:
-    """Lexicon and stop lists as literal lookup maps."""
+    """Lexicon and stop lists as literal lookups.
+
+    Membership tests (verbs, stop words) are ``isin`` over literal lists, which
+    the optimizer turns into hash-set probes. Only surface forms whose lemma
+    differs from the form itself need a value lookup; they go through a small
+    literal map, consulted after a hash-set test so most tokens never touch it.
+    """
 
     def __init__(self, lexicon: DataFrame, stop_words: DataFrame,
                  domain_words: Sequence[str] = tuple(DOMAIN_STOP_WORDS)):
         lex = collect_small(lexicon.select("surface", "lemma", "pos"), LOOKUP_MAX_ROWS)
         stops = collect_small(stop_words.select("word").where(F.col("word").isNotNull()),
                               LOOKUP_MAX_ROWS)
-        surfaces = [r["surface"] for r in lex]
-        self.lemma = _literal_map(surfaces, [r["lemma"] for r in lex])
-        self.pos = _literal_map(surfaces, [r["pos"] for r in lex])
-        stop_set = sorted({r["word"] for r in stops} | set(domain_words))
-        self.lemma_stops = _literal_map(stop_set, ["1"] * len(stop_set))
-        plain = sorted({r["word"] for r in stops})
-        self.plain_stops = _literal_map(plain, ["1"] * len(plain))
+        self.verbs = sorted({r["surface"] for r in lex if r["pos"] == "VERB"})
+        changed = sorted((r["surface"], r["lemma"]) for r in lex
+                         if r["pos"] != "VERB" and r["lemma"] != r["surface"])
+        self.changed_forms = [s for s, _ in changed]
+        self.lemma = _literal_map(self.changed_forms, [lemma for _, lemma in changed])
+        self.plain_stop_words = sorted({r["word"] for r in stops})
+        self.lemma_stop_words = sorted(set(self.plain_stop_words) | set(domain_words))
+
+    def _lemma_of(self, t: Column) -> Column:
+        if not self.changed_forms:
+            return t
+        return F.when(t.isin(*self.changed_forms), F.element_at(self.lemma, t)).otherwise(t)
 
     def kept_lemmas(self, text: Column) -> Column:
         """Array of the kept lemmas of ``text`` in text order."""
         cut = F.regexp_replace(F.lower(text), CONTRACTION, " ")
         raw = F.regexp_extract_all(cut, F.lit(TOKEN), 0)
-        pos_map, lemma_map, stops = self.pos, self.lemma, self.lemma_stops
+        verbs = self.verbs
         kept = F.filter(raw, lambda t: t.rlike(LETTERS) & (F.length(t) >= 3)
-                        & (F.coalesce(F.try_element_at(pos_map, t), F.lit("")) != "VERB"))
-        lemmas = F.transform(kept, lambda t: F.coalesce(F.try_element_at(lemma_map, t), t))
-        return F.filter(lemmas, lambda w: F.try_element_at(stops, w).isNull())
+                        & (~t.isin(*verbs) if verbs else F.lit(True)))
+        lemmas = F.transform(kept, self._lemma_of)
+        stops = self.lemma_stop_words
+        return F.filter(lemmas, lambda w: ~w.isin(*stops)) if stops else lemmas
 
     def is_plain_stop(self, token: Column) -> Column:
-        return F.try_element_at(self.plain_stops, token).isNotNull()
+        if not self.plain_stop_words:
+            return F.lit(False)
+        return token.isin(*self.plain_stop_words)
 
 
 def clean_tokens(docs: DataFrame, vocab: Vocabulary, text_col: str = "review",

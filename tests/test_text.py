@@ -116,3 +116,38 @@ def test_ingredient_parsing_quirks(spark):
     assert items == ["salt", '"bakers chocolate"', "salt", "to taste", "Dijon Mustard", "ox", ""]
     counts = {r.ingredients: r["count"] for r in ingredients.ingredient_counts(ingredients.explode_ingredients(rec)).collect()}
     assert counts == {'"bakers chocolate"': 1, "to taste": 1, "Dijon Mustard": 1}
+
+
+def python_tokens(review, lemma, verbs, stops):
+    """Plain-Python statement of the token rules, for comparison."""
+    import re
+    if review is None:
+        return []
+    cut = re.sub(r"n['’]t(?![^\W_])", " ", review.lower())
+    out = []
+    for tok in re.findall(r"[^\W_]+", cut):
+        if not tok.isalpha() or len(tok) < 3 or tok in verbs:
+            continue
+        lem = lemma.get(tok, tok)
+        if lem not in stops:
+            out.append(lem)
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_clean_tokens_match_python_rules(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    lex = spark.read.parquet(f"{root}/lexicon.parquet").collect()
+    stops = {r.word for r in spark.read.parquet(f"{root}/stop_words.parquet").collect()}
+    stops |= set(text.DOMAIN_STOP_WORDS)
+    lemma = {r.surface: r.lemma for r in lex}
+    verbs = {r.surface for r in lex if r.pos == "VERB"}
+    inter = spark.read.parquet(f"{root}/interactions.parquet").where(F.col("review").isNotNull())
+    vocab = text.Vocabulary(spark.read.parquet(f"{root}/lexicon.parquet"),
+                            spark.read.parquet(f"{root}/stop_words.parquet"))
+    docs = inter.select("user_id", "recipe_id", "date", "review",
+                        vocab.kept_lemmas(F.col("review")).alias("toks")).collect()
+    for d in docs:
+        assert list(d.toks) == python_tokens(d.review, lemma, verbs, stops), d.review
+    total = sum(len(python_tokens(d.review, lemma, verbs, stops)) for d in docs)
+    assert text.clean_tokens(inter, vocab).count() == total
