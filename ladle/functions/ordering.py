@@ -48,7 +48,8 @@ def ordered_prefix_sum(df: DataFrame, orders: Sequence[Column], weight: str, out
                             F.coalesce(F.sum("_total").over(before_range), F.lit(0)).alias("_range_offset"))
     local = Window.partitionBy("_range", *g).orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
     with_local = ranged.withColumn("_local", F.coalesce(F.sum(weight).over(local), F.lit(0)))
-    joined = join_small_nullsafe(with_local, offsets, [*g, "_range"])
+    joined = join_small_nullsafe(with_local, offsets, [*g, "_range"],
+                                 known_rows=None if g else parts)
     return (joined.withColumn(out, F.col("_range_offset") + F.col("_local"))
             .drop("_range", "_range_offset", "_local"))
 
@@ -61,7 +62,7 @@ def value_counts(df: DataFrame, value: str, group_cols: Sequence[str] = ()) -> D
 
 
 def exact_quantiles(df: DataFrame, value: str, probs: Mapping[str, float],
-                    group_cols: Sequence[str] = ()) -> DataFrame:
+                    group_cols: Sequence[str] = (), max_groups: int | None = None) -> DataFrame:
     """Exact quantiles with linear interpolation between order statistics.
 
     For ``n`` values sorted ascending, quantile ``p`` sits at position
@@ -74,11 +75,11 @@ def exact_quantiles(df: DataFrame, value: str, probs: Mapping[str, float],
     vc = value_counts(df, value, g)
     ranked = ordered_prefix_sum(vc, [F.col(value).asc()], "_c", "_before", group_cols=g)
     if g:
-        sizes = vc.groupBy(*g).agg(F.sum("_c").alias("n"))
-        ranked = join_small_nullsafe(ranked, sizes, g)
+        sizes = ranked.groupBy(*g).agg(F.sum("_c").alias("n"))
+        ranked = join_small_nullsafe(ranked, sizes, g, known_rows=max_groups)
         n = F.col("n")
     else:
-        total = collect_small(vc.agg(F.coalesce(F.sum("_c"), F.lit(0)).alias("n")))[0]["n"]
+        total = collect_small(ranked.agg(F.coalesce(F.sum("_c"), F.lit(0)).alias("n")))[0]["n"]
         ranked = ranked.withColumn("n", F.lit(int(total)).cast("long"))
         n = F.col("n")
     x = F.col(value).cast("double")

@@ -18,8 +18,15 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 200_000
 
 
-def bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
-    """Return ``(df, True)`` hinted for broadcast when it has at most ``max_rows`` rows."""
+def bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+            known_rows: int | None = None) -> tuple[DataFrame, bool]:
+    """Return ``(df, True)`` hinted for broadcast when it has at most ``max_rows`` rows.
+
+    ``known_rows`` states a bound that holds by construction (one row per
+    corpus, per group, per top-k term); it skips the counting job.
+    """
+    if known_rows is not None and known_rows <= max_rows:
+        return F.broadcast(df), True
     n = df.limit(max_rows + 1).count()
     if n <= max_rows:
         return F.broadcast(df), True
@@ -27,9 +34,9 @@ def bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFram
 
 
 def join_small(big: DataFrame, small: DataFrame, on: str | Sequence[str], how: str = "inner",
-               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+               max_rows: int = BROADCAST_MAX_ROWS, known_rows: int | None = None) -> DataFrame:
     """Join ``big`` to ``small``, broadcasting ``small`` only when proven small."""
-    side, _ = bounded(small, max_rows)
+    side, _ = bounded(small, max_rows, known_rows)
     return big.join(side, on=on, how=how)
 
 
@@ -42,12 +49,13 @@ def collect_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> list:
 
 
 def join_small_nullsafe(big: DataFrame, small: DataFrame, keys: Sequence[str],
-                        how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                        how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS,
+                        known_rows: int | None = None) -> DataFrame:
     """Like ``join_small`` but null keys match each other (``<=>``)."""
     keys = list(keys)
     if not keys:
         raise ValueError("join_small_nullsafe needs at least one key")
-    side, _ = bounded(small, max_rows)
+    side, _ = bounded(small, max_rows, known_rows)
     renamed = side.select(*[F.col(k).alias(f"__k_{k}") for k in keys],
                           *[c for c in side.columns if c not in keys])
     cond = None

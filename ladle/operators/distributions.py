@@ -34,7 +34,7 @@ def _widened(lo: Column, hi: Column) -> tuple[Column, Column]:
 
 
 def histogram(df: DataFrame, value: str, bins: int, group_cols: Sequence[str] = (),
-              per_group_edges: bool = False) -> DataFrame:
+              per_group_edges: bool = False, max_groups: int | None = None) -> DataFrame:
     """``*group_cols, bin, bin_lo, bin_hi, count`` over the non-null ``value``s.
 
     With ``per_group_edges`` each group gets edges from its own values;
@@ -48,7 +48,7 @@ def histogram(df: DataFrame, value: str, bins: int, group_cols: Sequence[str] =
                                    F.max(x).cast("double").alias("_hi0"))
         lo, hi = _widened(F.col("_lo0"), F.col("_hi0"))
         bounds = raw.select(*g, lo.alias("_lo"), ((hi - lo) / bins).alias("_w"))
-        binned = join_small_nullsafe(vals, bounds, g).withColumn(
+        binned = join_small_nullsafe(vals, bounds, g, known_rows=max_groups).withColumn(
             "bin", _bin_index(x, F.col("_lo"), F.col("_w"), bins))
         counts = binned.groupBy(*g, "bin").agg(F.count(F.lit(1)).alias("count"))
         grid = bounds.select(*g, "_lo", "_w",
@@ -74,7 +74,8 @@ def histogram(df: DataFrame, value: str, bins: int, group_cols: Sequence[str] =
             grid = counts.select(*g).distinct().select(*g, seq)
         else:
             grid = df.sparkSession.range(1).select(seq)
-    joined = join_small_nullsafe(grid, counts, [*g, "bin"], how="left")
+    grid_rows = None if max_groups is None else max_groups * bins
+    joined = join_small_nullsafe(grid, counts, [*g, "bin"], how="left", known_rows=grid_rows)
     b = F.col("bin")
     return joined.select(*g, b.cast("int").alias("bin"),
                          (lo_c + b * w_c).alias("bin_lo"),
@@ -83,13 +84,13 @@ def histogram(df: DataFrame, value: str, bins: int, group_cols: Sequence[str] =
 
 
 def box_summary(df: DataFrame, value: str, group_cols: Sequence[str] = (),
-                with_mean: bool = False) -> DataFrame:
+                with_mean: bool = False, max_groups: int | None = None) -> DataFrame:
     """``*group_cols, [mean], n, q1, median, q3, whisker_lo, whisker_hi, n_outliers``."""
     g = list(group_cols)
     x = F.col(value)
     vals = df.where(x.isNotNull() & ~F.isnan(x.cast("double"))).select(
         *g, x.cast("double").alias("_x"))
-    quart = exact_quantiles(vals, "_x", {"q1": 0.25, "median": 0.5, "q3": 0.75}, g)
+    quart = exact_quantiles(vals, "_x", {"q1": 0.25, "median": 0.5, "q3": 0.75}, g, max_groups)
     iqr = F.col("q3") - F.col("q1")
     fences = quart.select(*g, "n", "q1", "median", "q3",
                           (F.col("q1") - 1.5 * iqr).alias("_flo"),
@@ -100,8 +101,8 @@ def box_summary(df: DataFrame, value: str, group_cols: Sequence[str] = (),
             F.count_if((v < F.col("_flo")) | (v > F.col("_fhi"))).alias("n_outliers"),
             F.avg(v).alias("mean")]
     if g:
-        stats = join_small_nullsafe(vals, fences, g).groupBy(*g).agg(*aggs)
-        out = join_small_nullsafe(fences, stats, g)
+        stats = join_small_nullsafe(vals, fences, g, known_rows=max_groups).groupBy(*g).agg(*aggs)
+        out = join_small_nullsafe(fences, stats, g, known_rows=max_groups)
     else:
         f = collect_small(fences)[0]
         if f["n"] == 0:
@@ -154,7 +155,7 @@ def ratings_by_year(filtered: DataFrame) -> DataFrame:
 def ratings_by_minutes(joined_short: DataFrame, bins: int = 20) -> DataFrame:
     """Histogram of ``minutes`` per rating with edges shared by all ratings."""
     rated = joined_short.where(F.col("rating").isNotNull())
-    return histogram(rated, "minutes", bins, group_cols=["rating"])
+    return histogram(rated, "minutes", bins, group_cols=["rating"], max_groups=None)
 
 
 def ratings_by_steps(joined: DataFrame, max_steps: int = 40, bins: int = 20) -> DataFrame:
@@ -165,12 +166,13 @@ def ratings_by_steps(joined: DataFrame, max_steps: int = 40, bins: int = 20) ->
 
 def popularity_group_box(groups: DataFrame) -> DataFrame:
     """Box summary and mean of ``avg_rating`` per ``ab_group``."""
-    return box_summary(groups, "avg_rating", group_cols=["ab_group"], with_mean=True)
+    return box_summary(groups, "avg_rating", group_cols=["ab_group"], with_mean=True, max_groups=2)
 
 
 def popularity_group_density(groups: DataFrame, bins: int = 20) -> DataFrame:
     """Density histogram of ``avg_rating``; each group has its own edges."""
-    h = histogram(groups, "avg_rating", bins, group_cols=["ab_group"], per_group_edges=True)
+    h = histogram(groups, "avg_rating", bins, group_cols=["ab_group"], per_group_edges=True,
+                  max_groups=2)
     total = F.sum("count").over(Window.partitionBy("ab_group"))
     density = F.col("count") / (total * (F.col("bin_hi") - F.col("bin_lo")))
     return h.select("ab_group", density.alias("density"), "bin", "bin_lo", "bin_hi", "count")

@@ -39,6 +39,8 @@ DOMAIN_STOP_WORDS = [
 ]
 
 CORPORA = ["best", "worst", "most"]
+# Upper bound on corpora in one token table: the three above plus a whole-log corpus.
+MAX_CORPORA = 4
 
 # Largest reference table turned into a literal lookup map.
 LOOKUP_MAX_ROWS = 100_000
@@ -203,7 +205,7 @@ def corpus_sizes(tokens: DataFrame, target: int = 100) -> DataFrame:
 def chunk_tokens(tokens: DataFrame, target: int = 100) -> DataFrame:
     """Add ``chunk = floor(pos / size)`` with ``size = max(1, N // target)`` per corpus."""
     sizes = corpus_sizes(tokens, target).select("corpus", "chunk_size")
-    with_size = join_small(tokens, sizes, "corpus")
+    with_size = join_small(tokens, sizes, "corpus", known_rows=MAX_CORPORA)
     return with_size.select("corpus", "pos", "token",
                             F.floor(F.col("pos") / F.col("chunk_size")).cast("int").alias("chunk"))
 
@@ -237,7 +239,7 @@ def ngram_vocabulary(chunks: DataFrame, vocab: Vocabulary, n: int = 100) -> Data
 def term_weights(vocabulary: DataFrame, chunks: DataFrame) -> DataFrame:
     """``corpus, term, weight = ln((1 + C) / (1 + doc_freq)) + 1`` with ``C`` chunks per corpus."""
     n_chunks = chunks.groupBy("corpus").agg((F.max("chunk") + 1).alias("_chunks"))
-    joined = join_small(vocabulary, n_chunks, "corpus")
+    joined = join_small(vocabulary, n_chunks, "corpus", known_rows=MAX_CORPORA)
     weight = F.log((1.0 + F.col("_chunks")) / (1.0 + F.col("doc_freq"))) + 1.0
     return joined.select("corpus", "term", weight.alias("weight"), "count", "doc_freq")
 
@@ -247,13 +249,14 @@ def term_weights_tfidf_sum(chunks: DataFrame, vocab: Vocabulary, n: int = 100) -
     vocabulary = ngram_vocabulary(chunks, vocab, n)
     weights = term_weights(vocabulary, chunks).select("corpus", "term", "weight")
     terms = chunk_terms(chunks, vocab)
-    in_vocab = join_small(terms, weights, ["corpus", "term"])
+    in_vocab = join_small(terms, weights, ["corpus", "term"], known_rows=n * MAX_CORPORA)
     per_chunk = in_vocab.groupBy("corpus", "chunk", "term").agg(
         (F.count(F.lit(1)) * F.first("weight")).alias("_v"))
     norm = F.sqrt(F.sum(F.col("_v") * F.col("_v")).over(Window.partitionBy("corpus", "chunk")))
     scaled = per_chunk.withColumn("_s", F.col("_v") / norm)
     summed = scaled.groupBy("corpus", "term").agg(F.sum("_s").alias("weight"))
-    return join_small(weights.select("corpus", "term"), summed, ["corpus", "term"], how="left") \
+    return join_small(weights.select("corpus", "term"), summed, ["corpus", "term"], how="left",
+                      known_rows=n * MAX_CORPORA) \
         .select("corpus", "term", F.coalesce(F.col("weight"), F.lit(0.0)).alias("weight"))
 
 

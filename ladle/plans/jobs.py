@@ -203,9 +203,24 @@ def standardize_features(spark: SparkSession, root: str) -> DataFrame:
     return clustering.standardize_features(user_features(spark, root))
 
 
-def cluster_users(spark: SparkSession, root: str, k: int = 7) -> DataFrame:
+def cluster_users(spark: SparkSession, root: str, k: int = 7, seed: int = 42,
+                  n_init: int = 10) -> DataFrame:
+    """Users with their k-means cluster, fitted once per input snapshot.
+
+    The labelled users table is stored in the shared folder under a key of the
+    input files and the parameters; later calls (and the jobs defined over
+    this result) read it instead of fitting again.
+    """
     from ladle.operators import clustering
-    return clustering.cluster_users(user_features(spark, root), k=k)
+    from ladle.session import input_signature, shared_path, stable_key
+    from ladle.sources.store import path_exists
+    from ladle.sources.tables import table_path
+    signature = input_signature(spark, table_path(root, "interactions"), table_path(root, "recipes"))
+    target = shared_path(spark, "clusters", stable_key(signature, str(k), str(seed), str(n_init)))
+    if not path_exists(spark, f"{target}/_SUCCESS"):
+        labelled = clustering.cluster_users(user_features(spark, root), k=k, seed=seed, n_init=n_init)
+        labelled.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
 
 
 def cluster_k_sweep(spark: SparkSession, root: str) -> DataFrame:
