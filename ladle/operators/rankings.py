@@ -68,22 +68,41 @@ def worst_reviews(interactions: DataFrame, n: int = 500) -> DataFrame:
     return interactions.orderBy(*review_order(False)).limit(n)
 
 
-def most_reviewed_ingredients(joined: DataFrame, n: int = 500) -> DataFrame:
-    """``recipe_id, nb_reviews, ingredients`` of the ``n`` most reviewed recipes.
+def top_rows(df: DataFrame, order: list, n: int, rank_col: str = "_rank") -> DataFrame:
+    """The first ``n`` rows by ``order`` with their 1-based rank in ``rank_col``.
+
+    ``row_number() <= n`` is planned as a partial window group limit: every task
+    keeps its own best ``n`` rows, and only those meet in the final merge.
+    """
+    ranked = df.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
+    return ranked.where(F.col(rank_col) <= n)
+
+
+def most_reviewed_order() -> list:
+    """Most reviews first, ties by recipe id."""
+    return [F.desc("nb_reviews"), F.asc("recipe_id")]
+
+
+def ranked_most_reviewed(joined: DataFrame, n: int = 500) -> DataFrame:
+    """``recipe_id, nb_reviews, ingredients, _rank`` of the ``n`` most reviewed recipes.
 
     Counting needs only the join key, so the ingredient texts are fetched
     afterwards for the ``n`` winners alone with a broadcast semi-join (at most
     ``n`` ids). Null ingredient texts are dropped after the top ``n`` is taken.
     """
-    top = (joined.groupBy("recipe_id").agg(F.count(F.lit(1)).alias("nb_reviews"))
-           .orderBy(F.desc("nb_reviews"), F.asc("recipe_id")).limit(n))
+    counts = joined.groupBy("recipe_id").agg(F.count(F.lit(1)).alias("nb_reviews"))
+    top = top_rows(counts, most_reviewed_order(), n)
     ids = F.broadcast(top.select("recipe_id"))
     texts = (joined.join(ids, "recipe_id", "left_semi")
              .groupBy("recipe_id").agg(F.any_value("ingredients", True).alias("ingredients")))
     return (top.join(F.broadcast(texts), "recipe_id", "left")
             .where(F.col("ingredients").isNotNull())
-            .select("recipe_id", "nb_reviews", "ingredients")
-            .orderBy(F.desc("nb_reviews"), F.asc("recipe_id")))
+            .select("recipe_id", "nb_reviews", "ingredients", "_rank"))
+
+
+def most_reviewed_ingredients(joined: DataFrame, n: int = 500) -> DataFrame:
+    """``recipe_id, nb_reviews, ingredients`` of the ``n`` most reviewed recipes, in order."""
+    return ranked_most_reviewed(joined, n).orderBy("_rank").drop("_rank")
 
 
 def preview_table(spark: SparkSession, path: str, n: int = 10) -> DataFrame:

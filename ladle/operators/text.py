@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from ladle.functions.ordering import next_in_order, ordered_prefix_sum
 from ladle.functions.small import collect_small, join_small
 from ladle.operators import rankings
+from ladle.session import materialize
 
 # Recipe-site words dropped from the review vocabulary on top of the general
 # stop list (compared with the lemma, case-sensitively).
@@ -143,25 +144,28 @@ def token_corpora(interactions: DataFrame, joined: DataFrame, vocab: Vocabulary,
     reviewed recipes. ``n=None`` takes every row. ``corpus`` selects one.
     """
     wanted = [corpus_name(corpus)] if corpus else CORPORA
-    parts = []
     bounded = n is not None
-    if "best" in wanted:
-        src = rankings.best_reviews(interactions, n) if bounded else interactions
-        parts.append(sequence_documents(src, vocab, "review", rankings.review_order(True),
-                                        "best", bounded))
-    if "worst" in wanted:
-        src = rankings.worst_reviews(interactions, n) if bounded else interactions
-        parts.append(sequence_documents(src, vocab, "review", rankings.review_order(False),
-                                        "worst", bounded))
+    rank = [F.asc("_rank")]
+    parts = []
+    for name in ("best", "worst"):
+        if name in wanted:
+            order = rankings.review_order(name == "best")
+            if bounded:
+                docs = rankings.top_rows(interactions, order, n)
+                parts.append(sequence_documents(docs, vocab, "review", rank, name, True))
+            else:
+                parts.append(sequence_documents(interactions, vocab, "review", order, name, False))
     if "most" in wanted:
         if bounded:
-            src = rankings.most_reviewed_ingredients(joined, n)
+            docs = rankings.ranked_most_reviewed(joined, n)
+            parts.append(sequence_documents(docs, vocab, "ingredients", rank, "most", True))
         else:
-            src = (joined.groupBy("recipe_id").agg(F.count(F.lit(1)).alias("nb_reviews"),
-                                                   F.any_value("ingredients", True).alias("ingredients"))
-                   .where(F.col("ingredients").isNotNull()))
-        parts.append(sequence_documents(src, vocab, "ingredients",
-                                        [F.desc("nb_reviews"), F.asc("recipe_id")], "most", bounded))
+            docs = (joined.groupBy("recipe_id")
+                    .agg(F.count(F.lit(1)).alias("nb_reviews"),
+                         F.any_value("ingredients", True).alias("ingredients"))
+                    .where(F.col("ingredients").isNotNull()))
+            parts.append(sequence_documents(docs, vocab, "ingredients", rankings.most_reviewed_order(),
+                                            "most", False))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -228,14 +232,19 @@ def chunk_terms(chunks: DataFrame, vocab: Vocabulary, ngram_max: int = 2) -> Dat
     return terms.where(F.col("term").isNotNull())
 
 
-def ngram_vocabulary(chunks: DataFrame, vocab: Vocabulary, n: int = 100) -> DataFrame:
-    """``corpus, term, count, doc_freq`` of the ``n`` most frequent uni- and bigrams."""
-    counts = chunk_terms(chunks, vocab).groupBy("corpus", "term").agg(
+def top_terms_per_corpus(terms: DataFrame, n: int = 100) -> DataFrame:
+    """``corpus, term, count, doc_freq`` of the ``n`` most frequent terms of ``chunk_terms``."""
+    counts = terms.groupBy("corpus", "term").agg(
         F.count(F.lit(1)).alias("count"), F.count_distinct("chunk").alias("doc_freq"))
     top = _top_per_corpus(counts, n, [F.desc("count"), F.asc("term")])
     return top.select("corpus", "term", "count", "doc_freq")
 
 
+def ngram_vocabulary(chunks: DataFrame, vocab: Vocabulary, n: int = 100) -> DataFrame:
+    """``corpus, term, count, doc_freq`` of the ``n`` most frequent uni- and bigrams."""
+    return top_terms_per_corpus(chunk_terms(chunks, vocab), n)
+
+
 def term_weights(vocabulary: DataFrame, chunks: DataFrame) -> DataFrame:
     """``corpus, term, weight = ln((1 + C) / (1 + doc_freq)) + 1`` with ``C`` chunks per corpus."""
     n_chunks = chunks.groupBy("corpus").agg((F.max("chunk") + 1).alias("_chunks"))
@@ -245,10 +254,14 @@ def term_weights(vocabulary: DataFrame, chunks: DataFrame) -> DataFrame:
 
 
 def term_weights_tfidf_sum(chunks: DataFrame, vocab: Vocabulary, n: int = 100) -> DataFrame:
-    """Cumulative TF-IDF: per chunk count x weight, L2-normalised per chunk, summed per term."""
-    vocabulary = ngram_vocabulary(chunks, vocab, n)
+    """Cumulative TF-IDF: per chunk count x weight, L2-normalised per chunk, summed per term.
+
+    The term table feeds both the vocabulary and the per-chunk counts, so it is
+    materialised once.
+    """
+    terms = materialize(chunk_terms(chunks, vocab))
+    vocabulary = top_terms_per_corpus(terms, n)
     weights = term_weights(vocabulary, chunks).select("corpus", "term", "weight")
-    terms = chunk_terms(chunks, vocab)
     in_vocab = join_small(terms, weights, ["corpus", "term"], known_rows=n * MAX_CORPORA)
     per_chunk = in_vocab.groupBy("corpus", "chunk", "term").agg(
         (F.count(F.lit(1)) * F.first("weight")).alias("_v"))

@@ -299,8 +299,9 @@ def _chunks_and_vocab(spark: SparkSession, root: str):
     from ladle.session import materialize
     t = Tables(spark, root)
     vocab = _vocabulary(t)
-    chunks = materialize(text.chunk_tokens(text.token_corpora(t.interactions, t.joined, vocab)))
-    return chunks.select("corpus", "pos", "token"), chunks, vocab
+    tokens = materialize(text.token_corpora(t.interactions, t.joined, vocab))
+    chunks = materialize(text.chunk_tokens(tokens))
+    return tokens, chunks, vocab
 
 
 def ngram_vocabulary(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
@@ -339,7 +340,8 @@ def full_review_term_weights(spark: SparkSession, root: str, n: int = 100) -> Da
     t = Tables(spark, root)
     vocab = _vocabulary(t)
     from ladle.session import materialize
-    chunks = materialize(text.chunk_tokens(text.review_corpus(t.interactions, vocab)))
+    tokens = materialize(text.review_corpus(t.interactions, vocab))
+    chunks = materialize(text.chunk_tokens(tokens))
     weights = text.term_weights(text.ngram_vocabulary(chunks, vocab, n), chunks)
     return weights.select("term", "count", "doc_freq", "weight")
 
