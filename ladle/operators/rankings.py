@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ladle.functions.small import bounded
 from ladle.operators.prepare import JOIN_CLEAN_SQL, JOIN_RAW_SQL
 
 REVIEW_TIE_BREAK = ["user_id", "recipe_id", "date", "review"]
@@ -92,10 +93,11 @@ def ranked_most_reviewed(joined: DataFrame, n: int = 500) -> DataFrame:
     """
     counts = joined.groupBy("recipe_id").agg(F.count(F.lit(1)).alias("nb_reviews"))
     top = top_rows(counts, most_reviewed_order(), n)
-    ids = F.broadcast(top.select("recipe_id"))
+    ids, _ = bounded(top.select("recipe_id"), known_rows=n)
     texts = (joined.join(ids, "recipe_id", "left_semi")
              .groupBy("recipe_id").agg(F.any_value("ingredients", True).alias("ingredients")))
-    return (top.join(F.broadcast(texts), "recipe_id", "left")
+    texts, _ = bounded(texts, known_rows=n)
+    return (top.join(texts, "recipe_id", "left")
             .where(F.col("ingredients").isNotNull())
             .select("recipe_id", "nb_reviews", "ingredients", "_rank"))
 

@@ -177,6 +177,7 @@ def popularity_report(reviews: DataFrame) -> PopularityReport:
            hi["size"] if hi else 0, lo["size"] if lo else 0,
            t, tp, u, up, corr, median)
     summary = spark.createDataFrame([row], REPORT_SCHEMA)
+    stats.unpersist()
     return PopularityReport(labelled=labelled, summary=summary)
 
 

@@ -44,7 +44,7 @@ CORPORA = ["best", "worst", "most"]
 MAX_CORPORA = 4
 
 # Largest reference table turned into a literal lookup map.
-LOOKUP_MAX_ROWS = 100_000
+LOOKUP_MAX_ROWS = 20_000
 
 CONTRACTION = r"n['’]t(?![\p{L}\p{N}])"
 TOKEN = r"[\p{L}\p{N}]+"
@@ -58,19 +58,30 @@ def _literal_map(keys: Sequence[str], values: Sequence) -> Column:
 
 
 class Vocabulary:
-    """Lexicon and stop lists as literal lookups.
+    """Lexicon and stop lists, applied as literal lookups or, when large, as joins.
 
-    Membership tests (verbs, stop words) are ``isin`` over literal lists, which
-    the optimizer turns into hash-set probes. Only surface forms whose lemma
-    differs from the form itself need a value lookup; they go through a small
-    literal map, consulted after a hash-set test so most tokens never touch it.
+    Up to ``max_literal_rows`` rows, membership tests (verbs, stop words) are
+    ``isin`` over literal lists, which the optimizer turns into hash-set
+    probes, and only surface forms whose lemma differs from the form itself go
+    through a small literal map, consulted after a hash-set test. Larger
+    tables are never collected: tokens are exploded and joined to them.
     """
 
     def __init__(self, lexicon: DataFrame, stop_words: DataFrame,
-                 domain_words: Sequence[str] = tuple(DOMAIN_STOP_WORDS)):
-        lex = collect_small(lexicon.select("surface", "lemma", "pos"), LOOKUP_MAX_ROWS)
-        stops = collect_small(stop_words.select("word").where(F.col("word").isNotNull()),
-                              LOOKUP_MAX_ROWS)
+                 domain_words: Sequence[str] = tuple(DOMAIN_STOP_WORDS),
+                 max_literal_rows: int = LOOKUP_MAX_ROWS):
+        self.lexicon_df = lexicon.select("surface", "lemma", "pos")
+        spark = lexicon.sparkSession
+        domain = spark.createDataFrame([(w,) for w in domain_words], "word string")
+        self.plain_stop_df = stop_words.select("word").where(F.col("word").isNotNull()).distinct()
+        self.lemma_stop_df = self.plain_stop_df.unionByName(domain).distinct()
+        small = (lexicon.limit(max_literal_rows + 1).count() <= max_literal_rows
+                 and stop_words.limit(max_literal_rows + 1).count() <= max_literal_rows)
+        self.literal = small
+        if not small:
+            return
+        lex = collect_small(self.lexicon_df, max_literal_rows)
+        stops = collect_small(self.plain_stop_df, max_literal_rows)
         self.verbs = sorted({r["surface"] for r in lex if r["pos"] == "VERB"})
         changed = sorted((r["surface"], r["lemma"]) for r in lex
                          if r["pos"] != "VERB" and r["lemma"] != r["surface"])
@@ -84,28 +95,72 @@ class Vocabulary:
             return t
         return F.when(t.isin(*self.changed_forms), F.element_at(self.lemma, t)).otherwise(t)
 
-    def kept_lemmas(self, text: Column) -> Column:
-        """Array of the kept lemmas of ``text`` in text order."""
+    @staticmethod
+    def raw_tokens(text: Column) -> Column:
+        """Lower-cased runs of letters and digits, with ``n't`` endings cut off."""
         cut = F.regexp_replace(F.lower(text), CONTRACTION, " ")
-        raw = F.regexp_extract_all(cut, F.lit(TOKEN), 0)
+        return F.regexp_extract_all(cut, F.lit(TOKEN), 0)
+
+    @staticmethod
+    def candidate(t: Column) -> Column:
+        """Letters only and at least 3 characters as written."""
+        return t.rlike(LETTERS) & (F.length(t) >= 3)
+
+    def kept_lemmas(self, text: Column) -> Column:
+        """Array of the kept lemmas of ``text`` in text order (literal lookups only)."""
+        if not self.literal:
+            raise ValueError("the lexicon is too large for literal lookups; use with_lemmas")
         verbs = self.verbs
-        kept = F.filter(raw, lambda t: t.rlike(LETTERS) & (F.length(t) >= 3)
+        kept = F.filter(self.raw_tokens(text), lambda t: self.candidate(t)
                         & (~t.isin(*verbs) if verbs else F.lit(True)))
         lemmas = F.transform(kept, self._lemma_of)
         stops = self.lemma_stop_words
         return F.filter(lemmas, lambda w: ~w.isin(*stops)) if stops else lemmas
 
+    def with_lemmas(self, docs: DataFrame, text_col: str, out: str = "_toks") -> DataFrame:
+        """``docs`` plus ``out``, the array of kept lemmas of ``text_col``.
+
+        Literal lookups when the tables are small; otherwise the documents get
+        a stable id (materialised once), their candidate tokens are exploded
+        and joined to the lexicon and the stop list, and the kept lemmas are
+        gathered back per document in text order.
+        """
+        if self.literal:
+            return docs.withColumn(out, self.kept_lemmas(F.col(text_col)))
+        ided = materialize(docs.withColumn("_doc", F.monotonically_increasing_id()))
+        toks = ided.select("_doc", F.posexplode(self.raw_tokens(F.col(text_col))).alias("_i", "_t"))
+        toks = toks.where(self.candidate(F.col("_t")))
+        lex = self.lexicon_df.withColumnRenamed("surface", "_t")
+        tagged = toks.join(lex, "_t", "left").where(F.coalesce(F.col("pos"), F.lit("")) != "VERB")
+        lemmas = tagged.select("_doc", "_i", F.coalesce(F.col("lemma"), F.col("_t")).alias("word"))
+        kept = lemmas.join(self.lemma_stop_df, "word", "left_anti")
+        gathered = kept.groupBy("_doc").agg(
+            F.array_sort(F.collect_list(F.struct("_i", "word"))).alias("_pairs"))
+        arrays = gathered.select("_doc", F.transform("_pairs", lambda p: p["word"]).alias(out))
+        return (ided.join(arrays, "_doc", "left")
+                .withColumn(out, F.coalesce(F.col(out), F.array().cast("array<string>")))
+                .drop("_doc"))
+
     def is_plain_stop(self, token: Column) -> Column:
+        if not self.literal:
+            raise ValueError("the stop list is too large for literal lookups; use without_stops")
         if not self.plain_stop_words:
             return F.lit(False)
         return token.isin(*self.plain_stop_words)
 
+    def without_plain_stops(self, df: DataFrame, token_col: str = "token") -> DataFrame:
+        """Rows whose token is not a general stop word."""
+        if self.literal:
+            return df.where(~self.is_plain_stop(F.col(token_col)))
+        stops = self.plain_stop_df.withColumnRenamed("word", token_col)
+        return df.join(stops, token_col, "left_anti")
+
 
 def clean_tokens(docs: DataFrame, vocab: Vocabulary, text_col: str = "review",
                  keep: Sequence[str] = ("user_id", "recipe_id", "date")) -> DataFrame:
     """``*keep, idx, token``: one row per kept lemma, ``idx`` from 0 per document."""
-    arr = vocab.kept_lemmas(F.col(text_col))
-    return (docs.select(*keep, F.posexplode(arr).alias("idx", "token"))
+    arr = vocab.with_lemmas(docs.select(*keep, text_col), text_col)
+    return (arr.select(*keep, F.posexplode("_toks").alias("idx", "token"))
             .select(*keep, F.col("idx").cast("int").alias("idx"), "token"))
 
 
@@ -116,8 +171,7 @@ def sequence_documents(docs: DataFrame, vocab: Vocabulary, text_col: str, order:
     ``bounded`` documents (a top-k) are few enough for one window; otherwise
     offsets come from a distributed prefix sum.
     """
-    arr = docs.select(*docs.columns, vocab.kept_lemmas(F.col(text_col)).alias("_toks"))
-    arr = arr.withColumn("_n", F.size("_toks").cast("long"))
+    arr = vocab.with_lemmas(docs, text_col).withColumn("_n", F.size("_toks").cast("long"))
     if bounded:
         w = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
         offs = arr.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0)))
@@ -216,8 +270,7 @@ def chunk_tokens(tokens: DataFrame, target: int = 100) -> DataFrame:
 
 def remaining_tokens(chunks: DataFrame, vocab: Vocabulary) -> DataFrame:
     """Tokens that are not general stop words and longer than one character."""
-    t = F.col("token")
-    return chunks.where(~vocab.is_plain_stop(t) & (F.length(t) > 1))
+    return vocab.without_plain_stops(chunks.where(F.length("token") > 1))
 
 
 def chunk_terms(chunks: DataFrame, vocab: Vocabulary, ngram_max: int = 2) -> DataFrame:

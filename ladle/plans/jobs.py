@@ -365,17 +365,21 @@ def approx_popularity_split(spark: SparkSession, root: str) -> DataFrame:
 def build_text_store(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Store the text corpora of ``root`` (default: a folder keyed by ``root`` in the shared folder)."""
     from ladle.plans.etl import build_text_store as build
-    from ladle.session import shared_path, stable_key
+    from ladle.session import input_signature, shared_path
+    from ladle.sources.tables import table_path
     t = Tables(spark, root)
-    target = store_root or shared_path(spark, "text_store", stable_key(root))
+    signature = input_signature(spark, *[table_path(root, n) for n in
+                                         ("interactions", "recipes", "lexicon", "stop_words")])
+    target = store_root or shared_path(spark, "text_store", signature)
     return build(spark, t.interactions, t.joined, t.recipes, t.lexicon, t.stop_words, target)
 
 
 def _stream_paths(spark: SparkSession, name: str, root: str) -> tuple[str, str, str]:
-    from ladle.session import shared_path, stable_key
+    from ladle.session import input_signature, shared_path
     from ladle.sources.tables import table_path
-    base = shared_path(spark, "streams", name, stable_key(root))
-    return table_path(root, "interactions"), f"{base}/table", f"{base}/checkpoint"
+    source = table_path(root, "interactions")
+    base = shared_path(spark, "streams", name, input_signature(spark, source))
+    return source, f"{base}/table", f"{base}/checkpoint"
 
 
 def stream_clean_reviews(spark: SparkSession, root: str) -> DataFrame:

@@ -151,3 +151,18 @@ def test_clean_tokens_match_python_rules(spark, data_dir, folder):
         assert list(d.toks) == python_tokens(d.review, lemma, verbs, stops), d.review
     total = sum(len(python_tokens(d.review, lemma, verbs, stops)) for d in docs)
     assert text.clean_tokens(inter, vocab).count() == total
+
+
+def test_join_path_matches_literal_path(spark, small_dir):
+    lex = spark.read.parquet(f"{small_dir}/lexicon.parquet")
+    stops = spark.read.parquet(f"{small_dir}/stop_words.parquet")
+    docs = spark.read.parquet(f"{small_dir}/interactions.parquet")
+    literal = text.Vocabulary(lex, stops)
+    joined = text.Vocabulary(lex, stops, max_literal_rows=10)
+    assert literal.literal and not joined.literal
+    a = sorted(map(tuple, text.clean_tokens(docs, literal).collect()), key=repr)
+    b = sorted(map(tuple, text.clean_tokens(docs, joined).collect()), key=repr)
+    assert a == b
+    chunks = text.chunk_tokens(text.review_corpus(docs, literal))
+    assert sorted(map(tuple, text.ngram_vocabulary(chunks, literal).collect())) == \
+        sorted(map(tuple, text.ngram_vocabulary(chunks, joined).collect()))
