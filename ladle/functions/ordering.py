@@ -38,7 +38,9 @@ def ordered_prefix_sum(df: DataFrame, orders: Sequence[Column], weight: str, out
     ensure_checkpoint_dir(spark)
     g = list(group_cols)
     keys = [F.col(c).asc_nulls_last() for c in g] + list(orders)
-    parts = num_partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # Enough ranges that each fits a task: at least one per input partition.
+    parts = num_partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")),
+                                  df.rdd.getNumPartitions())
     ranged = (df.repartitionByRange(parts, *keys)
               .withColumn("_range", F.spark_partition_id())
               .checkpoint(eager=True))

@@ -239,6 +239,11 @@ def cluster_sizes(spark: SparkSession, root: str) -> DataFrame:
     return clustering.cluster_sizes(cluster_users(spark, root))
 
 
+def cluster_profiles(spark: SparkSession, root: str) -> DataFrame:
+    from ladle.operators import clustering
+    return clustering.cluster_profiles(cluster_users(spark, root))
+
+
 def cluster_monthly_activity(spark: SparkSession, root: str) -> DataFrame:
     from ladle.operators import clustering
     return clustering.cluster_monthly_activity(attach_clusters(spark, root))
