@@ -17,7 +17,6 @@ Rerunning replaces the stored tables with identical ones.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ladle.operators import ingredients, prepare, ratings, text, users
 from ladle.session import materialize, run_id
@@ -82,8 +81,3 @@ def raw_to_parquet_etl(spark: SparkSession, interactions_csv: str, recipes_csv:
     counts = [(name, df.count()) for name, df in store.read_tables(spark, root).items()]
     return spark.createDataFrame(counts, "table_name string, n_rows bigint")
 
-
-def stored_row_counts(spark: SparkSession, root: str) -> DataFrame:
-    """``table_name, n_rows`` of the stored core tables."""
-    return store.load_processed_tables(spark, root).select("table_name", "n_rows").where(
-        ~F.col("table_name").startswith("text_"))
