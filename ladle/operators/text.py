@@ -352,3 +352,165 @@ def top_terms(tokens: DataFrame, n: int = 100) -> DataFrame:
     """``term, count`` of the ``n`` most frequent tokens overall, ties by term."""
     return (tokens.groupBy(F.col("token").alias("term")).agg(F.count(F.lit(1)).alias("count"))
             .orderBy(F.desc("count"), F.asc("term")).limit(n))
+
+
+# Reference SQL (DuckDB) for the text queries, over views interactions, recipes,
+# lexicon and stop_words.
+def _tokens_sql(docs: str, keys: str, text_col: str) -> str:
+    """Kept lemmas of ``text_col`` for each row of ``docs``: ``keys..., i, token`` (i from 1)."""
+    domain = ", ".join("('" + w + "')" for w in DOMAIN_STOP_WORDS)
+    return f"""
+SELECT {keys}, i, token FROM (
+  SELECT f.*, coalesce(l.lemma, f.tok) AS token
+  FROM (SELECT {keys}, unnest(toks) AS tok, unnest(generate_series(1, len(toks))) AS i
+        FROM (SELECT {keys}, regexp_extract_all(
+                       regexp_replace(lower({text_col}), 'n[''’]t([^\\p{{L}}\\p{{N}}]|$)', ' \\1', 'g'),
+                       '[\\p{{L}}\\p{{N}}]+') AS toks
+              FROM ({docs}))) f
+  LEFT JOIN lexicon l ON l.surface = f.tok
+  WHERE regexp_full_match(f.tok, '\\p{{L}}+') AND length(f.tok) >= 3 AND coalesce(l.pos, '') <> 'VERB')
+WHERE token NOT IN (SELECT word FROM stop_words UNION SELECT * FROM (VALUES {domain}) v(word))
+"""
+
+
+def _review_docs_sql(best: bool, limit: str) -> str:
+    direction = "DESC" if best else "ASC"
+    order = (f"rating {direction} NULLS LAST, user_id ASC NULLS LAST, recipe_id ASC NULLS LAST, "
+             "date ASC NULLS LAST, review ASC NULLS LAST")
+    return f"""
+SELECT row_number() OVER (ORDER BY {order}) AS doc, review
+FROM (SELECT * FROM interactions ORDER BY {order} {limit})
+"""
+
+
+def _most_docs_sql() -> str:
+    from ladle.operators.rankings import MOST_REVIEWED_INGREDIENTS_SQL
+    return f"""
+SELECT row_number() OVER (ORDER BY nb_reviews DESC, recipe_id) AS doc, ingredients
+FROM ({MOST_REVIEWED_INGREDIENTS_SQL})
+"""
+
+
+def _corpus_sql(name: str, docs: str, text_col: str) -> str:
+    return f"""
+SELECT '{name}' AS corpus, CAST(row_number() OVER (ORDER BY doc, i) - 1 AS INT) AS pos, token
+FROM ({_tokens_sql(docs, "doc", text_col)})
+"""
+
+
+def _chunks_sql(corpora: str) -> str:
+    return f"""
+SELECT t.corpus, t.pos, t.token, CAST(t.pos // s.size AS INT) AS chunk
+FROM ({corpora}) t JOIN (SELECT corpus, greatest(count(*) // 100, 1) AS size
+                         FROM ({corpora}) GROUP BY corpus) s USING (corpus)
+"""
+
+
+def _terms_sql(chunks: str) -> str:
+    return f"""
+WITH rest AS (SELECT * FROM ({chunks})
+              WHERE length(token) > 1 AND token NOT IN (SELECT word FROM stop_words)),
+     led AS (SELECT *, lead(token) OVER w AS nt, lead(chunk) OVER w AS nc FROM rest
+             WINDOW w AS (PARTITION BY corpus ORDER BY pos))
+SELECT corpus, chunk, token AS term FROM led
+UNION ALL
+SELECT corpus, chunk, token || ' ' || nt FROM led WHERE nc = chunk
+"""
+
+
+def _vocabulary_sql(chunks: str) -> str:
+    return f"""
+SELECT corpus, term, count, doc_freq FROM (
+  SELECT corpus, term, CAST(count(*) AS BIGINT) AS count,
+         CAST(count(DISTINCT chunk) AS BIGINT) AS doc_freq,
+         row_number() OVER (PARTITION BY corpus ORDER BY count(*) DESC, term) AS rk
+  FROM ({_terms_sql(chunks)}) GROUP BY corpus, term)
+WHERE rk <= 100
+"""
+
+
+def _weights_sql(chunks: str) -> str:
+    return f"""
+SELECT v.corpus, v.term, ln((1.0 + c.n_chunks) / (1.0 + v.doc_freq)) + 1 AS weight,
+       v.count, v.doc_freq
+FROM ({_vocabulary_sql(chunks)}) v
+JOIN (SELECT corpus, max(chunk) + 1 AS n_chunks FROM ({chunks}) GROUP BY corpus) c USING (corpus)
+"""
+
+
+_CORPORA = " UNION ALL ".join([
+    _corpus_sql("best", _review_docs_sql(True, "LIMIT 500"), "review"),
+    _corpus_sql("worst", _review_docs_sql(False, "LIMIT 500"), "review"),
+    _corpus_sql("most", _most_docs_sql(), "ingredients"),
+])
+_CHUNKS = _chunks_sql(_CORPORA)
+
+CLEAN_TOKENS_SQL = f"""
+SELECT user_id, recipe_id, date, CAST(row_number() OVER (PARTITION BY _doc ORDER BY i) - 1 AS INT) AS idx,
+       token
+FROM ({_tokens_sql("SELECT *, row_number() OVER () AS _doc FROM interactions WHERE review IS NOT NULL",
+                   "_doc, user_id, recipe_id, date", "review")})
+"""
+
+APPROX_TERM_FREQUENCIES_SQL = f"""
+SELECT token AS term, CAST(count(*) AS BIGINT) AS approx_count FROM ({CLEAN_TOKENS_SQL})
+GROUP BY token ORDER BY approx_count DESC, term LIMIT 100
+"""
+
+TOKEN_CORPORA_SQL = _CORPORA
+
+FIRST_TOKENS_SQL = f"SELECT pos, token FROM ({_CORPORA}) WHERE corpus = 'best' AND pos < 50 ORDER BY pos"
+
+TERM_FREQUENCIES_SQL = f"""
+SELECT corpus, term, count FROM (
+  SELECT corpus, token AS term, CAST(count(*) AS BIGINT) AS count,
+         row_number() OVER (PARTITION BY corpus ORDER BY count(*) DESC, min(pos)) AS rk
+  FROM ({_CORPORA}) GROUP BY corpus, token)
+WHERE rk <= 100
+"""
+
+CHUNK_TOKENS_SQL = _CHUNKS
+
+NGRAM_VOCABULARY_SQL = _vocabulary_sql(_CHUNKS)
+
+TERM_WEIGHTS_SQL = f"SELECT corpus, term, weight FROM ({_weights_sql(_CHUNKS)})"
+
+TERM_WEIGHTS_TFIDF_SUM_SQL = f"""
+WITH w AS ({_weights_sql(_CHUNKS)}),
+     v AS (SELECT t.corpus, t.chunk, t.term, count(*) * any_value(w.weight) AS val
+           FROM ({_terms_sql(_CHUNKS)}) t JOIN w USING (corpus, term) GROUP BY 1, 2, 3),
+     n AS (SELECT *, sqrt(sum(val * val) OVER (PARTITION BY corpus, chunk)) AS norm FROM v),
+     s AS (SELECT corpus, term, sum(val / norm) AS weight FROM n GROUP BY corpus, term)
+SELECT w.corpus, w.term, coalesce(s.weight, 0.0) AS weight
+FROM w LEFT JOIN s USING (corpus, term)
+"""
+
+VOCABULARY_HEAD_SQL = f"""
+SELECT corpus, term FROM (
+  SELECT corpus, term, row_number() OVER (PARTITION BY corpus ORDER BY term) AS rk2 FROM (
+    SELECT corpus, token AS term,
+           row_number() OVER (PARTITION BY corpus ORDER BY count(*) DESC, token) AS rk
+    FROM ({_CHUNKS}) WHERE length(token) > 1 AND token NOT IN (SELECT word FROM stop_words)
+    GROUP BY corpus, token)
+  WHERE rk <= 100)
+WHERE rk2 <= 20
+"""
+
+COMPARE_TERM_SETS_SQL = f"""
+WITH a AS (SELECT corpus, term FROM (
+             SELECT corpus, token AS term,
+                    row_number() OVER (PARTITION BY corpus ORDER BY count(*) DESC, min(pos)) AS rk
+             FROM ({_CORPORA}) GROUP BY corpus, token) WHERE rk <= 20),
+     b AS ({VOCABULARY_HEAD_SQL}),
+     u AS (SELECT coalesce(a.corpus, b.corpus) AS corpus, coalesce(a.term, b.term) AS term,
+                  CASE WHEN a.term IS NOT NULL AND b.term IS NOT NULL THEN 'common'
+                       WHEN a.term IS NOT NULL THEN 'only_freq' ELSE 'only_tfidf' END AS region
+           FROM a FULL OUTER JOIN b ON a.corpus = b.corpus AND a.term = b.term)
+SELECT corpus, term, region, CAST(count(*) OVER (PARTITION BY corpus, region) AS BIGINT) AS region_size
+FROM u
+"""
+
+FULL_REVIEW_TERM_WEIGHTS_SQL = f"""
+SELECT term, count, doc_freq, weight
+FROM ({_weights_sql(_chunks_sql(_corpus_sql("all", _review_docs_sql(True, ""), "review")))})
+"""
