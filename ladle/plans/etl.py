@@ -81,3 +81,34 @@ def raw_to_parquet_etl(spark: SparkSession, interactions_csv: str, recipes_csv:
     counts = [(name, df.count()) for name, df in store.read_tables(spark, root).items()]
     return spark.createDataFrame(counts, "table_name string, n_rows bigint")
 
+
+
+def _stored_counts_sql() -> str:
+    from ladle.operators.prepare import JOIN_CLEAN_SQL, JOIN_RAW_SQL, REVIEWS_SQL, VALID_RECIPES_SQL
+    from ladle.operators.ratings import FIVE_STAR_SHARE_BY_MINUTES_SQL, FIVE_STAR_SHARE_BY_STEPS_SQL
+    from ladle.operators.users import USER_FEATURES_SQL
+    parts = [("initial_interactions", "SELECT * FROM interactions"),
+             ("initial_recipes", "SELECT * FROM recipes"),
+             ("processed_interactions", REVIEWS_SQL), ("processed_recipes", VALID_RECIPES_SQL),
+             ("total_nt", JOIN_RAW_SQL), ("total", JOIN_CLEAN_SQL),
+             ("short", f"SELECT * FROM ({JOIN_CLEAN_SQL}) WHERE minutes <= 100"),
+             ("proportion_m", FIVE_STAR_SHARE_BY_MINUTES_SQL),
+             ("proportion_s", FIVE_STAR_SHARE_BY_STEPS_SQL), ("user", USER_FEATURES_SQL)]
+    return " UNION ALL ".join(
+        f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS n_rows FROM ({sql})"
+        for name, sql in parts)
+
+
+def _text_store_counts_sql() -> str:
+    from ladle.operators.ingredients import INGREDIENT_COUNTS_SQL
+    from ladle.operators.text import TOKEN_CORPORA_SQL
+    corpora = " UNION ALL ".join(
+        f"SELECT '{c}' AS item, CAST((SELECT count(*) FROM ({TOKEN_CORPORA_SQL}) WHERE corpus = '{c}')"
+        f" AS BIGINT) AS n_rows" for c in ("best", "worst", "most"))
+    return (corpora + f" UNION ALL SELECT 'ingredients', CAST(count(*) AS BIGINT) "
+            f"FROM ({INGREDIENT_COUNTS_SQL})")
+
+
+# Reference SQL (DuckDB): row counts the batch job and the text store report.
+RAW_TO_PARQUET_ETL_SQL = _stored_counts_sql()
+BUILD_TEXT_STORE_SQL = _text_store_counts_sql()

@@ -121,3 +121,14 @@ def stream_recipe_rating_stats(spark: SparkSession, source: str, sink: str, chec
     return joined.select(latest["recipe_id"], "avg_rating", "rating_count",
                          F.coalesce(F.col("unique_users"), F.lit(0)).alias("unique_users"),
                          "rating_std")
+
+
+# Reference SQL (DuckDB): once the stream is consumed, each table equals its batch form.
+def _batch_sql():
+    from ladle.operators.prepare import REVIEWS_SQL
+    from ladle.operators.ratings import RECIPE_RATING_STATS_SQL
+    from ladle.operators.trends import MONTHLY_REVIEW_COUNTS_SQL
+    return REVIEWS_SQL, MONTHLY_REVIEW_COUNTS_SQL, RECIPE_RATING_STATS_SQL
+
+
+STREAM_CLEAN_REVIEWS_SQL, STREAM_MONTHLY_REVIEW_COUNTS_SQL, STREAM_RECIPE_RATING_STATS_SQL = _batch_sql()
