@@ -37,3 +37,15 @@ def test_full_corpus_has_no_single_partition_window(spark, small_dir):
     singles = [i for i, line in enumerate(lines) if "Exchange SinglePartition" in line]
     # The only single-partition step is over the per-range totals (one row per range).
     assert all("HashAggregate(keys=[_range" in lines[i + 1] for i in singles)
+
+
+def test_no_cross_joins_or_row_udfs_in_any_job(spark, small_dir):
+    import inspect
+    names = [n for n, f in inspect.getmembers(jobs, inspect.isfunction)
+             if f.__module__ == jobs.__name__ and not n.startswith("_")
+             and list(inspect.signature(f).parameters)[:2] == ["spark", "root"]]
+    assert len(names) > 60
+    for name in names:
+        plan = plan_of(getattr(jobs, name)(spark, small_dir))
+        for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+            assert node not in plan, (name, node)
