@@ -88,3 +88,29 @@ UNION ALL
 SELECT 'recipes', CAST((SELECT count(*) FROM recipes) AS BIGINT),
        CAST((SELECT count(*) FROM (DESCRIBE recipes)) AS BIGINT)
 """
+
+
+def bucket_share_by_year(joined_buckets: DataFrame) -> DataFrame:
+    """``year, bucket, nb_reviews, share``: each duration bucket's share of a year's joined reviews.
+
+    One aggregation by (year, bucket); the yearly total is a window sum over
+    the three buckets of each year.
+    """
+    counts = joined_buckets.groupBy(F.year("date").alias("year"), "bucket").agg(
+        F.count(F.lit(1)).alias("nb_reviews"))
+    total = F.sum("nb_reviews").over(Window.partitionBy("year"))
+    return (counts.select("year", "bucket", "nb_reviews",
+                          (F.col("nb_reviews") / total).alias("share"))
+            .orderBy("year", "bucket"))
+
+
+def _bucket_share_sql() -> str:
+    from ladle.operators.prepare import JOIN_BY_DURATION_SQL
+    return f"""
+SELECT CAST(year(date) AS INT) AS year, bucket, CAST(count(*) AS BIGINT) AS nb_reviews,
+       count(*) / sum(count(*)) OVER (PARTITION BY year(date)) AS share
+FROM ({JOIN_BY_DURATION_SQL}) GROUP BY year(date), bucket ORDER BY 1, 2
+"""
+
+
+BUCKET_SHARE_BY_YEAR_SQL = _bucket_share_sql()

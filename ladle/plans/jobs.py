@@ -406,3 +406,7 @@ def dataset_summary(spark: SparkSession, root: str) -> DataFrame:
     from ladle.sources.tables import load_table
     return trends.dataset_summary({"interactions": load_table(spark, root, "interactions"),
                                    "recipes": load_table(spark, root, "recipes")})
+
+
+def bucket_share_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return trends.bucket_share_by_year(join_by_duration(spark, root))
