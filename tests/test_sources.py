@@ -103,3 +103,18 @@ def test_batch_job_fails_before_storing(spark, scratch, small_dir):
 def test_missing_core_table_raises(spark, scratch):
     with pytest.raises(FileNotFoundError):
         store.load_processed_tables(spark, f"{scratch}/nothing")
+
+
+def test_inferred_csv_shape(spark, scratch):
+    path = write(local(f"{scratch}/generic.csv"), "a,b\n1,x\n2,y\n3,z\n")
+    df = csv_source.read_csv_inferred(spark, path)
+    assert df.count() == 3 and len(df.columns) == 2 and dict(df.dtypes)["a"] == "int"
+
+
+def test_preview_follows_file_then_row_order(spark, scratch):
+    from ladle.operators.rankings import preview_table
+    folder = f"{scratch}/parts"
+    spark.createDataFrame([(i,) for i in range(5)], "v int").coalesce(1).write.parquet(f"{folder}/b")
+    spark.createDataFrame([(i,) for i in range(100, 103)], "v int").coalesce(1).write.parquet(f"{folder}/a")
+    got = [r.v for r in preview_table(spark, f"{folder}/*/*.parquet", n=5).collect()]
+    assert got == [100, 101, 102, 0, 1]
