@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from ladle.operators import distributions, prepare, rankings, ratings, trends, users
 from tests.conftest import rows
@@ -160,3 +162,22 @@ def test_box_summary_matches_linear_quantiles(spark):
     assert got.whisker_lo == 1.0 and got.whisker_hi == 5.0 and got.n_outliers == 1
     empty = distributions.box_summary(df.where("false"), "x").collect()[0]
     assert empty.n == 0 and empty.q1 is None and empty.n_outliers == 0
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.integers(-5, 600000)), min_size=1, max_size=30))
+def test_buckets_partition_valid_recipes(spark, minutes):
+    rec = spark.createDataFrame([(i, "n", m, 1, day(1), "[]") for i, m in enumerate(minutes)], RECIPES)
+    valid = prepare.clean_recipes(rec)
+    labelled = prepare.bucket_by_duration(valid)
+    counts = {r.bucket: r["count"] for r in labelled.groupBy("bucket").count().collect()}
+    assert set(counts) <= {"short", "medium", "long"}
+    assert sum(counts.values()) == valid.count() == sum(1 for m in minutes if m is not None and 0 < m < 525600)
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.integers(0, 50), min_size=1, max_size=40), st.integers(1, 12))
+def test_histogram_counts_add_up(spark, values, bins):
+    df = spark.createDataFrame([(v,) for v in values], "v bigint")
+    h = distributions.histogram(df, "v", bins).collect()
+    assert len(h) == bins and sum(r["count"] for r in h) == len(values)
