@@ -83,7 +83,8 @@ def _repeated_anchors(docs: DataFrame, window: int) -> np.ndarray:
 
 
 def _flag_place(anchors: np.ndarray) -> np.ndarray:
-    return (anchors >> np.uint64(64 - _FLAG_BITS)).astype(np.int64)
+    # Anchors are minima, so their high bits are mostly zero.
+    return (anchors & np.uint64((1 << _FLAG_BITS) - 1)).astype(np.int64)
 
 
 def _keyed(docs: DataFrame) -> DataFrame:

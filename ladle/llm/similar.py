@@ -44,7 +44,7 @@ def _needed(size):
 
 def _early(size):
     """How many shared shingles step 2 asks of the first ``size - _needed(size) + _early(size)``."""
-    return 1 + size // 8
+    return 1 + size // 16
 
 
 def shingle_sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -84,62 +84,67 @@ def _set_ids(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return mix(total[ends] - total[ends - sizes] + sizes.astype(np.uint64)).view(np.int64)
 
 
-def _classes(docs: DataFrame) -> DataFrame:
-    """doc_id, size, set_id and the first shingles (32 bits of each) of every row."""
+def _named(docs: DataFrame) -> DataFrame:
+    """doc_id, size and set_id of every row."""
     def name(batches):
         for batch in batches:
             for part in slices(batch, "text"):
                 hashes, sizes = shingle_sets(part.column("text"))
-                first = np.where(sizes > 0, sizes - _needed(sizes) + _early(sizes), 0)
-                first = np.minimum(first, sizes)
-                place = np.arange(len(hashes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-                keys = hashes[place < np.repeat(first, sizes)].astype(np.uint32)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(sizes, pa.int64()),
-                     pa.array(_set_ids(hashes, sizes)), _binary(keys, first)], ["doc_id", "size", "set_id", "keys"])
+                    [part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(_set_ids(hashes, sizes))],
+                    ["doc_id", "size", "set_id"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        name, "doc_id long, size long, set_id long, keys binary")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(name, "doc_id long, size long, set_id long")
 
 
-def _likely(classes: DataFrame) -> DataFrame:
-    """Classes whose first shingles are shared with others often enough to link (step 2)."""
-    buckets = 4 * int(classes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _shared_early(docs: DataFrame) -> DataFrame:
+    """How many of a set's first shingles other sets have among theirs: owner (low half of set_id) and shared."""
+    buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def deal(batches):
         for batch in batches:
-            for a in range(0, len(batch), 2000):
-                part = batch.slice(a, 2000)
-                keys = [np.frombuffer(k, np.uint32) for k in part.column("keys").to_pylist()]
-                owner = np.repeat(part.column("set_id").to_numpy(), [len(k) for k in keys])
-                keys = np.concatenate(keys)
-                # The high bits deal keys out, so that bucket and key together tell more than 32 bits would.
+            for part in slices(batch, "text"):
+                hashes, sizes = shingle_sets(part.column("text"))
+                owners = _set_ids(hashes, sizes).astype(np.uint32)
+                first = np.where(sizes > 0, np.minimum(sizes, sizes - _needed(sizes) + _early(sizes)), 0)
+                copies = np.ones(len(owners), dtype=bool)
+                copies[np.unique(owners, return_index=True)[1]] = False
+                first[copies] = 0
+                place = np.arange(len(hashes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+                # Half of each hash is enough: a chance meeting only keeps a set in for longer.
+                keys = hashes[place < np.repeat(first, sizes)].astype(np.uint32)
                 bucket = keys % np.uint32(buckets)
-                order = np.argsort(bucket.astype(np.uint16) if buckets < 65536 else bucket, kind="stable")
-                sizes = np.bincount(bucket, minlength=buckets)
-                used = np.flatnonzero(sizes)
+                order = np.argsort(bucket, kind="stable")
+                counts = np.bincount(bucket, minlength=buckets)
+                used = np.flatnonzero(counts)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(used, pa.int32()), _binary(keys[order], sizes[used]), _binary(owner[order], sizes[used])],
-                    ["bucket", "keys", "owners"])
+                    [pa.array(used, pa.int32()), _binary(keys[order], counts[used]),
+                     _binary(np.repeat(owners, first)[order], counts[used])], ["bucket", "keys", "owners"])
 
     def meet(batches):
         keys, owners = [], []
         for batch in batches:
             keys += batch.column("keys").to_pylist()
             owners += batch.column("owners").to_pylist()
-        keys, owners = np.frombuffer(b"".join(keys), np.uint32), np.frombuffer(b"".join(owners), np.int64)
-        order = np.argsort(keys, kind="stable")
+        pairs = np.frombuffer(b"".join(keys), np.uint32).astype(np.uint64) << np.uint64(32)
+        pairs = np.unique(pairs | np.frombuffer(b"".join(owners), np.uint32))
+        keys = pairs >> np.uint64(32)
         same = np.zeros(len(keys) + 1, dtype=bool)
-        same[1:-1] = keys[order][1:] == keys[order][:-1]
-        shared, counts = np.unique(owners[order][same[1:] | same[:-1]], return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(shared), pa.array(counts, pa.int64())], ["set_id", "shared"])
+        same[1:-1] = keys[1:] == keys[:-1]
+        shared, counts = np.unique(pairs[same[1:] | same[:-1]].astype(np.uint32), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(shared, pa.int64()), pa.array(counts, pa.int64())], ["owner", "shared"])
+
+    return (docs.select("text").mapInArrow(deal, "bucket int, keys binary, owners binary")
+            .repartition("bucket").mapInArrow(meet, "owner long, shared long")
+            .groupBy("owner").agg(F.sum("shared").alias("shared")))
 
-    shared = (classes.select("set_id", "keys").mapInArrow(deal, "bucket int, keys binary, owners binary")
-              .repartition("bucket").mapInArrow(meet, "set_id long, shared long")
-              .groupBy("set_id").agg(F.sum("shared").alias("shared")))
+
+def _likely(docs: DataFrame, classes: DataFrame) -> DataFrame:
+    """Classes whose first shingles are shared with others often enough to link (step 2)."""
     # The smallest partner has three quarters of the size and asks for the fewest.
-    least = 1 + F.floor(F.ceil(F.col("size") * 3 / 4) / 8)
-    return classes.select("set_id", "size", "doc_id").join(shared, "set_id").where(F.col("shared") >= least)
+    least = 1 + F.floor(F.ceil(F.col("size") * 3 / 4) / 16)
+    return (classes.withColumn("owner", F.col("set_id").bitwiseAND(0xFFFFFFFF))
+            .join(_shared_early(docs), "owner").where(F.col("shared") >= least).select("set_id", "doc_id"))
 
 
 def _full_sets(docs: DataFrame, likely: DataFrame) -> DataFrame:
@@ -330,11 +335,11 @@ def group_similar(docs: DataFrame, block_sets: int = BLOCK_SETS) -> DataFrame:
     nothing. Rows without a doc_id are returned with a null component_id and
     tie nothing together; rows that repeat a doc_id are judged one by one.
     """
-    named = materialize(_classes(docs))
-    classes = materialize(named.where("size > 0 and doc_id is not null")
-                          .groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"),
-                                                 F.first("keys").alias("keys")))
-    sets = materialize(_full_sets(docs.where("doc_id is not null"), _likely(classes)))
+    named = _named(docs)
+    usable = docs.where("doc_id is not null")
+    classes = materialize(named.where("size > 0 and doc_id is not null").groupBy("set_id").agg(
+        F.min("doc_id").alias("doc_id"), F.max("size").alias("size")))
+    sets = materialize(_full_sets(usable, _likely(usable, classes)))
     links = components(_links(sets, _clusters(sets), block_sets))
     tied = links.unionByName(links.select(F.col("root").alias("node"), "root").distinct())
     smallest = (tied.join(classes.select(F.col("set_id").alias("node"), "doc_id"), "node")
@@ -342,7 +347,7 @@ def group_similar(docs: DataFrame, block_sets: int = BLOCK_SETS) -> DataFrame:
     found = (classes.select("set_id", F.col("doc_id").alias("_own"))
              .join(tied.join(smallest, "root").select(F.col("node").alias("set_id"), "_least"), "set_id", "left")
              .select("set_id", F.coalesce("_least", "_own").alias("_component")))
-    return named.drop("keys").join(found, "set_id", "left").select(
+    return named.join(found, "set_id", "left").select(
         "doc_id", F.col("size").alias("n_shingles"),
         F.when(F.col("doc_id").isNotNull(), F.coalesce("_component", "doc_id")).alias("component_id"))
 
