@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ladle.llm import packing, passages, pii, quality, similar
+from ladle.llm import chat, language, nearest, packing, passages, pii, quality, segment, similar, toxicity
 from ladle.sources.tables import load_table
 
 
@@ -63,3 +63,41 @@ def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     # The remaining words joined by one space, also where nothing was removed.
     words = F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " ")
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(F.trim(words), 256).alias("kept_sha256"))
+
+
+def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """How likely every document is of low quality, and toxic, by a chain of two classifiers."""
+    docs = load_table(spark, root, "documents")
+    labels = load_table(spark, root, "labels").select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
+    categories = ["low_quality", "toxic"]
+    scores = toxicity.score_chain(docs, toxicity.fit_chain(docs, labels, categories), categories)
+    return scores.select("doc_id", F.col("low_quality").alias("p_low_quality"), F.col("toxic").alias("p_toxic"),
+                         (F.col("toxic") >= toxicity.MIN_TOXIC).alias("toxic"))
+
+
+def sample_segmentations(spark: SparkSession, root: str) -> DataFrame:
+    """A sampled SentencePiece segmentation of every document, and a digest of the text decoded from it."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    decoded = segment.decode(segment.encode(load_table(spark, root, "documents"), model), model)
+    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_pieces"),
+                          F.crc32("ids").alias("ids_crc32"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def search_nearest(spark: SparkSession, root: str) -> DataFrame:
+    """The ten embeddings with the highest product for every hundredth one."""
+    return nearest.top_products(load_table(spark, root, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def score_language(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document by word counts and by the trained model."""
+    return language.score_texts(load_table(spark, root, "documents"))
+
+
+def check_conversations(conversations: DataFrame) -> DataFrame:
+    """Format conversations, read them back, and report digests of what was read."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    read = chat.read_conversations(chat.format_conversations(conversations, vocabulary), vocabulary)
+    turns = F.concat_ws("", F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))))
+    return read.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(turns, 256).alias("turns_sha256"),
+                       F.length("trained_text").cast("long").alias("loss_chars"), F.sha2("trained_text", 256).alias("loss_sha256"),
+                       F.length("formatted").cast("long").alias("formatted_chars"))
