@@ -21,13 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ladle.llm.tasks import sum_over_tasks
-from ladle.llm.words import Words, find_words, slices
+from ladle.llm.words import Words, find_words, mix, slices
 
 WINDOW_WORDS = 35
 _ANCHOR_WORDS = 8
-# Size of the table of repeated anchors sent to every task: 4 MB of flags.
+# Size of the table of repeated anchors sent to every task: 8 MB of flags, two for each anchor.
 # More anchors than it can tell apart only mean more windows to index.
-_FLAG_BITS = 22
+_FLAG_BITS = 23
 
 
 def _smallest_ahead(values: np.ndarray, width: int) -> np.ndarray:
@@ -74,7 +74,8 @@ def _repeated_anchors(docs: DataFrame, window: int) -> np.ndarray:
     def flag(batches):
         total = np.zeros(1 << _FLAG_BITS, dtype=np.int64)
         for batch in batches:
-            total[_flag_place(batch.column("anchor").to_numpy().view(np.uint64))] = 1
+            for place in _flag_places(batch.column("anchor").to_numpy().view(np.uint64)):
+                total[place] = 1
         return total
 
     places = (docs.select("text").mapInArrow(collect, "anchor long, places byte")
@@ -82,9 +83,10 @@ def _repeated_anchors(docs: DataFrame, window: int) -> np.ndarray:
     return sum_over_tasks(places.select("anchor"), flag, 1 << _FLAG_BITS) > 0
 
 
-def _flag_place(anchors: np.ndarray) -> np.ndarray:
+def _flag_places(anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     # Anchors are minima, so their high bits are mostly zero.
-    return (anchors & np.uint64((1 << _FLAG_BITS) - 1)).astype(np.int64)
+    mask = np.uint64((1 << _FLAG_BITS) - 1)
+    return (anchors & mask).astype(np.int64), (mix(anchors) & mask).astype(np.int64)
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -105,7 +107,8 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
                 words = find_words(part.column("text"))
                 first, anchor, _ = _anchors(words, window)
                 hashes, _ = words.windows(window)
-                keep = flags[_flag_place(anchor)]
+                one, two = _flag_places(anchor)
+                keep = flags[one] & flags[two]
                 first, hashes = first[keep], hashes[keep]
                 text = words.text_of_word()[first]
                 yield pa.RecordBatch.from_arrays(
