@@ -44,7 +44,7 @@ def _needed(size):
 
 def _early(size):
     """How many shared shingles step 2 asks of the first ``size - _needed(size) + _early(size)``."""
-    return 1 + size // 16
+    return 1 + size // 4
 
 
 def shingle_sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -142,7 +142,7 @@ def _shared_early(docs: DataFrame) -> DataFrame:
 def _likely(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """Classes whose first shingles are shared with others often enough to link (step 2)."""
     # The smallest partner has three quarters of the size and asks for the fewest.
-    least = 1 + F.floor(F.ceil(F.col("size") * 3 / 4) / 16)
+    least = 1 + F.floor(F.ceil(F.col("size") * 3 / 4) / 4)
     return (classes.withColumn("owner", F.col("set_id").bitwiseAND(0xFFFFFFFF))
             .join(_shared_early(docs), "owner").where(F.col("shared") >= least).select("set_id", "doc_id"))
 
@@ -157,7 +157,7 @@ def _full_sets(docs: DataFrame, likely: DataFrame) -> DataFrame:
             total[_place(batch.column("doc_id").to_numpy())] = 1
         return total
 
-    # Flags of fixed size pick the texts to read; the few read in vain drop out in the join.
+    # Flags of fixed size pick the texts to read; a few more sets than asked for do no harm.
     flags = sum_over_tasks(likely.select("doc_id"), flag, size) > 0
 
     def read(batches):
@@ -165,14 +165,11 @@ def _full_sets(docs: DataFrame, likely: DataFrame) -> DataFrame:
             batch = batch.filter(pa.array(flags[_place(batch.column("doc_id").to_numpy())]))
             for part in slices(batch, "text"):
                 hashes, sizes = shingle_sets(part.column("text"))
+                some = pa.array(sizes > 0)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(_set_ids(hashes, sizes)), _binary(hashes, sizes)],
-                    ["doc_id", "set_id", "shingles"])
+                    [pa.array(_set_ids(hashes, sizes)), _binary(hashes, sizes)], ["set_id", "shingles"]).filter(some)
 
-    sets = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        read, "doc_id long, set_id long, shingles binary")
-    return sets.join(likely.select("doc_id", "set_id"), ["doc_id", "set_id"], "left_semi").dropDuplicates(["set_id"]) \
-        .select("set_id", "shingles")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(read, "set_id long, shingles binary")
 
 
 def _place(ids: np.ndarray) -> np.ndarray:
