@@ -64,29 +64,20 @@ def student_t_two_sided(t: float, dof: float) -> float:
 
 
 def normal_two_sided(z: float) -> float:
-    """Two-sided p-value of a standard normal score."""
-    return min(1.0, math.erfc(abs(z) / math.sqrt(2.0)))
+    """Two-sided p-value of a distance from the mean in standard deviations; 1 if that is not positive."""
+    return min(1.0, math.erfc(z / math.sqrt(2.0)))
 
 
 def mann_whitney_exact_two_sided(u: float, n1: int, n2: int) -> float:
     """Exact two-sided p-value of U for samples of sizes ``n1``, ``n2`` without ties."""
-    top = n1 * n2
-    # counts[m][n] holds the number of arrangements giving each U value.
-    counts = [[None] * (n2 + 1) for _ in range(n1 + 1)]
-    for m in range(n1 + 1):
-        for n in range(n2 + 1):
-            if m == 0 or n == 0:
-                counts[m][n] = [1]
-                continue
-            left, right = counts[m - 1][n], counts[m][n - 1]
-            size = m * n + 1
-            row = [0] * size
-            for i, v in enumerate(right):
-                row[i] += v
-            for i, v in enumerate(left):
-                row[i + n] += v
-            counts[m][n] = row
-    dist = counts[n1][n2]
+    top, few, many = n1 * n2, min(n1, n2), max(n1, n2)
+    # dist[u] is the number of orderings with that U: the coefficients of a Gaussian binomial.
+    dist = [1] + [0] * top
+    for i in range(1, few + 1):
+        for j in range(top, many + i - 1, -1):
+            dist[j] -= dist[j - many - i]
+        for j in range(i, top + 1):
+            dist[j] += dist[j - i]
     total = math.comb(n1 + n2, n1)
     u_big = max(u, top - u)
     tail = sum(v for i, v in enumerate(dist) if i >= u_big - 1e-9)

@@ -72,11 +72,10 @@ def worst_reviews(interactions: DataFrame, n: int = 500) -> DataFrame:
 def top_rows(df: DataFrame, order: list, n: int, rank_col: str = "_rank") -> DataFrame:
     """The first ``n`` rows by ``order`` with their 1-based rank in ``rank_col``.
 
-    ``row_number() <= n`` is planned as a partial window group limit: every task
-    keeps its own best ``n`` rows, and only those meet in the final merge.
+    Every task keeps its own best ``n`` rows whatever ``n`` is; only the ``n``
+    winners are numbered together.
     """
-    ranked = df.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
-    return ranked.where(F.col(rank_col) <= n)
+    return df.orderBy(*order).limit(n).withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
 
 
 def most_reviewed_order() -> list:
@@ -95,7 +94,7 @@ def ranked_most_reviewed(joined: DataFrame, n: int = 500) -> DataFrame:
     top = top_rows(counts, most_reviewed_order(), n)
     ids, _ = bounded(top.select("recipe_id"), known_rows=n)
     texts = (joined.join(ids, "recipe_id", "left_semi")
-             .groupBy("recipe_id").agg(F.any_value("ingredients", True).alias("ingredients")))
+             .groupBy("recipe_id").agg(F.min("ingredients").alias("ingredients")))
     texts, _ = bounded(texts, known_rows=n)
     return (top.join(texts, "recipe_id", "left")
             .where(F.col("ingredients").isNotNull())

@@ -108,7 +108,7 @@ def rank_sums(groups: DataFrame) -> RankSums:
 def mann_whitney_values(r: RankSums) -> tuple[float | None, float | None]:
     """U of sample 1 and its two-sided p-value.
 
-    Exact when both samples have at most 8 values and there are no ties;
+    Exact when either sample has at most 8 values and there are no ties;
     otherwise the normal approximation with tie and continuity correction.
     """
     n1, n = r.n1, r.n
@@ -116,7 +116,7 @@ def mann_whitney_values(r: RankSums) -> tuple[float | None, float | None]:
     if n1 == 0 or n2 == 0:
         return None, None
     u1 = r.rank_sum1 - n1 * (n1 + 1) / 2.0
-    if n1 <= 8 and n2 <= 8 and r.tie_term == 0:
+    if min(n1, n2) <= 8 and r.tie_term == 0:
         return u1, mann_whitney_exact_two_sided(u1, n1, n2)
     var = n1 * n2 / 12.0 * ((n + 1) - r.tie_term / (n * (n - 1)))
     if not var > 0:

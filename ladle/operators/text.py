@@ -179,7 +179,7 @@ def sequence_documents(docs: DataFrame, vocab: Vocabulary, text_col: str, order:
         offs = ordered_prefix_sum(arr.where(F.col("_n") > 0), order, "_n", "_offset")
     return (offs.select(F.lit(corpus).alias("corpus"), "_offset",
                         F.posexplode("_toks").alias("_idx", "token"))
-            .select("corpus", (F.col("_offset") + F.col("_idx")).cast("int").alias("pos"), "token"))
+            .select("corpus", (F.col("_offset") + F.col("_idx")).cast("long").alias("pos"), "token"))
 
 
 def corpus_name(name: str | None) -> str | None:
@@ -216,7 +216,7 @@ def token_corpora(interactions: DataFrame, joined: DataFrame, vocab: Vocabulary,
         else:
             docs = (joined.groupBy("recipe_id")
                     .agg(F.count(F.lit(1)).alias("nb_reviews"),
-                         F.any_value("ingredients", True).alias("ingredients"))
+                         F.min("ingredients").alias("ingredients"))
                     .where(F.col("ingredients").isNotNull()))
             parts.append(sequence_documents(docs, vocab, "ingredients", rankings.most_reviewed_order(),
                                             "most", False))

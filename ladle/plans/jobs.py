@@ -216,7 +216,7 @@ def cluster_users(spark: SparkSession, root: str, k: int = 7, seed: int = 42,
     from ladle.sources.store import path_exists
     from ladle.sources.tables import table_path
     signature = input_signature(spark, table_path(root, "interactions"), table_path(root, "recipes"))
-    target = shared_path(spark, "clusters", stable_key(signature, str(k), str(seed), str(n_init)))
+    target = shared_path(spark, "clusters", stable_key(signature, clustering.METHOD, str(k), str(seed), str(n_init)))
     if not path_exists(spark, f"{target}/_SUCCESS"):
         labelled = clustering.cluster_users(user_features(spark, root), k=k, seed=seed, n_init=n_init)
         labelled.write.mode("overwrite").parquet(target)
@@ -380,10 +380,11 @@ def build_text_store(spark: SparkSession, root: str, store_root: str | None = No
 
 
 def _stream_paths(spark: SparkSession, name: str, root: str) -> tuple[str, str, str]:
-    from ladle.session import input_signature, shared_path
+    """Source, table and checkpoint; keyed by the source's path, so new files continue the same stream."""
+    from ladle.session import shared_path, stable_key
     from ladle.sources.tables import table_path
     source = table_path(root, "interactions")
-    base = shared_path(spark, "streams", name, input_signature(spark, source))
+    base = shared_path(spark, "streams", name, stable_key(source))
     return source, f"{base}/table", f"{base}/checkpoint"
 
 

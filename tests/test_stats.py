@@ -76,3 +76,20 @@ def test_popularity_report_one_row(spark, small_dir):
     assert len(report) == 1
     r = report[0]
     assert r.high_count_size + r.low_count_size == jobs.recipe_rating_stats(spark, small_dir).count()
+
+
+def test_exact_rank_test_counts_all_orderings():
+    from itertools import combinations
+
+    from ladle.functions.pvalues import mann_whitney_exact_two_sided
+    n1, n2 = 3, 9
+    us = [sum(c) - n1 * (n1 - 1) // 2 for c in combinations(range(n1 + n2), n1)]
+    for u in range(n1 * n2 + 1):
+        far = max(u, n1 * n2 - u)
+        assert mann_whitney_exact_two_sided(u, n1, n2) == min(1.0, 2 * sum(x >= far for x in us) / len(us))
+
+
+def test_rank_test_at_its_mean_and_with_all_values_tied():
+    from ladle.operators.stats import RankSums, mann_whitney_values
+    assert mann_whitney_values(RankSums(10, 20, 105.0, 6.0)) == (50.0, 1.0)
+    assert mann_whitney_values(RankSums(10, 20, 105.0, 20.0 ** 3 - 20)) == (50.0, None)
