@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ladle.llm import bpe
 from ladle.llm.words import slices
+from ladle.session import materialize
 
 SEQUENCE_TOKENS = 1024
 END_ID = 2
@@ -114,7 +115,8 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group_rows: int = G
     sequence of their own without a shuffle. An empty table stays empty.
     """
     extra = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
-    pieces = pieces.select(*extra)
+    # Counted and read twice below; without this the texts would be tokenized each time.
+    pieces = materialize(pieces.select(*extra))
     short = pieces.where(F.col("length") < capacity)
     groups = max(1, -(-short.select("length").count() // group_rows))
     # Short pieces take sequences 0, 2, 4 ... and full ones odd numbers, so the two never meet.
