@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from ladle.functions.ordering import exact_quantiles
 from ladle.functions.small import collect_small, join_small_nullsafe
 from ladle.operators.prepare import JOIN_CLEAN_SQL, REVIEWS_SQL
+from ladle.operators.ratings import SPLIT_BY_MEDIAN_SQL
 
 
 def _bin_index(x: Column, lo: Column, width: Column, bins: int) -> Column:
@@ -130,6 +131,22 @@ def box_summary(df: DataFrame, value: str, group_cols: Sequence[str] = (),
     return out.select(*cols)
 
 
+def box_outliers(values: DataFrame, max_boxes: int | None = None) -> DataFrame:
+    """``box, value, count``: the distinct values beyond the whiskers of each box's summary.
+
+    ``values`` has one row per plotted value, with columns box and value;
+    ``max_boxes`` is the number of boxes where it is known. Values are counted
+    before they meet the whiskers.
+    """
+    value = F.col("value").cast("double")
+    counts = (values.where(value.isNotNull() & ~F.isnan(value))
+              .groupBy("box", value.alias("value")).agg(F.count(F.lit(1)).alias("count")))
+    whiskers = box_summary(values, "value", ["box"], max_groups=max_boxes).select("box", "whisker_lo", "whisker_hi")
+    return (join_small_nullsafe(counts, whiskers, ["box"], known_rows=max_boxes)
+            .where((F.col("value") < F.col("whisker_lo")) | (F.col("value") > F.col("whisker_hi")))
+            .select("box", "value", "count"))
+
+
 def rating_box(reviews: DataFrame) -> DataFrame:
     """Box summary of the non-null ratings of all reviews."""
     return box_summary(reviews, "rating")
@@ -235,7 +252,6 @@ FROM f
 
 
 def _group_box_sql() -> str:
-    from ladle.operators.ratings import SPLIT_BY_MEDIAN_SQL
     return f"""
 WITH v AS (SELECT ab_group, CAST(avg_rating AS DOUBLE) AS x FROM ({SPLIT_BY_MEDIAN_SQL})
            WHERE avg_rating IS NOT NULL),
@@ -253,7 +269,6 @@ GROUP BY f.ab_group, f.mean, f.n, f.q1, f.median, f.q3
 
 
 def _group_density_sql(bins: int = 20) -> str:
-    from ladle.operators.ratings import SPLIT_BY_MEDIAN_SQL
     return f"""
 WITH v AS (SELECT ab_group, CAST(avg_rating AS DOUBLE) AS x FROM ({SPLIT_BY_MEDIAN_SQL})
            WHERE avg_rating IS NOT NULL),
@@ -274,3 +289,13 @@ FROM g LEFT JOIN c ON c.ab_group = g.ab_group AND c.bin = g.bin
 
 POPULARITY_GROUP_BOX_SQL = _group_box_sql()
 POPULARITY_GROUP_DENSITY_SQL = _group_density_sql()
+
+
+BOX_OUTLIERS_SQL = f"""
+WITH b AS (SELECT 'rating' AS box, whisker_lo, whisker_hi FROM ({RATING_BOX_SQL})
+           UNION ALL SELECT ab_group, whisker_lo, whisker_hi FROM ({POPULARITY_GROUP_BOX_SQL})),
+     v AS (SELECT 'rating' AS box, CAST(rating AS DOUBLE) AS value FROM ({REVIEWS_SQL})
+           UNION ALL SELECT ab_group, avg_rating FROM ({SPLIT_BY_MEDIAN_SQL}))
+SELECT box, value, CAST(count(*) AS BIGINT) AS count FROM v JOIN b USING (box)
+WHERE value < whisker_lo OR value > whisker_hi GROUP BY box, value
+"""

@@ -7,6 +7,8 @@ own best ``n`` rows and only those reach the final merge.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -109,15 +111,20 @@ def most_reviewed_ingredients(joined: DataFrame, n: int = 500) -> DataFrame:
 def preview_table(spark: SparkSession, path: str, n: int = 10) -> DataFrame:
     """The first ``n`` rows of a Parquet table in stored order.
 
-    Stored order is file name, then row position within the file, read from
-    the scan's hidden metadata columns; a top-``n`` on them keeps only ``n``
-    rows per task.
+    Stored order is file name, then row position within the file. Files are
+    opened in that order until they hold ``n`` rows; later ones are not read.
     """
     df = spark.read.parquet(path)
-    cols = df.columns
-    located = df.select("*", F.col("_metadata.file_path").alias("_file"),
-                        F.col("_metadata.row_index").alias("_row"))
-    return located.orderBy("_file", "_row").limit(n).select(*cols)
+    files, found = [], 0
+    for file in sorted(df.inputFiles()):
+        if found >= n:
+            break
+        # Local paths are written with one slash or three, depending on where Spark names them.
+        files += [file, file.replace("file:///", "file:/")]
+        found += spark.read.parquet(unquote(file)).limit(n - found).count()
+    file, row = F.col("_metadata.file_path"), F.col("_metadata.row_index")
+    first = df.where(file.isin(files) & (row < n)).select("*", file.alias("_file"), row.alias("_row"))
+    return first.orderBy("_file", "_row").limit(n).select(*df.columns)
 
 
 def preview(df: DataFrame, order_by: list, n: int = 10) -> DataFrame:
@@ -169,7 +176,7 @@ LIMIT 500
 
 MOST_REVIEWED_INGREDIENTS_SQL = f"""
 WITH j AS ({JOIN_CLEAN_SQL}),
-     top AS (SELECT recipe_id, CAST(count(*) AS BIGINT) AS nb_reviews, any_value(ingredients)
+     top AS (SELECT recipe_id, CAST(count(*) AS BIGINT) AS nb_reviews, min(ingredients)
                     AS ingredients
              FROM j GROUP BY recipe_id ORDER BY nb_reviews DESC, recipe_id LIMIT 500)
 SELECT * FROM top WHERE ingredients IS NOT NULL ORDER BY nb_reviews DESC, recipe_id

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ladle.operators.prepare import REVIEWS_SQL
+from ladle.operators.prepare import JOIN_CLEAN_SQL, REVIEWS_SQL
 
 
 def yearly_mean_rating(reviews: DataFrame) -> DataFrame:
@@ -114,3 +114,61 @@ FROM ({JOIN_BY_DURATION_SQL}) GROUP BY year(date), bucket ORDER BY 1, 2
 
 
 BUCKET_SHARE_BY_YEAR_SQL = _bucket_share_sql()
+
+
+def recipe_time_trend(joined: DataFrame) -> DataFrame:
+    """``year, n_recipes, median_minutes``: preparation time of the recipes reviewed in each year.
+
+    A recipe counts once a year, however often it was reviewed, and once more
+    for every other preparation time it was exported with. Recipes are counted
+    per preparation time first; the exact median weighs those few counts.
+    """
+    once = joined.select(F.year("date").alias("year"), "recipe_id", "minutes").distinct()
+    counts = once.groupBy("year", "minutes").agg(F.count(F.lit(1)).alias("n"))
+    return counts.groupBy("year").agg(
+        F.sum("n").alias("n_recipes"),
+        F.percentile("minutes", 0.5, F.col("n")).alias("median_minutes")).orderBy("year")
+
+
+def category_trends(joined: DataFrame) -> DataFrame:
+    """``year, category, nb_reviews, share, share_change``: recipe categories by year of review.
+
+    Categories come from the list-like ``tags``. ``share`` relates a category's
+    reviews to all reviews of the year; ``share_change`` is the difference to
+    the year before, in which a missing category had no share, and is null
+    where the year before had no reviews at all. Reviews are counted per year
+    and tags text before the tags are taken apart.
+    """
+    per_tags = joined.groupBy(F.year("date").alias("year"), "tags").agg(F.count(F.lit(1)).alias("n"))
+    names = F.array_distinct(F.split(F.regexp_replace("tags", r"[\[\]']", ""), ", "))
+    counts = (per_tags.select("year", "n", F.explode(names).alias("category")).where("category <> ''")
+              .groupBy("year", "category").agg(F.sum("n").alias("nb_reviews")))
+    # One row per year: its reviews, and whether the year before had any.
+    years = per_tags.groupBy("year").agg(F.sum("n").alias("_total"))
+    known = years.select((F.col("year") + 1).alias("year"), F.lit(True).alias("_follows"))
+    shares = counts.join(years.join(known, "year", "left"), "year").withColumn(
+        "share", F.col("nb_reviews") / F.col("_total"))
+    before = Window.partitionBy("category").orderBy("year")
+    last = F.when(F.lag("year").over(before) == F.col("year") - 1, F.lag("share").over(before)).otherwise(0.0)
+    return shares.select("year", "category", "nb_reviews", "share",
+                         F.when(F.col("_follows"), F.col("share") - last).alias("share_change"))
+
+
+RECIPE_TIME_TREND_SQL = f"""
+SELECT year, CAST(count(*) AS BIGINT) AS n_recipes, CAST(median(minutes) AS DOUBLE) AS median_minutes
+FROM (SELECT DISTINCT CAST(year(date) AS INT) AS year, recipe_id, minutes FROM ({JOIN_CLEAN_SQL}))
+GROUP BY year ORDER BY year
+"""
+
+CATEGORY_TRENDS_SQL = f"""
+WITH j AS (SELECT CAST(year(date) AS INT) AS year, tags FROM ({JOIN_CLEAN_SQL})),
+     y AS (SELECT year, count(*) AS total FROM j GROUP BY year),
+     c AS (SELECT year, category, count(*) AS n
+           FROM (SELECT year, unnest(list_distinct(string_split(regexp_replace(tags, '[]['']', '', 'g'), ', ')))
+                        AS category FROM j)
+           WHERE category <> '' GROUP BY year, category),
+     s AS (SELECT year, category, n, n / total AS share FROM c JOIN y USING (year))
+SELECT s.year, s.category, CAST(s.n AS BIGINT) AS nb_reviews, s.share,
+       CASE WHEN s.year - 1 IN (SELECT year FROM y) THEN s.share - coalesce(p.share, 0) END AS share_change
+FROM s LEFT JOIN s p ON p.year = s.year - 1 AND p.category = s.category
+"""

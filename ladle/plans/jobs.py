@@ -193,9 +193,39 @@ def count_rating_correlation(spark: SparkSession, root: str) -> DataFrame:
     return stats.count_rating_correlation(recipe_rating_stats(spark, root))
 
 
-def popularity_report(spark: SparkSession, root: str) -> DataFrame:
+def popularity_report(spark: SparkSession, root: str, labelled_path: str | None = None) -> DataFrame:
+    """The one-row comparison; the labelled recipe table is stored at ``labelled_path``.
+
+    The default is a new folder below ``ladle/popularity`` in the shared folder.
+    """
     from ladle.operators import stats
-    return stats.popularity_report(Tables(spark, root).reviews).summary
+    from ladle.session import run_id, shared_path
+    report = stats.popularity_report(Tables(spark, root).reviews)
+    report.labelled.write.parquet(labelled_path or shared_path(spark, "popularity", run_id()))
+    return report.summary
+
+
+def box_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Outliers of the rating box and of both popularity groups' boxes."""
+    reviews = Tables(spark, root).reviews.select(F.lit("rating").alias("box"), F.col("rating").cast("double").alias("value"))
+    groups = split_by_median(spark, root).select(F.col("ab_group").alias("box"), F.col("avg_rating").alias("value"))
+    return distributions.box_outliers(reviews.unionByName(groups), max_boxes=3)
+
+
+def recipe_time_trend(spark: SparkSession, root: str) -> DataFrame:
+    return trends.recipe_time_trend(Tables(spark, root).joined)
+
+
+def category_trends(spark: SparkSession, root: str) -> DataFrame:
+    return trends.category_trends(Tables(spark, root).joined)
+
+
+def user_duration_mix(spark: SparkSession, root: str) -> DataFrame:
+    return users.user_duration_mix(join_by_duration(spark, root))
+
+
+def reviewer_retention(spark: SparkSession, root: str) -> DataFrame:
+    return users.reviewer_retention(Tables(spark, root).reviews)
 
 
 def standardize_features(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ladle.plans.etl import raw_to_parquet_etl
 from ladle.sources import csv as csv_source
 from ladle.sources import store
-from ladle.sources.zipped import read_raw_exports
+from ladle.sources.zipped import read_interactions_zip, read_raw_exports
 
 # Invented export rows: reordered and extra columns, quoted commas, quotes and
 # line breaks, a quoted empty review and a bare empty one.
@@ -105,10 +105,30 @@ def test_missing_core_table_raises(spark, scratch):
         store.load_processed_tables(spark, f"{scratch}/nothing")
 
 
-def test_inferred_csv_shape(spark, scratch):
-    path = write(local(f"{scratch}/generic.csv"), "a,b\n1,x\n2,y\n3,z\n")
-    df = csv_source.read_csv_inferred(spark, path)
-    assert df.count() == 3 and len(df.columns) == 2 and dict(df.dtypes)["a"] == "int"
+def test_inferred_types_follow_all_values(spark, scratch):
+    folder = local(f"{scratch}/inferred")
+    write(f"{folder}/1.csv", 'oven,grams,hot,day,note\ntop,12,true,2011-04-05,\nlow,7,false,2011-04-06,\n')
+    write(f"{folder}/2.csv", 'grams,oven,hot,big,day,note\n2.5,"a\nb",true,9223372036854775807,,\n,"",,-3,2012-01-01,\n')
+    df = csv_source.read_csv_inferred(spark, folder)
+    assert dict(df.dtypes) == {"oven": "string", "grams": "double", "hot": "boolean", "day": "string",
+                               "note": "string", "big": "bigint"}
+    got = {(r.oven, r.grams, r.hot, r.big) for r in df.collect()}
+    assert got == {("top", 12.0, True, None), ("low", 7.0, False, None),
+                   ("a\nb", 2.5, True, 9223372036854775807), ("", None, None, -3)}
+
+
+def test_every_file_binds_by_its_own_header(spark, scratch):
+    folder = local(f"{scratch}/orders")
+    files = {"a.csv": "user_id,recipe_id,date,rating,review\n1,20,2015-03-01,4,fine\n",
+             "b.csv": 'recipe_id,review,user_id,rating,date\n30,"so, so\n""hm""",2,3,2015-03-02\n'}
+    for name, content in files.items():
+        write(f"{folder}/plain/{name}", content)
+        os.makedirs(f"{folder}/zipped", exist_ok=True)
+        with zipfile.ZipFile(f"{folder}/zipped/{name}.zip", "w") as z:
+            z.writestr(name, content)
+    for df in (csv_source.read_interactions_csv(spark, f"{folder}/plain"), read_interactions_zip(spark, f"{folder}/zipped")):
+        got = sorted((r.user_id, r.recipe_id, r.rating, r.review) for r in df.collect())
+        assert got == [(1, 20, 4, "fine"), (2, 30, 3, 'so, so\n"hm"')]
 
 
 def test_preview_follows_file_then_row_order(spark, scratch):
