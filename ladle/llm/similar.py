@@ -7,8 +7,8 @@ shingles, which lets most documents drop out early:
 1. Texts with equal sets become one class.
 2. Shingles are ordered by hash. Of linked sets, the first few must already
    share a known number; sets that share fewer with all others drop out.
-3. The rest are ordered from common to rare shingles. Linked sets share one
-   of their rarest quarter; sets connected by such shingles form a cluster.
+3. The shingles of the rest are counted. Linked sets share one of their
+   rarest quarter; sets connected by such shingles form a cluster.
 4. Each cluster's sets are stored in a prefix tree. One walk per set adds up
    overlaps along shared prefixes and leaves a subtree as soon as the shingles
    still to come cannot reach the threshold.
@@ -31,10 +31,9 @@ from ladle.llm.words import find_words, mix, slices
 from ladle.session import materialize
 
 SHINGLE_WORDS = 5
-# Sets compared in one task; larger clusters are split into blocks, and every two blocks meet.
+# Larger clusters are split into blocks of about this many sets; one task compares two blocks.
 BLOCK_SETS = 512
 _FLAG_BITS = 20
-_COUNT_BITS = 18
 
 
 def _needed(size):
@@ -176,35 +175,102 @@ def _place(ids: np.ndarray) -> np.ndarray:
     return (mix(ids.astype(np.uint64)) >> np.uint64(64 - _FLAG_BITS)).astype(np.int64)
 
 
-def _clusters(sets: DataFrame) -> DataFrame:
-    """(node, root) of sets connected by shared rare shingles (step 3)."""
-    size = 1 << _COUNT_BITS
-    shift = np.uint64(64 - _COUNT_BITS)
+def _runs(groups: np.ndarray, owners: np.ndarray, info: np.ndarray, columns: list[np.ndarray], count: int):
+    """One row per group: its owners with the length of each one's run, and the columns' values run by run.
 
-    def count(batches):
-        total = np.zeros(size, dtype=np.int64)
-        for batch in batches:
-            shingles = np.frombuffer(b"".join(batch.column("shingles").to_pylist()), np.uint64)
-            total += np.bincount((shingles >> shift).astype(np.int64), minlength=size)
-        return total
-
-    counts = sum_over_tasks(sets.select("shingles"), count, size)
+    ``owners`` ascends.
+    """
+    order = np.argsort(groups.astype(np.min_scalar_type(count)), kind="stable")
+    groups, owners = groups[order], owners[order]
+    new = np.ones(len(groups), dtype=bool)
+    new[1:] = (groups[1:] != groups[:-1]) | (owners[1:] != owners[:-1])
+    starts = np.flatnonzero(new)
+    heads = np.empty((len(starts), 3), dtype=np.int64)
+    heads[:, 0] = info[owners[starts], 0]
+    heads[:, 1] = info[owners[starts], 1]
+    heads[:, 2] = np.diff(np.append(starts, len(groups)))
+    values, runs = np.bincount(groups, minlength=count), np.bincount(groups[starts], minlength=count)
+    used = np.flatnonzero(values)
+    return [pa.array(used, pa.int32()), _binary(heads.ravel(), 3 * runs[used])] + [
+        _binary(column[order], values[used]) for column in columns]
+
+
+def _unpack(batches, kinds: list) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The reverse of ``_runs`` over all rows of a task: every value's run, the runs' heads, and the values."""
+    cells = [[] for _ in range(len(kinds) + 1)]
+    for batch in batches:
+        for cell, column in zip(cells, batch.columns[1:]):
+            cell += column.to_pylist()
+    heads = np.frombuffer(b"".join(cells[0]), np.int64).reshape(-1, 3)
+    return (np.repeat(np.arange(len(heads)), heads[:, 2]), heads,
+            [np.frombuffer(b"".join(cell), kind) for cell, kind in zip(cells[1:], kinds)])
+
+
+def _rare_tokens(sets: DataFrame) -> DataFrame:
+    """(token, set_id): the shingles that sets share with others among the rarest quarter of their own.
+
+    Shingles travel to one place each to be counted, and those that occur in
+    several sets travel back. The others come first in the order from rare to
+    common, so a set with more than a quarter of them has no token at all.
+    """
+    buckets = 2 * int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def rarest(batches):
-        for batch in batches:
-            tokens, owners = [], []
-            for set_id, shingles in zip(batch.column("set_id").to_pylist(), batch.column("shingles").to_pylist()):
-                hashes = np.frombuffer(shingles, np.uint64)
-                order = np.lexsort((hashes, counts[(hashes >> shift).astype(np.int64)]))
-                tokens.append(hashes[order[: len(hashes) - _needed(len(hashes)) + 1]].view(np.int64))
-                owners.append(np.full(len(tokens[-1]), set_id, dtype=np.int64))
-            if tokens:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(tokens)), pa.array(np.concatenate(owners))], ["token", "set_id"])
+    def deal(batches):
+        for batch in (part for whole in batches for part in slices(whole, "shingles")):
+            cells = batch.column("shingles").to_pylist()
+            sizes = np.array([len(c) // 8 for c in cells], dtype=np.int64)
+            # The upper half of each hash is enough: a chance meeting only adds a token.
+            keys = (np.frombuffer(b"".join(cells), np.uint64) >> np.uint64(32)).astype(np.uint32)
+            owners = np.repeat(np.arange(len(sizes)), sizes)
+            new = np.ones(len(keys), dtype=bool)
+            new[1:] = (keys[1:] != keys[:-1]) | (owners[1:] != owners[:-1])
+            keys, owners = keys[new], owners[new]
+            # The number of different keys a set may hold before one must be shared with any set it links to.
+            info = np.stack([batch.column("set_id").to_numpy(), np.bincount(owners, minlength=len(sizes))
+                             - (sizes - _needed(sizes) + 1)], axis=1)
+            yield pa.RecordBatch.from_arrays(
+                _runs((keys % np.uint32(buckets)).astype(np.int64), owners, info, [keys], buckets),
+                ["bucket", "heads", "keys"])
 
-    tokens = sets.mapInArrow(rarest, "token long, set_id long")
-    hubs = tokens.groupBy("token").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("_last")).where("hub <> _last")
-    return components(tokens.join(hubs, "token").select(F.col("set_id").alias("a"), F.col("hub").alias("b")).distinct())
+    def count(batches):
+        owners, heads, (keys,) = _unpack(batches, [np.uint32])
+        _, at, counts = np.unique(keys, return_inverse=True, return_counts=True)
+        counts = np.minimum(counts[at], 2**32 - 1).astype(np.uint32)
+        shared = counts > 1
+        owners = owners[shared]
+        place = (mix(heads[:, 0].astype(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+        yield pa.RecordBatch.from_arrays(
+            _runs(place[owners], owners, heads, [keys[shared], counts[shared]], buckets),
+            ["bucket", "heads", "keys", "counts"])
+
+    def choose(batches):
+        owners, heads, (keys, counts) = _unpack(batches, [np.uint32, np.uint32])
+        ids, at = np.unique(heads[:, 0], return_inverse=True)
+        later = np.zeros(len(ids), dtype=np.int64)
+        later[at] = heads[:, 1]
+        owners = at[owners]
+        order = np.lexsort((keys, counts, owners))
+        keys, owners = keys[order], owners[order]
+        new = np.ones(len(keys), dtype=bool)
+        new[1:] = (keys[1:] != keys[:-1]) | (owners[1:] != owners[:-1])
+        keys, owners = keys[new], owners[new]
+        # Counted from the common end, the last ``later`` keys are not needed.
+        left = np.cumsum(np.bincount(owners, minlength=len(ids)))[owners] - np.arange(len(keys))
+        rare = left > later[owners]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(keys[rare].astype(np.int64)), pa.array(ids[owners[rare]])], ["token", "set_id"])
+
+    return (sets.select("set_id", "shingles").mapInArrow(deal, "bucket int, heads binary, keys binary")
+            .repartition("bucket").mapInArrow(count, "bucket int, heads binary, keys binary, counts binary")
+            .repartition("bucket").mapInArrow(choose, "token long, set_id long"))
+
+
+def _clusters(tokens: DataFrame, part: str = "set_id") -> DataFrame:
+    """(node, root) of sets connected by tokens that stand in several parts (step 3)."""
+    hubs = (tokens.groupBy("token").agg(F.min("set_id").alias("hub"), F.min(part).alias("_a"), F.max(part).alias("_b"))
+            .where("_a <> _b").select("token", "hub"))
+    found = components(tokens.join(hubs, "token").select(F.col("set_id").alias("a"), F.col("hub").alias("b")).distinct())
+    return found.unionByName(found.select(F.col("root").alias("node"), "root").distinct())
 
 
 def link_sets(sets: list[np.ndarray]) -> np.ndarray:
@@ -304,17 +370,10 @@ def link_sets(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def _links(sets: DataFrame, clusters: DataFrame, block_sets: int) -> DataFrame:
-    """Pairs (a, b) of set ids that tie together all linked sets of each cluster (step 4)."""
-    placed = clusters.unionByName(clusters.select(F.col("root").alias("node"), "root").distinct())
-    blocks = placed.groupBy("root").agg(F.ceil(F.count("*") / block_sets).cast("int").alias("blocks"))
-    placed = (placed.join(blocks, "root")
-              .withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .select(F.col("node").alias("set_id"), "root", F.least("block", "other").alias("i"),
-                      F.greatest("block", "other").alias("j")))
-
+def _compare(sets: DataFrame, placed: DataFrame) -> DataFrame:
+    """Pairs (a, b) that tie together the linked sets of each meeting; ``placed`` says which sets meet where."""
     def link(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.drop_duplicates("set_id")
         ids = rows["set_id"].to_numpy()
         group = link_sets([np.frombuffer(s, np.uint64) for s in rows["shingles"]])
         _, first, at = np.unique(group, return_index=True, return_inverse=True)
@@ -324,6 +383,36 @@ def _links(sets: DataFrame, clusters: DataFrame, block_sets: int) -> DataFrame:
     return sets.join(placed, "set_id").groupBy("root", "i", "j").applyInPandas(link, "a long, b long")
 
 
+def _blocks(clusters: DataFrame, block_sets: int) -> DataFrame:
+    """Deal the sets of each cluster into blocks of about ``block_sets``."""
+    counts = clusters.groupBy("root").agg(F.ceil(F.count("*") / block_sets).cast("int").alias("blocks"))
+    return clusters.join(counts, "root").select(
+        F.col("node").alias("set_id"), "root", "blocks", F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block"))
+
+
+def _links(sets: DataFrame, block_sets: int) -> DataFrame:
+    """Pairs (a, b) of set ids that tie together all linked sets (steps 3 and 4).
+
+    Every block of a cluster first meets the cluster's block 0, which ties
+    large groups of near copies together in work that grows with their size.
+    Only sets that share a token with a set they are not yet tied to go on;
+    of those, every two blocks meet.
+    """
+    tokens = materialize(_rare_tokens(sets))
+    dealt = materialize(_blocks(_clusters(tokens), block_sets))
+    last = F.col("blocks") - 1
+    meetings = F.when(F.col("block") == 0, F.sequence(F.least(F.lit(1), last), last)).otherwise(F.array("block"))
+    first = materialize(_compare(sets, dealt.select("set_id", "root", F.lit(0).alias("i"), F.explode(meetings).alias("j"))))
+
+    tied = components(first).select(F.col("node").alias("set_id"), F.col("root").alias("_tied"))
+    apart = (tokens.join(dealt.where("blocks > 1").select("set_id"), "set_id").join(tied, "set_id", "left")
+             .select("token", "set_id", F.coalesce("_tied", "set_id").alias("part")))
+    rest = _blocks(_clusters(apart, "part"), block_sets)
+    rest = rest.withColumn("other", F.explode(F.sequence(F.lit(0), last)))
+    return first.unionByName(_compare(sets, rest.select(
+        "set_id", "root", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))))
+
+
 def group_similar(docs: DataFrame, block_sets: int = BLOCK_SETS) -> DataFrame:
     """The near-duplicate group of every row: doc_id, n_shingles and component_id.
 
@@ -337,7 +426,7 @@ def group_similar(docs: DataFrame, block_sets: int = BLOCK_SETS) -> DataFrame:
     classes = materialize(named.where("size > 0 and doc_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.max("size").alias("size")))
     sets = materialize(_full_sets(usable, _likely(usable, classes)))
-    links = components(_links(sets, _clusters(sets), block_sets))
+    links = components(_links(sets, block_sets))
     tied = links.unionByName(links.select(F.col("root").alias("node"), "root").distinct())
     smallest = (tied.join(classes.select(F.col("set_id").alias("node"), "doc_id"), "node")
                 .groupBy("root").agg(F.min("doc_id").alias("_least")))
