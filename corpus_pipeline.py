@@ -8,7 +8,6 @@ executor or a restart costs one stage at most.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ladle.llm import packing, passages, pii, similar
 from ladle.llm.jobs import judge_quality, rank_file
@@ -37,9 +36,11 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the texts into tokens and pack them into sequences of 1024."""
-    pieces = packing.cut_pieces(docs, rank_file())
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    """Cut the texts into tokens and pack them into sequences of 1024.
+
+    A sequence's tokens are the ``ids`` of its rows in order of ``offset``.
+    """
+    return packing.pack(packing.cut_pieces(docs, rank_file()))
 
 
 STAGES = [
