@@ -84,16 +84,17 @@ def _set_ids(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def _named(docs: DataFrame) -> DataFrame:
-    """doc_id, size and set_id of every row."""
+    """doc_id, text_hash, size and set_id of every row."""
     def name(batches):
         for batch in batches:
             for part in slices(batch, "text"):
                 hashes, sizes = shingle_sets(part.column("text"))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(_set_ids(hashes, sizes))],
-                    ["doc_id", "size", "set_id"])
+                    [part.column("doc_id"), part.column("text_hash"), pa.array(sizes, pa.int64()), pa.array(_set_ids(hashes, sizes))],
+                    ["doc_id", "text_hash", "size", "set_id"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(name, "doc_id long, size long, set_id long")
+    return docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
+        name, "doc_id long, text_hash long, size long, set_id long")
 
 
 def _shared_early(docs: DataFrame) -> DataFrame:
@@ -413,36 +414,60 @@ def _links(sets: DataFrame, block_sets: int) -> DataFrame:
         "set_id", "root", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))))
 
 
-def group_similar(docs: DataFrame, block_sets: int = BLOCK_SETS) -> DataFrame:
-    """The near-duplicate group of every row: doc_id, n_shingles and component_id.
+def _with_first(docs: DataFrame, block_sets: int) -> DataFrame:
+    """doc_id, text_hash and size of every row, and the ``first`` of its group.
 
-    ``component_id`` is the smallest doc_id that can be reached over links,
-    the row's own included. Rows whose text is null or has no words link with
-    nothing. Rows without a doc_id are returned with a null component_id and
-    tie nothing together; rows that repeat a doc_id are judged one by one.
+    ``first`` is the smallest (doc_id, text_hash) that can be reached over
+    links, the row's own included; null for rows without words.
     """
     named = _named(docs)
     usable = docs.where("doc_id is not null")
     classes = materialize(named.where("size > 0 and doc_id is not null").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.max("size").alias("size")))
+        F.min(F.struct("doc_id", "text_hash")).alias("own"), F.max("size").alias("size"))
+        .select("set_id", "own", "own.doc_id", "size"))
     sets = materialize(_full_sets(usable, _likely(usable, classes)))
     links = components(_links(sets, block_sets))
     tied = links.unionByName(links.select(F.col("root").alias("node"), "root").distinct())
-    smallest = (tied.join(classes.select(F.col("set_id").alias("node"), "doc_id"), "node")
-                .groupBy("root").agg(F.min("doc_id").alias("_least")))
-    found = (classes.select("set_id", F.col("doc_id").alias("_own"))
+    smallest = (tied.join(classes.select(F.col("set_id").alias("node"), "own"), "node")
+                .groupBy("root").agg(F.min("own").alias("_least")))
+    found = (classes.select("set_id", "own")
              .join(tied.join(smallest, "root").select(F.col("node").alias("set_id"), "_least"), "set_id", "left")
-             .select("set_id", F.coalesce("_least", "_own").alias("_component")))
-    return named.join(found, "set_id", "left").select(
+             .select("set_id", F.coalesce("_least", "own").alias("first")))
+    return named.join(found, "set_id", "left").select("doc_id", "text_hash", "size", "first")
+
+
+def group_similar(docs: DataFrame, block_sets: int = BLOCK_SETS) -> DataFrame:
+    """The near-duplicate group of every row: doc_id, n_shingles and component_id.
+
+    ``component_id`` is the smallest doc_id that can be reached over links,
+    the row's own included. Rows whose text is null or has no words link with
+    nothing. Rows without a doc_id are returned with a null component_id and
+    tie nothing together; rows that repeat a doc_id are judged one by one.
+    """
+    return _with_first(docs, block_sets).select(
         "doc_id", F.col("size").alias("n_shingles"),
-        F.when(F.col("doc_id").isNotNull(), F.coalesce("_component", "doc_id")).alias("component_id"))
+        F.when(F.col("doc_id").isNotNull(), F.coalesce("first.doc_id", "doc_id")).alias("component_id"))
 
 
-def drop_similar(docs: DataFrame) -> DataFrame:
-    """Keep one document of each near-duplicate group: the one with the smallest doc_id.
+def drop_similar(docs: DataFrame, block_sets: int = BLOCK_SETS) -> DataFrame:
+    """Keep exactly one row of each near-duplicate group: one with the smallest doc_id.
 
-    Rows without words or without a doc_id are kept. Of rows that repeat the
-    kept doc_id, all are kept.
+    Each row is judged by its own text, whatever other rows share its doc_id.
+    Rows without a doc_id are grouped too, but give way to rows that have one.
+    Rows without words are kept.
     """
-    extra = group_similar(docs).where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    # Ids for rows without one: from the upper end, and spread so that few texts share one.
+    spare = F.lit(2**63 - 1) - F.shiftrightunsigned(F.xxhash64("text"), 32)
+    marked = docs.withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), spare)).withColumn("_hash", F.xxhash64("text"))
+    own = F.struct("doc_id", "text_hash")
+    judged = materialize(
+        _with_first(marked.select(F.col("_id").alias("doc_id"), "text"), block_sets).where("first is not null")
+        .groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
+        .agg(F.max(own != F.col("first")).alias("_extra"), F.count("*").alias("_n")).where("_extra or _n > 1"))
+    kept = marked.join(judged, ["_id", "_hash"], "left_anti").select(*docs.columns)
+    repeated = judged.where("not _extra")
+    if repeated.isEmpty():
+        return kept
+    once = (marked.join(repeated, ["_id", "_hash"], "left_semi").groupBy("_id", "_hash")
+            .agg(F.first(F.struct(*docs.columns)).alias("_row")).select("_row.*"))
+    return kept.unionByName(once)

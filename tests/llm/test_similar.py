@@ -86,5 +86,16 @@ def test_odd_rows(spark, odd_docs):
     assert by_id[12 - 1] == 10 and by_id[None] is None and by_id[0] == 0
     kept = similar.drop_similar(odd_docs)
     assert kept.columns == odd_docs.columns
-    assert odd_docs.count() - kept.count() == 1
+    # One copy of the repeated text and one of the row that stands twice.
+    assert odd_docs.count() - kept.count() == 2
     assert similar.group_similar(odd_docs.limit(0)).count() == 0
+
+
+def test_rows_that_share_an_id_are_judged_by_their_own_text(spark):
+    first, second, third, fourth = (prose(i, 50) for i in range(4))
+    rows = [(1, first), (1, first), (1, first), (2, second), (3, second), (3, third), (4, third + " end"), (0, fourth),
+            (None, fourth), (None, prose(5, 50)), (None, prose(5, 50)), (6, None), (6, None)]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, lang string").repartition(3)
+    kept = [(r["doc_id"], r["text"]) for r in similar.drop_similar(docs).collect()]
+    assert sorted(kept, key=str) == sorted(
+        [(1, first), (2, second), (3, third), (0, fourth), (None, prose(5, 50)), (6, None), (6, None)], key=str)
