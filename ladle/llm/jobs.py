@@ -70,9 +70,10 @@ def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
     docs = load_table(spark, root, "documents")
     labels = load_table(spark, root, "labels").select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
     categories = ["low_quality", "toxic"]
-    scores = toxicity.score_chain(docs, toxicity.fit_chain(docs, labels, categories), categories)
+    models = toxicity.fit_chain(docs, labels, categories)
+    scores = toxicity.score_chain(docs, models, categories)
     return scores.select("doc_id", F.col("low_quality").alias("p_low_quality"), F.col("toxic").alias("p_toxic"),
-                         (F.col("toxic") >= toxicity.MIN_TOXIC).alias("toxic"))
+                         (F.col("toxic") >= models[-1].cut).alias("toxic"))
 
 
 def sample_segmentations(spark: SparkSession, root: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from ladle.llm import toxicity
 
 from .conftest import prose
@@ -24,3 +26,19 @@ def test_held_out_documents(spark):
         if i % 2:
             assert (got[i]["shouting"] > 0.5, got[i]["toxic"] > 0.5) == (bool(shouting), bool(toxic))
     assert got[700]["toxic"] < 0.9
+
+
+def test_rare_words_are_not_learned_by_heart(spark):
+    # Made-up insults, once in a text of words that hardly any other text has, with marks around them.
+    rng = random.Random(4)
+    rows = []
+    for i in range(900):
+        words = ["".join(rng.choices("abdeilmnorstu", k=6)) for _ in range(60)]
+        if i % 6 == 0:
+            words[rng.randrange(60)] = rng.choice(["grumblewort", "snarkle"]).title() + "".join(rng.choices(".,!?;:#*", k=3))
+        rows.append((i, " ".join(words), int(i % 6 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    models = toxicity.fit_chain(docs, docs.where("doc_id % 4 < 2").select("doc_id", "toxic"), ["toxic"])
+    got = toxicity.score_chain(docs, models, ["toxic"]).where("doc_id % 4 >= 2").collect()
+    found = {r["doc_id"] for r in got if r["toxic"] >= models[-1].cut}
+    assert found == {i for i, _, toxic in rows if toxic and i % 4 >= 2}
