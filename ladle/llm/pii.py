@@ -1,11 +1,12 @@
 """Personal data in texts: fixed formats, and identifiers found by their context.
 
 E-mail addresses, IP addresses, card numbers and phone numbers are found by
-their format. They also serve as seeds: the word before a seed together with
-the seed's rough shape is a pattern, and a pattern whose matches are mostly
-known identifiers vouches for the other tokens it matches. Patterns and tokens
-form a graph that Spark scores in rounds; tokens matched by patterns of high
-confidence are reported as further identifiers, of the kind ``context``.
+their format, credentials by their format or the name they are assigned to.
+All serve as seeds: the words around a seed together with its rough shape are
+patterns, and a pattern whose matches are mostly known identifiers vouches for
+the other tokens it matches. Patterns and tokens form a graph that Spark
+scores in rounds; tokens matched by patterns of high confidence are reported as
+further identifiers, of the kind ``context``, and so are credentials.
 """
 
 from __future__ import annotations
@@ -34,9 +35,16 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"(?<![0-9])[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _NOT_DIGIT = re.compile(r"[^0-9]")
-_TOKEN = re.compile(r"[^\s]*[0-9][^\s]*")
-_TRIM = "\"'.,;:!?()[]{}<>"
-_BEFORE = re.compile(r"([^\s]+)\s*$")
+_TOKEN = re.compile(r"[0-9][^\s\"'=<>]*")
+_TOKEN_ENDS = frozenset(" \t\n\r\f\v\"'=<>")
+_TRIM = "\"'.,;:!?()[]{}<>#*$%&|"
+_WORD = re.compile(r"[^\W_]+(?:[_-][^\W_]+)*")
+# Text on either side that is searched for context words.
+_REACH = 60
+_ASSIGNED = re.compile(r"[:=]\s{0,4}[\"']?([^\s\"',;<>=:]{8,}=*)")
+_SECRET_NAME = re.compile(r"(?:token|secret|passw(?:or)?d|passphrase|credentials?|(?:api|access|private|auth)[_ -]?key)[\"']?\s*$", re.I)
+_KEY = re.compile(r"(?:AKIA|ASIA)[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{20,}|[sr]k_live_[A-Za-z0-9]{16,}"
+                  r"|eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]+")
 
 
 def _luhn(digits: str) -> bool:
@@ -75,42 +83,76 @@ def find_by_format(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def _pattern(text: str, start: int, value: str) -> str | None:
-    """The word before a token and the token's rough shape; None at the start of a text."""
-    before = _BEFORE.search(text, max(0, start - 40), start)
+def _patterns(text: str, start: int, end: int) -> list[str]:
+    """The word before a token alone, with the one before it, and with the one after, each with the token's rough shape.
+
+    Quotes and other signs between the words do not count. Empty if no word stands before the token.
+    """
+    before = _WORD.findall(text[max(0, start - _REACH):start].lower())[-2:]
     if not before:
-        return None
-    shape = "".join(sorted({"9" if c.isdigit() else "a" if c.isalpha() else "-" for c in value}))
-    return f"{before[1].lower()} {shape}"
+        return []
+    shape = "".join(sorted({"9" if c.isdigit() else "a" if c.isalpha() else "-" for c in text[start:end]}))
+    after = _WORD.search(text, end, end + _REACH)
+    found = [f"{before[-1]} {shape}"]
+    if len(before) > 1:
+        found.append(f"{before[-1]} {shape} after {before[0]}")
+    if after:
+        found.append(f"{before[-1]} {shape} before {after[0].lower()}")
+    return found
+
+
+def _fails_check(token: str) -> bool:
+    """Whether a token has the form of a card number or IP address but is none."""
+    digits = _NOT_DIGIT.sub("", token)
+    return bool(_IP.fullmatch(token)) or 16 <= len(digits) <= 19 and not token.strip("0123456789 -")
 
 
 def _mentions(text: str, found: list[tuple[str, int, int]]) -> list[dict]:
-    """Every token that could be an identifier, seeds included, with its pattern."""
-    mentions = []
+    """Every token that could be an identifier, seeds included, with its patterns.
+
+    ``report`` is true for credentials, false for what is never reported
+    through its context, and null for tokens that patterns decide on.
+    """
+    mentions = [(a, b, True, False) for _, a, b in found]
     covered = sorted((a, b) for _, a, b in found)
-    for a, b in covered:
-        mentions.append((a, b, True))
+    secrets = []
     at = 0
+    for m in _ASSIGNED.finditer(text):
+        a, b = m.start(1), m.start(1) + len(m[1].rstrip(_TRIM))
+        while at < len(covered) and covered[at][1] <= a:
+            at += 1
+        if (b - a >= 8 and any(c.isdigit() for c in text[a:b]) and _SECRET_NAME.search(text[max(0, m.start() - 30):m.start()])
+                and not any(x < b and y > a for x, y in covered[at:at + 4])):
+            secrets.append((a, b))
+    mentions += [(a, b, True, True) for a, b in secrets]
+    covered = sorted(covered + secrets)
+    at = last = 0
     for m in _TOKEN.finditer(text):
-        token = m[0].strip(_TRIM)
-        a = m.start() + m[0].index(token)
+        a = m.start()
+        while a > last and text[a - 1] not in _TOKEN_ENDS:
+            a -= 1
+        last = m.end()
+        token = text[a:last].strip(_TRIM)
+        # Identifiers are long and mostly not plain numbers or versions.
+        if len(token) < 8 or sum(c.isdigit() for c in token) < 3:
+            continue
+        a = text.index(token, a)
         b = a + len(token)
         while at < len(covered) and covered[at][1] <= a:
             at += 1
-        overlaps = any(x < b and y > a for x, y in covered[at:at + 4])
-        # Identifiers are long and mostly not plain numbers or versions.
-        if len(token) >= 8 and sum(c.isdigit() for c in token) >= 3 and not overlaps:
-            mentions.append((a, b, False))
+        if not any(x < b and y > a for x, y in covered[at:at + 4]):
+            key = bool(_KEY.fullmatch(token))
+            mentions.append((a, b, key, True if key else False if _fails_check(token) else None))
     out = []
-    for a, b, seed in mentions:
-        pattern = _pattern(text, a, text[a:b])
-        if pattern:
-            out.append({"start": a, "end": b, "seed": seed, "pattern": pattern, "value": text[a:b][:200]})
+    for a, b, seed, report in mentions:
+        patterns = _patterns(text, a, b)
+        if patterns or report:
+            out.append({"start": a, "end": b, "seed": seed, "report": report, "patterns": patterns, "value": text[a:b][:200]})
     return out
 
 
 _SPANS = "array<struct<kind:string,start:int,end:int>>"
-_MENTIONS = "array<struct<start:int,end:int,seed:boolean,pattern:string,value:string>>"
+_MENTIONS = "array<struct<start:int,end:int,seed:boolean,report:boolean,patterns:array<string>,value:string>>"
 
 
 def _scan(docs: DataFrame) -> DataFrame:
@@ -140,17 +182,27 @@ def trusted_patterns(mentions: DataFrame, rounds: int = ROUNDS, min_seeds: int =
     """Patterns that mostly match identifiers, with their confidence.
 
     ``mentions`` has pattern, value and seed. Seeds score 1 and stay there. In
-    each round a pattern scores the mean of its different values, and every
-    other value takes the mean of its patterns.
+    each round every other value takes the mean of its patterns, and a pattern
+    scores the mean of its different values. Nothing vouches for itself: what
+    a pattern hears of a value comes from patterns with another word alone,
+    and what those say of the value rests on their other values.
     """
-    edges = materialize(mentions.groupBy("pattern", "value").agg(F.max("seed").alias("seed")))
-    values = edges.groupBy("value").agg(F.max(F.col("seed").cast("double")).alias("score"))
+    word = F.substring_index("pattern", " ", 1)
+    heard = materialize(mentions.groupBy("pattern", "value").agg(F.max("seed").alias("seed"))
+                        .select("pattern", "value", "seed", word.alias("word"), F.col("seed").cast("double").alias("score")))
     for _ in range(rounds):
-        patterns = edges.join(values, "value").groupBy("pattern").agg(
-            F.avg("score").alias("confidence"), F.sum(F.col("seed").cast("int")).alias("seeds"))
-        values = edges.join(patterns, "pattern").groupBy("value").agg(
-            F.when(F.max("seed"), 1.0).otherwise(F.avg("confidence")).alias("score"))
-    return patterns.where((F.col("seeds") >= min_seeds) & (F.col("confidence") >= min_confidence))
+        sums = heard.groupBy("pattern").agg(F.sum("score").alias("_sum"), F.count("*").alias("_n"))
+        said = heard.join(sums, "pattern").withColumn(
+            "said", F.when(F.col("_n") > 1, (F.col("_sum") - F.col("score")) / (F.col("_n") - 1)).otherwise(0.0))
+        by_word = said.groupBy("value", "word").agg(F.avg("said").alias("_own"))
+        by_value = by_word.groupBy("value").agg(F.sum("_own").alias("_all"), F.count("*").alias("_words"))
+        others = by_word.join(by_value, "value").select(
+            "value", "word", F.when(F.col("_words") > 1, (F.col("_all") - F.col("_own")) / (F.col("_words") - 1))
+            .otherwise(0.0).alias("_others"))
+        heard = materialize(heard.drop("score").join(others, ["value", "word"]).select(
+            "pattern", "value", "seed", "word", F.when(F.col("seed"), 1.0).otherwise(F.col("_others")).alias("score")))
+    return (heard.groupBy("pattern").agg(F.avg("score").alias("confidence"), F.sum(F.col("seed").cast("int")).alias("seeds"))
+            .where((F.col("seeds") >= min_seeds) & (F.col("confidence") >= min_confidence)))
 
 
 def find_identifiers(docs: DataFrame) -> DataFrame:
@@ -165,9 +217,11 @@ def find_identifiers(docs: DataFrame) -> DataFrame:
     scanned = materialize(_scan(rows))
     mentions = (scanned.where(F.size("mentions") > 0)
                 .select("_key", F.inline("mentions")))
-    patterns = trusted_patterns(mentions.select("pattern", "value", "seed"))
-    more = (mentions.where(~F.col("seed")).join(patterns.select("pattern"), "pattern", "left_semi")
-            .groupBy("_key").agg(F.sort_array(F.collect_list(F.struct(
+    placed = mentions.withColumn("pattern", F.explode("patterns"))
+    patterns = trusted_patterns(placed.select("pattern", "value", "seed"))
+    by_context = placed.where("report is null").join(patterns.select("pattern"), "pattern", "left_semi")
+    more = (by_context.select("_key", "start", "end").unionByName(mentions.where("report").select("_key", "start", "end"))
+            .groupBy("_key").agg(F.sort_array(F.collect_set(F.struct(
                 F.lit(CONTEXT).alias("kind"), "start", "end"))).alias("more")))
     return scanned.join(more, "_key", "left").select(
         "doc_id", "base", F.when(F.col("more").isNull(), F.col("base"))

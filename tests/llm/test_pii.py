@@ -79,3 +79,21 @@ def test_masking_replaces_spans_and_keeps_rows(contacts):
 def test_empty_table(contacts):
     assert pii.find_identifiers(contacts.limit(0)).count() == 0
     assert pii.mask_identifiers(contacts.limit(0)).count() == 0
+
+
+def test_credentials_and_their_contexts(spark):
+    # Made-up credentials and numbers. The cards pass their check, the numbers of the same form do not.
+    rng = random.Random(8)
+    hexes = ["".join(rng.choices("0123456789abcdef", k=36)) + "a1b2" for _ in range(6)]
+    rows = [(i, f'word{"abcdef"[i]} token = "{h}" more') for i, h in enumerate(hexes)]
+    rows += [(10 + i, f"deploy with ghp_{h[:36]} today") for i, h in enumerate(hexes)] + [(19, "deploy with: \"qrs_77812zz\" today")]
+    cards = [n for n in range(4111111111110000, 4111111111110200) if pii.find_by_format(str(n))][:9]
+    rows += [(20 + i, f"paid the {n} then") for i, n in enumerate(cards)]
+    rows += [(40 + i, f"paid the {n + 1} then") for i, n in enumerate(cards[:2])]
+    rows += [(50 + i, f"sum of {n} or") for i, n in enumerate(cards[:3])] + [(60 + i, f"sum of 8812345{i}77 or") for i in range(4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["doc_id"]: [(s["kind"], s["start"], s["end"]) for s in r["spans"]] for r in pii.find_identifiers(docs).collect()}
+    for i, text in rows:
+        found = [text[a:b] for kind, a, b in got[i] if kind == "context"]
+        expected = [hexes[i]] if i < 6 else [f"ghp_{hexes[i - 10][:36]}"] if i < 16 else ["qrs_77812zz"] if i == 19 else []
+        assert found == expected, text
