@@ -1,11 +1,10 @@
-"""Passages that stand in a corpus more than once, found by relative Lempel-Ziv parsing.
-
-Every window of 35 words that occurs at two places or more belongs to the
-reference; its places are the reference's index. A document is factored
-greedily against it, left to right: a factor is a run of words that also
-stands, in the same order, in one other document. Where a factor ends, the
-windows across the boundary are looked up as well, so that the factors of at
-least 35 words together cover exactly the words of repeated windows.
+"""Passages that stand in a corpus more than once, found by joining equal windows.
+
+Windows of 35 words are grouped by hash, and every one that occurs at two
+places or more is repeated. Neighbouring repeated windows that share a source
+are merged into one factor: a run of words that also stands, in the same
+order, in one other document. The factors together cover exactly the words of
+repeated windows; a factor's source need not be the one with the longest match.
 
 Most windows never reach the index. Each window is represented by the smallest
 hash among its eight-word runs, its anchor; equal windows have equal anchors.
