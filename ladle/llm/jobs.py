@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ladle.llm import chat, language, nearest, packing, passages, pii, quality, segment, similar, toxicity
+from ladle.llm import chat, language, lexical, manifest, nearest, packing, passages, pii, quality, segment, similar, toxicity
 from ladle.sources.tables import load_table
 
 
@@ -102,3 +102,21 @@ def check_conversations(conversations: DataFrame) -> DataFrame:
     return read.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(turns, 256).alias("turns_sha256"),
                        F.length("trained_text").cast("long").alias("loss_chars"), F.sha2("trained_text", 256).alias("loss_sha256"),
                        F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def list_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's leaf and proof in a Merkle tree, and whether a copy with some altered rows still passes."""
+    docs = load_table(spark, root, "documents").select("doc_id", "source", "lang", "n_chars", "text")
+    # The copy to test against the manifest: n_chars is off by one in about every seventh row.
+    altered = F.when(F.crc32(F.col("doc_id").cast("string")) % 7 == 0, F.col("n_chars").cast("decimal(20,0)") + 1).otherwise(F.col("n_chars"))
+    leaves = docs.select("doc_id", "lang", manifest.field_digest([F.col(c) for c in docs.columns]).alias("digest"),
+                         manifest.field_digest([F.col("doc_id"), F.col("source"), F.col("lang"), altered, F.col("text")]).alias("copy"))
+    proven = manifest.prove(leaves, group="lang", order="doc_id").withColumn("folded_root", manifest.fold(F.col("copy"), F.col("path")))
+    return proven.select("doc_id", F.col("digest").alias("leaf"), "subroot", "root",
+                         F.sha2(manifest.siblings(F.col("path")), 256).alias("proof_sha256"), "folded_root",
+                         (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def search_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by its words."""
+    return lexical.rank_documents(load_table(spark, root, "documents"), load_table(spark, root, "benchmark"))

@@ -102,11 +102,12 @@ class Words:
         return _run_hashes(self.hashes, self.first[:-1], self.first[1:], _WORD_BASE)
 
 
-def find_words(column: pa.Array, lower: bool = False, hashed: bool = True) -> Words:
+def find_words(column: pa.Array, lower: bool = False, hashed: bool = True, breaks: np.ndarray = _SPACE) -> Words:
     """Find and hash the words of a string column; null texts have none.
 
     ``lower`` maps A-Z to a-z first and leaves every other character alone.
-    Without ``hashed`` only positions are found.
+    Without ``hashed`` only positions are found. ``breaks`` flags the byte
+    values that end a word.
     """
     if column.null_count:
         column = column.fill_null("")
@@ -118,7 +119,7 @@ def find_words(column: pa.Array, lower: bool = False, hashed: bool = True) -> Wo
     if lower:
         data = _LOWER[data]
     word = np.zeros(len(data) + 2, dtype=bool)
-    word[1:-1] = ~_SPACE[data]
+    word[1:-1] = ~breaks[data]
     starts = word[1:-1] & ~word[:-2]
     ends = word[1:-1] & ~word[2:]
     edge = offsets[(offsets > 0) & (offsets < len(data))]
