@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ladle.llm import chat, language, lexical, manifest, nearest, packing, passages, pii, quality, segment, similar, toxicity
+from ladle.llm import chat, language, lexical, manifest, nearest, packing, passages, pii, quality, segment, similar, suffixes, toxicity
 from ladle.sources.tables import load_table
 
 
@@ -120,3 +120,10 @@ def list_manifest(spark: SparkSession, root: str) -> DataFrame:
 def search_documents(spark: SparkSession, root: str) -> DataFrame:
     """The ten documents that match each benchmark item best by its words."""
     return lexical.rank_documents(load_table(spark, root, "documents"), load_table(spark, root, "benchmark"))
+
+
+def remove_copied_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """How many bytes of every document stand in an earlier one too, and a digest of the others."""
+    cleaned = suffixes.remove_copied(load_table(spark, root, "documents"))
+    return cleaned.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                          F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
