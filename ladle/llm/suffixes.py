@@ -10,7 +10,8 @@ of different texts under one lead are sorted among themselves, eight bytes at a
 time. The first document of each string keeps it; the others lose its bytes.
 
 Equal leads meet in one range, so nothing has to be compared across ranges. For
-leads so frequent that they would fill a range, every string becomes its own lead.
+leads so frequent that they would fill a range, all of a string but one byte
+becomes its lead.
 """
 
 from __future__ import annotations
@@ -20,12 +21,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ladle.llm.passages import _smallest_ahead
 from ladle.llm.tasks import sum_over_tasks
-from ladle.llm.words import mix, range_hashes, slices
+from ladle.llm.words import SLICE_BYTES, mix, range_hashes, slices
 
 MATCH_BYTES = 50
 _LEAD_BYTES = 16
@@ -38,7 +38,10 @@ _FREQUENT_SHARE = 1e-5
 
 @dataclass
 class Suffixes:
-    """Runs of neighbouring strings with one lead: ``count`` strings from byte ``start`` of ``data`` on."""
+    """Runs of neighbouring strings with one lead: ``count`` strings from byte ``start`` of ``data`` on.
+
+    Strings with a ``frequent`` lead stand alone; nearly all of the string is their lead.
+    """
 
     data: np.ndarray
     offsets: np.ndarray
@@ -46,37 +49,63 @@ class Suffixes:
     start: np.ndarray
     count: np.ndarray
     lead: np.ndarray
+    frequent: np.ndarray
 
     def end(self) -> np.ndarray:
         return self.start + self.count + MATCH_BYTES - 1
 
     def names(self) -> np.ndarray:
         """Hashes that tell the covered texts of one lead apart."""
-        return range_hashes(self.data, self.start + 1, self.end())
+        return range_hashes(self.data, self.start, self.end())
 
 
 def find_suffixes(column: pa.Array, frequent: np.ndarray | None = None) -> Suffixes:
     """All suffixes of a column of texts; ``frequent`` flags the classes of frequent leads."""
-    column = column.fill_null("").cast(pa.large_binary())
+    column = column.fill_null(b"" if pa.types.is_binary(column.type) else "").cast(pa.large_binary())
     offsets = np.frombuffer(column.buffers()[1], dtype=np.int64)[column.offset: column.offset + len(column) + 1]
     data = np.frombuffer(column.buffers()[2] or b"", dtype=np.uint8)[offsets[0]: offsets[-1]]
     offsets = offsets - offsets[0]
-    n_strings = np.maximum(np.diff(offsets) - MATCH_BYTES + 1, 0)
-    text = np.repeat(np.arange(len(column)), n_strings)
-    at = np.arange(len(text)) + np.repeat(offsets[:-1] - np.cumsum(n_strings) + n_strings, n_strings)
-    begins = np.arange(max(len(data) - _LEAD_BYTES + 1, 0))
-    runs = range_hashes(data, begins, begins + _LEAD_BYTES)
-    place = _smallest_ahead(runs, MATCH_BYTES - _LEAD_BYTES + 1)[at]
-    new = np.ones(len(at), dtype=bool)
-    new[1:] = (place[1:] != place[:-1]) | (text[1:] != text[:-1])
-    if frequent is not None:
-        new |= frequent[_class(runs[place])]
-    first = np.flatnonzero(new)
-    found = Suffixes(data, offsets, text[first], at[first], np.diff(np.append(first, len(at))), runs[place[first]])
-    if frequent is not None:
-        single = frequent[_class(found.lead)]
-        found.lead[single] = range_hashes(data, found.start[single], found.end()[single])
-    return found
+    least = _smallest_runs(data)
+    # A suffix starts where a text does or the lead changes, and ends with the text's last string.
+    begins = np.flatnonzero(least[1:] != least[:-1]) + 1
+    begins = np.union1d(begins, offsets[:-1][np.diff(offsets) >= MATCH_BYTES])
+    text = np.searchsorted(offsets, begins, side="right") - 1
+    count = np.minimum(np.append(begins[1:], len(data)), offsets[text + 1] - MATCH_BYTES + 1) - begins
+    begins, text, count = begins[count > 0], text[count > 0], count[count > 0]
+    lead = least[begins]
+    single = np.zeros(len(lead), dtype=bool) if frequent is None else frequent[_class(lead)]
+    # One word of bits serves the strings of a suffix.
+    size = np.where(single, 1, 64)
+    pieces = -(-count // size)
+    if len(pieces) and pieces.max() > 1:
+        row = np.repeat(np.arange(len(pieces)), pieces)
+        skipped = (np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * size[row]
+        begins, text, lead, single = begins[row] + skipped, text[row], lead[row], single[row]
+        count = np.minimum(count[row] - skipped, size[row])
+    if single.any():
+        lead[single] = range_hashes(data, begins[single] + 1, begins[single] + MATCH_BYTES)
+    return Suffixes(data, offsets, text, begins, count, lead, single)
+
+
+def _eight_bytes(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from every place on as one number that sorts like them."""
+    return np.ndarray((max(len(data) - 7, 0),), ">u8", data if len(data) else b"", strides=(1,))
+
+
+def _smallest_runs(data: np.ndarray) -> np.ndarray:
+    """Hash of the lead of the string that starts at each place."""
+    words = _eight_bytes(data).astype(np.uint64)
+    least = words[:-8] * np.uint64(0x9E3779B97F4A7C15)
+    least += words[8:] * np.uint64(0xC2B2AE3D27D4EB4F)
+    least ^= least >> np.uint64(32)
+    least *= np.uint64(0xD6E8FEB86659FD93)
+    least ^= least >> np.uint64(29)
+    span, width = 1, MATCH_BYTES - _LEAD_BYTES + 1
+    while span < width:
+        step = min(span, width - span)
+        least = np.minimum(least[:-step], least[step:])
+        span += step
+    return least
 
 
 def _class(lead: np.ndarray) -> np.ndarray:
@@ -117,12 +146,11 @@ def _sort_strings(data: np.ndarray, start: np.ndarray) -> np.ndarray:
 
     Sorts by eight bytes at a time; strings that differ so far are not compared again.
     """
+    words = _eight_bytes(data)
     group = np.zeros(len(start), dtype=np.int64)
     tied = np.arange(len(start))
     for at in [*range(0, MATCH_BYTES - 8, 8), MATCH_BYTES - 8]:
-        key = np.zeros(len(tied), dtype=np.uint64)
-        for i in range(8):
-            key = key << np.uint64(8) | data[start[tied] + at + i]
+        key = words[start[tied] + at]
         order, new = _first_of_each(tied, key, group[tied])
         numbers = np.cumsum(new) - 1 + len(start) * (at + 1)
         group[tied[order]] = numbers
@@ -135,12 +163,12 @@ def _compare(lead: np.ndarray, doc: np.ndarray, covered: pa.Array) -> tuple[np.n
     """Of some whole leads: document, name (by lead, too) and the strings that the document is the first to hold, as bits."""
     offsets = np.frombuffer(covered.buffers()[1], np.int32)[covered.offset: covered.offset + len(covered) + 1].astype(np.int64)
     data = np.frombuffer(covered.buffers()[2], np.uint8)
-    name = range_hashes(data, offsets[:-1] + 1, offsets[1:])
+    name = range_hashes(data, offsets[:-1], offsets[1:])
     order, new = _first_of_each(doc, name, lead)
     first = order[new]  # of equal texts, the one in the first document
     lead, doc, name, start = lead[first], doc[first], name[first], offsets[first]
     count = offsets[first + 1] - start - MATCH_BYTES + 1
-    bits = (np.uint64(1) << count.astype(np.uint64)) - np.uint64(1)
+    bits = ~np.uint64(0) >> (64 - count).astype(np.uint64)
     shared = np.zeros(len(lead), dtype=bool)
     shared[1:] = lead[1:] == lead[:-1]
     shared[:-1] |= shared[1:]
@@ -188,6 +216,29 @@ def _flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(np.arange(len(column)), lengths), column.flatten().to_numpy().view(np.uint64)
 
 
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts as compressed bytes, since they move twice their size otherwise."""
+    codec = pa.Codec("zstd")
+    for batch in batches:
+        texts = [(t or "").encode() for t in batch.column("text").to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([len(t) for t in texts], pa.int64()),
+                                          pa.array([codec.compress(t, asbytes=True) for t in texts], pa.binary())],
+                                         ["doc_id", "n_bytes", "packed"])
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+    """Rows with their texts again, about ``SLICE_BYTES`` of text at a time."""
+    codec = pa.Codec("zstd")
+    for batch in batches:
+        sizes = batch.column("n_bytes").to_numpy()
+        group = (np.cumsum(sizes) - sizes) // SLICE_BYTES
+        cuts = np.flatnonzero(np.diff(group, prepend=-1, append=-1))
+        for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+            part = batch.slice(a, b - a)
+            texts = [codec.decompress(t, n, asbytes=True) for t, n in zip(part.column("packed").to_pylist(), sizes[a:b].tolist())]
+            yield part, pa.array(texts, pa.large_binary())
+
+
 def remove_copied(docs: DataFrame) -> DataFrame:
     """Take out of every text the bytes of strings that start in a document with a smaller doc_id, too.
 
@@ -206,46 +257,50 @@ def remove_copied(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for part in slices(batch, "text"):
                 found = find_suffixes(part.column("text"), frequent)
-                yield pa.RecordBatch.from_arrays([pa.array(found.lead.view(np.int64)), part.column("doc_id").take(pa.array(found.text))],
-                                                 ["lead", "doc_id"])
-
-    alone = (docs.mapInArrow(leads, "lead long, doc_id long").groupBy("lead")
-             .agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("_last")).where("doc_id = _last")
-             .groupBy("doc_id").agg(F.collect_list("lead").alias("alone")))
-
-    def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                found = find_suffixes(part.column("text"), frequent)
-                rest = np.flatnonzero(~np.isin(_in_text(found.text, found.lead), _in_text(*_flat(part.column("alone")))))
-                doc = part.column("doc_id").to_numpy()[found.text[rest]]
-                order, new = _first_of_each(doc, found.names()[rest], found.lead[rest])
-                first = rest[order[new]]
+                rare = ~found.frequent
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(found.lead[first].view(np.int64)), pa.array(doc[order[new]]),
-                     _cut(found.data, found.start[first], found.end()[first])], ["lead", "doc_id", "covered"])
-
-    suffixes = docs.join(alone, "doc_id", "left").mapInArrow(others, "lead long, doc_id long, covered binary")
+                    [pa.array(found.lead[rare].view(np.int64)), part.column("doc_id").take(pa.array(found.text[rare]))], ["lead", "doc_id"])
+
+    # Frequent leads count as shared without being looked up, so no group here is large.
+    same = Window.partitionBy("lead")
+    shared = (docs.mapInArrow(leads, "lead long, doc_id long")
+              .select("*", F.min("doc_id").over(same).alias("_first"), F.max("doc_id").over(same).alias("_last"))
+              .where("_first < _last").groupBy("doc_id").agg(F.collect_list("lead").alias("shared")))
+    texts = docs.mapInArrow(_pack, "doc_id long, n_bytes long, packed binary")
+
+    def candidates(part: pa.RecordBatch, found: Suffixes) -> np.ndarray:
+        return found.frequent | np.isin(_in_text(found.text, found.lead), _in_text(*_flat(part.column("shared"))))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, text in _unpack(batches):
+            found = find_suffixes(text, frequent)
+            rest = np.flatnonzero(candidates(part, found))
+            doc = part.column("doc_id").to_numpy()[found.text[rest]]
+            order, new = _first_of_each(doc, found.names()[rest], found.lead[rest])
+            first = rest[order[new]]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(found.lead[first].view(np.int64)), pa.array(doc[order[new]]),
+                 _cut(found.data, found.start[first], found.end()[first])], ["lead", "doc_id", "covered"])
+
+    suffixes = texts.join(shared, "doc_id", "left").mapInArrow(cut, "lead long, doc_id long, covered binary")
     firsts = (suffixes.repartitionByRange("lead").sortWithinPartitions("lead")
               .mapInArrow(_sorted_ranges, "doc_id long, name long, bits long")
               .groupBy("doc_id").agg(F.collect_list(F.struct("name", "bits")).alias("_first"))
               .select("doc_id", F.col("_first.name").alias("names"), F.col("_first.bits").alias("bits")))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                found = find_suffixes(part.column("text"), frequent)
-                bits = np.where(np.isin(_in_text(found.text, found.lead), _in_text(*_flat(part.column("alone")))),
-                                ~np.uint64(0), np.uint64(0))
-                names = _in_text(*_flat(part.column("names")))
-                if len(names):
-                    order = np.argsort(names)
-                    own = _in_text(found.text, found.names() ^ mix(found.lead))
-                    at = order[np.minimum(np.searchsorted(names[order], own), len(names) - 1)]
-                    bits |= np.where(names[at] == own, _flat(part.column("bits"))[1][at], np.uint64(0))
-                yield _without_copies(part.column("doc_id"), found, bits)
-
-    joined = docs.join(alone, "doc_id", "left").join(firsts, "doc_id", "left")
+        for part, text in _unpack(batches):
+            found = find_suffixes(text, frequent)
+            bits = np.where(candidates(part, found), np.uint64(0), ~np.uint64(0))
+            names = _in_text(*_flat(part.column("names")))
+            if len(names):
+                order = np.argsort(names)
+                own = _in_text(found.text, found.names() ^ mix(found.lead))
+                at = order[np.minimum(np.searchsorted(names[order], own), len(names) - 1)]
+                bits |= np.where(names[at] == own, _flat(part.column("bits"))[1][at], np.uint64(0))
+            yield _without_copies(part.column("doc_id"), found, bits)
+
+    joined = texts.join(shared, "doc_id", "left").join(firsts, "doc_id", "left")
     schema = "doc_id long, kept binary, n_bytes long, spans array<struct<start:long,length:long>>"
     return joined.mapInArrow(remove, schema).withColumn("doc_id", F.nullif("doc_id", last))
 
