@@ -2,12 +2,13 @@
 
 Only suffixes at chosen places are sorted. Every string of ``MATCH_BYTES`` bytes
 is found through its lead, the run of 16 bytes in it with the smallest hash; equal
-strings have equal leads, and neighbouring strings mostly share one. A first
-grouping drops the leads that a single document holds. The other suffixes are
-dealt into ranges by lead, with splitters that Spark samples, each with the few
-bytes around it that its strings cover. Each range is sorted by lead, and strings
-of different texts under one lead are sorted among themselves, eight bytes at a
-time. The first document of each string keeps it; the others lose its bytes.
+strings have equal leads, and neighbouring strings mostly share one: they form a
+suffix. A first grouping by hash settles most suffixes: those whose lead stands in
+no other surroundings, and plain copies. The others are dealt into ranges by lead,
+with splitters that Spark samples, each with the few bytes that its strings cover.
+Each range is sorted by lead, and the strings under one lead are sorted among
+themselves, eight bytes at a time. The first document of each string keeps it; the
+others lose its bytes.
 
 Equal leads meet in one range, so nothing has to be compared across ranges. For
 leads so frequent that they would fill a range, all of a string but one byte
@@ -55,7 +56,7 @@ class Suffixes:
         return self.start + self.count + MATCH_BYTES - 1
 
     def names(self) -> np.ndarray:
-        """Hashes that tell the covered texts of one lead apart."""
+        """Hashes of the texts that the suffixes cover."""
         return range_hashes(self.data, self.start, self.end())
 
 
@@ -160,7 +161,7 @@ def _sort_strings(data: np.ndarray, start: np.ndarray) -> np.ndarray:
 
 
 def _compare(lead: np.ndarray, doc: np.ndarray, covered: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Of some whole leads: document, name (by lead, too) and the strings that the document is the first to hold, as bits."""
+    """Of some whole leads: document, name and the strings that the document is the first to hold, as bits."""
     offsets = np.frombuffer(covered.buffers()[1], np.int32)[covered.offset: covered.offset + len(covered) + 1].astype(np.int64)
     data = np.frombuffer(covered.buffers()[2], np.uint8)
     name = range_hashes(data, offsets[:-1], offsets[1:])
@@ -180,7 +181,7 @@ def _compare(lead: np.ndarray, doc: np.ndarray, covered: pa.Array) -> tuple[np.n
     earliest = doc[row][order[new]][np.cumsum(new) - 1]
     later = order[doc[row][order] != earliest]
     np.bitwise_and.at(bits, row[later], ~(np.uint64(1) << bit[later].astype(np.uint64)))
-    return doc, name ^ mix(lead), bits
+    return doc, name, bits
 
 
 def _sorted_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -259,22 +260,29 @@ def remove_copied(docs: DataFrame) -> DataFrame:
                 found = find_suffixes(part.column("text"), frequent)
                 rare = ~found.frequent
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(found.lead[rare].view(np.int64)), part.column("doc_id").take(pa.array(found.text[rare]))], ["lead", "doc_id"])
+                    [pa.array(found.lead[rare].view(np.int64)), pa.array(found.names()[rare].view(np.int64)),
+                     part.column("doc_id").take(pa.array(found.text[rare]))], ["lead", "name", "doc_id"])
 
-    # Frequent leads count as shared without being looked up, so no group here is large.
+    # Frequent leads are not looked up here, so no group is large. Of equal suffixes only the first
+    # document's can still be told from others under the same lead; the rest are copies.
     same = Window.partitionBy("lead")
-    shared = (docs.mapInArrow(leads, "lead long, doc_id long")
-              .select("*", F.min("doc_id").over(same).alias("_first"), F.max("doc_id").over(same).alias("_last"))
-              .where("_first < _last").groupBy("doc_id").agg(F.collect_list("lead").alias("shared")))
+    equal = Window.partitionBy("lead", "name")
+    copied = F.col("doc_id") > F.col("_first")
+    shared = (docs.mapInArrow(leads, "lead long, name long, doc_id long").repartition("lead")
+              .withColumn("_first", F.min("doc_id").over(equal))
+              .select("*", (F.min("name").over(same) < F.max("name").over(same)).alias("_several"))
+              .where(copied | F.col("_several"))
+              .groupBy("doc_id").agg(F.collect_list(F.when(copied, F.col("name"))).alias("copied"),
+                                     F.collect_list(F.when(~copied, F.col("name"))).alias("open")))
     texts = docs.mapInArrow(_pack, "doc_id long, n_bytes long, packed binary")
 
-    def candidates(part: pa.RecordBatch, found: Suffixes) -> np.ndarray:
-        return found.frequent | np.isin(_in_text(found.text, found.lead), _in_text(*_flat(part.column("shared"))))
+    def listed(part: pa.RecordBatch, column: str, found: Suffixes) -> np.ndarray:
+        return np.isin(_in_text(found.text, found.names()), _in_text(*_flat(part.column(column))))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, text in _unpack(batches):
             found = find_suffixes(text, frequent)
-            rest = np.flatnonzero(candidates(part, found))
+            rest = np.flatnonzero(found.frequent | listed(part, "open", found))
             doc = part.column("doc_id").to_numpy()[found.text[rest]]
             order, new = _first_of_each(doc, found.names()[rest], found.lead[rest])
             first = rest[order[new]]
@@ -291,11 +299,12 @@ def remove_copied(docs: DataFrame) -> DataFrame:
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, text in _unpack(batches):
             found = find_suffixes(text, frequent)
-            bits = np.where(candidates(part, found), np.uint64(0), ~np.uint64(0))
+            unsure = found.frequent | listed(part, "open", found) | listed(part, "copied", found)
+            bits = np.where(unsure, np.uint64(0), ~np.uint64(0))
             names = _in_text(*_flat(part.column("names")))
             if len(names):
                 order = np.argsort(names)
-                own = _in_text(found.text, found.names() ^ mix(found.lead))
+                own = _in_text(found.text, found.names())
                 at = order[np.minimum(np.searchsorted(names[order], own), len(names) - 1)]
                 bits |= np.where(names[at] == own, _flat(part.column("bits"))[1][at], np.uint64(0))
             yield _without_copies(part.column("doc_id"), found, bits)
