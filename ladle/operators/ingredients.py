@@ -34,12 +34,23 @@ def explode_ingredients(recipes: DataFrame) -> DataFrame:
             .select("recipe_id", "ingredients"))
 
 
+def telling_items(items: DataFrame, excluded: Sequence[str] = tuple(EXCLUDED_INGREDIENTS),
+                  min_length: int = 3) -> DataFrame:
+    """The rows whose item says something about a recipe: no staples, units or very short texts."""
+    item = F.col("ingredients")
+    return items.where(~item.isin(*excluded) & (F.length(item) >= min_length))
+
+
+def recipe_item_sets(recipes: DataFrame) -> DataFrame:
+    """``recipe_id, items``: the sorted different items of all rows of a recipe; none, no row."""
+    return (telling_items(explode_ingredients(recipes)).groupBy("recipe_id")
+            .agg(F.array_sort(F.collect_set("ingredients")).alias("items")))
+
+
 def ingredient_counts(items: DataFrame, excluded: Sequence[str] = tuple(EXCLUDED_INGREDIENTS),
                       min_length: int = 3) -> DataFrame:
     """``ingredients, count`` of the remaining items, count descending then item."""
-    item = F.col("ingredients")
-    kept = items.where(~item.isin(*excluded) & (F.length(item) >= min_length))
-    return (kept.groupBy("ingredients").agg(F.count(F.lit(1)).alias("count"))
+    return (telling_items(items, excluded, min_length).groupBy("ingredients").agg(F.count(F.lit(1)).alias("count"))
             .orderBy(F.desc("count"), F.asc("ingredients")))
 
 

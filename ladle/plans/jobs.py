@@ -441,3 +441,55 @@ def dataset_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def bucket_share_by_year(spark: SparkSession, root: str) -> DataFrame:
     return trends.bucket_share_by_year(join_by_duration(spark, root))
+
+
+def similar_recipes(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    from ladle.operators import similar
+    return similar.similar_recipes(Tables(spark, root).recipes, n)
+
+
+def contributor_influence(spark: SparkSession, root: str) -> DataFrame:
+    from ladle.operators import influence
+    return influence.contributor_influence(Tables(spark, root).joined)
+
+
+def review_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    from ladle.operators import sentiment
+    return sentiment.review_sentiment(Tables(spark, root).reviews)
+
+
+def rating_drivers(spark: SparkSession, root: str) -> DataFrame:
+    from ladle.operators import drivers
+    t = Tables(spark, root)
+    return drivers.rating_drivers(t.reviews, t.valid_recipes)
+
+
+def rating_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    from ladle.operators import anomalies
+    return anomalies.rating_anomalies(Tables(spark, root).reviews)
+
+
+def recipe_version_history(spark: SparkSession, root: str) -> DataFrame:
+    from ladle.operators import versions
+    from ladle.sources.tables import as_recipe_table, load_table
+    stored = load_table(spark, root, "recipes")
+    return versions.recipe_version_history(as_recipe_table(
+        stored.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))))
+
+
+def recipe_index(spark: SparkSession, root: str) -> str:
+    """Path of the search index over ``root``'s recipes, built once per input snapshot."""
+    from ladle.operators import search
+    from ladle.session import input_signature, shared_path
+    from ladle.sources.store import path_exists
+    from ladle.sources.tables import table_path
+    target = shared_path(spark, "recipe_index", input_signature(spark, table_path(root, "interactions"), table_path(root, "recipes")))
+    if not path_exists(spark, f"{target}/_SUCCESS"):
+        search.build_index(Tables(spark, root).valid_recipes, recipe_rating_stats(spark, root), target)
+    return target
+
+
+def find_recipes(spark: SparkSession, root: str, max_minutes: int | None = 60, min_rating: float | None = 4.0,
+                 ingredients: tuple[str, ...] = ("butter", "garlic")) -> DataFrame:
+    from ladle.operators import search
+    return search.find_recipes(spark, recipe_index(spark, root), max_minutes, min_rating, ingredients)
