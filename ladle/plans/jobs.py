@@ -448,6 +448,11 @@ def similar_recipes(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     return similar.similar_recipes(Tables(spark, root).recipes, n)
 
 
+def recommend_recipes(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    from ladle.operators import recommend
+    return recommend.recommend_recipes(Tables(spark, root).joined, n)
+
+
 def contributor_influence(spark: SparkSession, root: str) -> DataFrame:
     from ladle.operators import influence
     return influence.contributor_influence(Tables(spark, root).joined)
