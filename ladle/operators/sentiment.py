@@ -12,25 +12,21 @@ from __future__ import annotations
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ladle.session import materialize
 
-FEATURES = 1 << 18
-_ROUNDS = 40
-
-
-def _terms(text: Column) -> Column:
-    """Different words and pairs of neighbouring words of a text, lower-cased."""
-    words = F.regexp_extract_all(F.lower(text), F.lit(r"(\p{L}+(?:['’]\p{L}+)*|[!?:;]\S*)"), 1)
-    pairs = F.zip_with(words, F.slice(words, 2, 1 << 30), lambda a, b: F.concat_ws(" ", a, b))
-    return F.array_distinct(F.concat(words, pairs))
+FEATURES = 1 << 17
+_ROUNDS = 25
 
 
 def _features(reviews: DataFrame) -> DataFrame:
-    return HashingTF(inputCol="_terms", outputCol="features", numFeatures=FEATURES).transform(
-        reviews.withColumn("_terms", _terms(F.col("review"))))
+    """Add ``features``: the different words and pairs of neighbouring words, lower-cased."""
+    words = F.regexp_extract_all(F.lower("review"), F.lit(r"(\p{L}+(?:['’]\p{L}+)*|[!?:;]\S*)"), 1)
+    pairs = F.zip_with("_words", F.slice("_words", 2, 1 << 30), lambda a, b: F.concat_ws(" ", a, b))
+    terms = reviews.withColumn("_words", words).withColumn("_terms", F.array_distinct(F.concat("_words", pairs)))
+    return HashingTF(inputCol="_terms", outputCol="features", numFeatures=FEATURES).transform(terms)
 
 
 def review_sentiment(reviews: DataFrame, learn_before: str = "2012-01-01") -> DataFrame:
