@@ -113,7 +113,8 @@ def _class(lead: np.ndarray) -> np.ndarray:
     return (mix(lead) % np.uint64(_CLASSES)).astype(np.int64)
 
 
-def _frequent_leads(docs: DataFrame) -> np.ndarray:
+def _count_leads(docs: DataFrame) -> tuple[np.ndarray, int]:
+    """Flags of the classes of frequent leads, and the number of all suffixes."""
     def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         total = np.zeros(_CLASSES, dtype=np.int64)
         for batch in batches:
@@ -122,7 +123,7 @@ def _frequent_leads(docs: DataFrame) -> np.ndarray:
         return total
 
     counts = sum_over_tasks(docs.select("text"), count, _CLASSES)
-    return counts > max(_FREQUENT_ROWS, _FREQUENT_SHARE * counts.sum())
+    return counts > max(_FREQUENT_ROWS, _FREQUENT_SHARE * counts.sum()), int(counts.sum())
 
 
 def _first_of_each(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -252,7 +253,9 @@ def remove_copied(docs: DataFrame) -> DataFrame:
     """
     last = F.lit((1 << 63) - 1)
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), last).alias("doc_id"), "text")
-    frequent = _frequent_leads(docs)
+    frequent, n_suffixes = _count_leads(docs)
+    # So many high bits tell all but one in a hundred leads apart; the others only cause needless comparisons.
+    spare = np.uint64(max(0, 64 - n_suffixes.bit_length() - 7))
 
     def leads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -260,15 +263,15 @@ def remove_copied(docs: DataFrame) -> DataFrame:
                 found = find_suffixes(part.column("text"), frequent)
                 rare = ~found.frequent
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(found.lead[rare].view(np.int64)), pa.array(found.names()[rare].view(np.int64)),
-                     part.column("doc_id").take(pa.array(found.text[rare]))], ["lead", "name", "doc_id"])
+                    [pa.array(found.names()[rare].view(np.int64)), pa.array((mix(found.lead[rare]) >> spare).view(np.int64)),
+                     part.column("doc_id").take(pa.array(found.text[rare]))], ["name", "lead", "doc_id"])
 
     # Frequent leads are not looked up here, so no group is large. Of equal suffixes only the first
     # document's can still be told from others under the same lead; the rest are copies.
     same = Window.partitionBy("lead")
     equal = Window.partitionBy("lead", "name")
     copied = F.col("doc_id") > F.col("_first")
-    shared = (docs.mapInArrow(leads, "lead long, name long, doc_id long").repartition("lead")
+    shared = (docs.mapInArrow(leads, "name long, lead long, doc_id long").repartition("lead")
               .withColumn("_first", F.min("doc_id").over(equal))
               .select("*", (F.min("name").over(same) < F.max("name").over(same)).alias("_several"))
               .where(copied | F.col("_several"))
