@@ -105,18 +105,19 @@ def rank_sums(groups: DataFrame) -> RankSums:
     return RankSums(int(row["n1"]), int(row["n"]), row["r1"], float(row["ties"]))
 
 
-def mann_whitney_values(r: RankSums) -> tuple[float | None, float | None]:
+def mann_whitney_values(r: RankSums, both_small: bool = False) -> tuple[float | None, float | None]:
     """U of sample 1 and its two-sided p-value.
 
-    Exact when either sample has at most 8 values and there are no ties;
-    otherwise the normal approximation with tie and continuity correction.
+    Exact when either sample (with ``both_small``: each of them) has at most 8
+    values and there are no ties; otherwise the normal approximation with tie
+    and continuity correction.
     """
     n1, n = r.n1, r.n
     n2 = n - n1
     if n1 == 0 or n2 == 0:
         return None, None
     u1 = r.rank_sum1 - n1 * (n1 + 1) / 2.0
-    if min(n1, n2) <= 8 and r.tie_term == 0:
+    if (max if both_small else min)(n1, n2) <= 8 and r.tie_term == 0:
         return u1, mann_whitney_exact_two_sided(u1, n1, n2)
     var = n1 * n2 / 12.0 * ((n + 1) - r.tie_term / (n * (n - 1)))
     if not var > 0:
@@ -169,7 +170,7 @@ def popularity_report(reviews: DataFrame) -> PopularityReport:
     sizes = {r[GROUP]: r for r in collect_small(popularity_group_summary(groups))}
     moments = two_sample_moments(groups)
     t, tp = t_test_values(moments)
-    u, up = mann_whitney_values(rank_sums(groups))
+    u, up = mann_whitney_values(rank_sums(groups), both_small=True)
     corr = collect_small(count_rating_correlation(stats))[0]["correlation"]
     hi, lo = sizes.get(HIGH_GROUP), sizes.get(LOW_GROUP)
     row = (hi["mean"] if hi else None, lo["mean"] if lo else None,

@@ -193,15 +193,25 @@ def count_rating_correlation(spark: SparkSession, root: str) -> DataFrame:
     return stats.count_rating_correlation(recipe_rating_stats(spark, root))
 
 
+def popularity_table_path(spark: SparkSession, root: str) -> str:
+    """Where ``popularity_report`` stores the labelled recipe table of ``root``'s reviews as they are now."""
+    from ladle.session import input_signature, shared_path
+    from ladle.sources.tables import table_path
+    return shared_path(spark, "popularity", input_signature(spark, table_path(root, "interactions")))
+
+
 def popularity_report(spark: SparkSession, root: str, labelled_path: str | None = None) -> DataFrame:
     """The one-row comparison; the labelled recipe table is stored at ``labelled_path``.
 
-    The default is a new folder below ``ladle/popularity`` in the shared folder.
+    The default is ``popularity_table_path``, where an earlier run over the same
+    reviews may have stored it already.
     """
     from ladle.operators import stats
-    from ladle.session import run_id, shared_path
+    from ladle.sources.store import path_exists
     report = stats.popularity_report(Tables(spark, root).reviews)
-    report.labelled.write.parquet(labelled_path or shared_path(spark, "popularity", run_id()))
+    target = labelled_path or popularity_table_path(spark, root)
+    if labelled_path or not path_exists(spark, f"{target}/_SUCCESS"):
+        report.labelled.write.mode("errorifexists" if labelled_path else "overwrite").parquet(target)
     return report.summary
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import statistics
 
 import pytest
 from hypothesis import given, settings
@@ -20,29 +21,17 @@ def day(d: int) -> dt.datetime:
     return dt.datetime(2023, 1, d)
 
 
-@pytest.fixture()
-def etl_tables(spark):
-    inter = spark.createDataFrame([(1, 101, day(1), 5, "one word"), (2, 102, day(2), 4, None),
-                                   (3, 103, day(3), 5, "one word")], INTERACTIONS)
-    rec = spark.createDataFrame([(101, "a", 30, 5, day(1), "['water']"),
-                                 (102, "b", 120, 0, day(2), "['onion']"),
-                                 (103, "c", 150, 3, day(3), "['milk']")], RECIPES)
-    return inter, rec
-
-
-def test_etl_fixture(etl_tables):
-    inter, rec = etl_tables
-    reviews, valid = prepare.clean_interactions(inter), prepare.clean_recipes(rec)
-    assert reviews.count() == 2 and valid.count() == 2
-    buckets = {r.recipe_id: r.bucket for r in prepare.bucket_by_duration(valid).collect()}
-    assert buckets == {101: "short", 103: "medium"}
-    assert prepare.join_raw(inter, rec).count() == 3
-    joined = prepare.join_clean(reviews, valid)
-    assert joined.count() == 2
-    assert rows(ratings.five_star_share_by_minutes(prepare.short_reviews(joined))) == [(30, 1.0)]
-    assert rows(ratings.five_star_share_by_steps(joined)) == [(3, 1.0), (5, 1.0)]
-    assert rows(users.user_features(joined)) == [(1, 1, 5.0, 0.0, 2.0, 30.0),
-                                                  (3, 1, 5.0, 0.0, 2.0, 150.0)]
+def test_reexported_recipe_counts_per_version(spark):
+    """A recipe exported three times, once without steps, doubles its reviews; other reviews find no recipe."""
+    recipes = spark.createDataFrame([(7, "stew", 95, 4, day(9), "[]"), (7, "stew", 105, 4, day(9), "[]"), (7, "stew", 95, 0, day(9), "[]"),
+                                     (8, "toast", 4, 4, day(9), "[]")], RECIPES)
+    log = spark.createDataFrame([(60, 7, day(12), 5, "so good"), (60, 7, day(12), 5, "so good"), (61, 7, day(14), 2, ""),
+                                 (61, 7, day(15), 3, None), (60, 9, day(15), 5, "which one"), (62, None, day(16), 5, "lost")], INTERACTIONS)
+    joined = prepare.join_clean(prepare.clean_interactions(log), prepare.clean_recipes(recipes))
+    assert (prepare.join_raw(log, recipes).count(), joined.count()) == (12, 6)
+    assert rows(ratings.five_star_share_by_minutes(prepare.short_reviews(joined)), 4) == [(95, 0.6667)]
+    assert rows(ratings.five_star_share_by_steps(joined), 4) == [(4, 0.6667)]
+    assert rows(users.user_features(joined)) == [(60, 4, 5.0, 0.0, 2.0, 100.0), (61, 2, 2.0, 0.0, 1.0, 100.0)]
 
 
 def test_duration_thresholds(spark):
@@ -79,15 +68,18 @@ def test_rolling_mean_ignores_key_gaps(spark):
         ratings.rolling_share_by_minutes(shares, width=11)
 
 
-def test_recipe_stats_text_fixture(spark):
-    inter = spark.createDataFrame([(1, 101, day(1), 5, "a"), (4, 101, day(1), 4, "b"),
-                                   (2, 102, day(1), 1, "c"), (5, 102, day(1), 2, "d"),
-                                   (3, 103, day(1), 5, "e")], INTERACTIONS)
-    stats = ratings.recipe_rating_stats(inter)
-    assert rows(stats, 4) == [(101, 4.5, 2, 2, 0.7071), (102, 1.5, 2, 2, 0.7071), (103, 5.0, 1, 1, None)]
-    assert ratings.median_rating_count(stats) == 2.0
-    groups = ratings.split_by_median(stats)
-    assert {r.ab_group for r in groups.collect()} == {ratings.LOW_GROUP}
+def test_recipe_stats_and_median_split(spark):
+    """Recipe k has k reviews, all by user k or k + 1, rated 0 to 5 in turn."""
+    log = spark.createDataFrame([(k + i % 2, k, day(1 + i), i % 6, "text") for k in range(1, 9) for i in range(k)], INTERACTIONS)
+    stats = ratings.recipe_rating_stats(log)
+    expected = []
+    for k in range(1, 9):
+        stars = [i % 6 for i in range(k)]
+        expected.append((k, round(sum(stars) / k, 6), k, min(k, 2), round(statistics.stdev(stars), 6) if k > 1 else None))
+    assert rows(stats, 6) == expected
+    assert ratings.median_rating_count(stats) == 4.5
+    high = {r.recipe_id for r in ratings.split_by_median(stats).collect() if r.ab_group == ratings.HIGH_GROUP}
+    assert high == {5, 6, 7, 8}
 
 
 def test_null_user_counts_once_more(spark):

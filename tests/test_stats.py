@@ -12,6 +12,7 @@ from ladle.functions.pvalues import (mann_whitney_exact_two_sided, normal_two_si
                                      regularized_incomplete_beta, student_t_two_sided)
 from ladle.operators import stats
 from ladle.operators.ratings import HIGH_GROUP, LOW_GROUP
+from ladle.plans import jobs
 
 SCHEMA = "recipe_id bigint, avg_rating double, rating_count bigint, ab_group string"
 
@@ -71,7 +72,6 @@ def test_undefined_statistics_are_null(spark):
 
 
 def test_popularity_report_one_row(spark, small_dir):
-    from ladle.plans import jobs
     report = jobs.popularity_report(spark, small_dir).collect()
     assert len(report) == 1
     r = report[0]
@@ -93,3 +93,18 @@ def test_rank_test_at_its_mean_and_with_all_values_tied():
     from ladle.operators.stats import RankSums, mann_whitney_values
     assert mann_whitney_values(RankSums(10, 20, 105.0, 6.0)) == (50.0, 1.0)
     assert mann_whitney_values(RankSums(10, 20, 105.0, 20.0 ** 3 - 20)) == (50.0, None)
+
+
+def test_report_is_exact_only_for_two_small_groups(spark):
+    ranks = stats.RankSums(n1=2, n=12, rank_sum1=23.0, tie_term=0.0)
+    exact, rough = stats.mann_whitney_values(ranks), stats.mann_whitney_values(ranks, both_small=True)
+    assert exact[0] == rough[0] == 20 and exact[1] == pytest.approx(2 / 66) and rough[1] != pytest.approx(2 / 66)
+    both = stats.RankSums(n1=2, n=10, rank_sum1=19.0, tie_term=0.0)
+    assert stats.mann_whitney_values(both) == stats.mann_whitney_values(both, both_small=True)
+
+
+def test_labelled_table_can_be_found(spark, small_dir):
+    jobs.popularity_report(spark, small_dir)
+    labelled = spark.read.parquet(jobs.popularity_table_path(spark, small_dir))
+    assert {"recipe_id", "avg_rating", "ab_group", "rating_segment"} <= set(labelled.columns)
+    assert labelled.count() == jobs.recipe_rating_stats(spark, small_dir).count()
