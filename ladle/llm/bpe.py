@@ -34,12 +34,16 @@ def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - before, lengths) + np.arange(lengths.sum())
 
 
+END_OF_TEXT = b"<|endoftext|>"
+
+
 class ByteBpe:
-    """Encode texts with a ``.tiktoken`` rank file; no text is read as a control token."""
+    """Encode texts with a ``.tiktoken`` rank file; ``END_OF_TEXT`` is one token, the first after the ranks."""
 
     def __init__(self, rank_file: str):
         with open(rank_file, "rb") as f:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
+        self._end_of_text = np.array([max(ranks.values()) + 1], np.uint32)
         self._encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self._token_bytes = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
         self._token_bytes[list(ranks.values())] = [len(t) for t in ranks]
@@ -62,6 +66,14 @@ class ByteBpe:
             for i, byte in enumerate(code[1:], 1):
                 hit = hit[data[hit + i] == byte]
             cut[hit + len(code)] = False
+        raw = data.tobytes()
+        at = raw.find(END_OF_TEXT)
+        while at >= 0:
+            end = at + len(END_OF_TEXT)
+            if np.searchsorted(offsets, at, side="right") == np.searchsorted(offsets, end):  # not across two texts
+                cut[at + 1: end] = False
+                cut[[at, end]] = True
+            at = raw.find(END_OF_TEXT, end)
         cut[offsets] = True
         bounds = np.flatnonzero(cut)
         starts, ends = bounds[:-1], bounds[1:]
@@ -93,7 +105,8 @@ class ByteBpe:
         closes = np.searchsorted(np.cumsum(self._token_bytes[parts[0]]), np.cumsum((ends - starts)[:together.sum()])) + 1
         lengths = [np.diff(closes, prepend=0)]
         for a, b in zip(starts[together.sum():].tolist(), ends[together.sum():].tolist()):
-            parts.append(np.array(self._encoding.encode_ordinary(raw[a:b].decode()), np.uint32))
+            piece = raw[a:b]
+            parts.append(self._end_of_text if piece == END_OF_TEXT else np.array(self._encoding.encode_ordinary(piece.decode()), np.uint32))
             lengths.append([len(parts[-1])])
         lengths = np.concatenate(lengths).astype(np.int64)
         starts = np.cumsum(lengths) - lengths + len(self._ids)

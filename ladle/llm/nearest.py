@@ -10,6 +10,7 @@ at the k-th best score so far; that score is carried on to the next tree.
 from __future__ import annotations
 
 import heapq
+import math
 
 import numpy as np
 import pandas as pd
@@ -21,16 +22,16 @@ QUERY_BLOCK = 1024
 TREES_PER_TASK = 4
 LEAF_ROWS = 64
 SCALE = 1024
-# Larger components count as this, which keeps every product sum exact in 64 bits.
-_LARGEST = 1 << 26
 
 
 def _matrix(vectors: pd.Series) -> np.ndarray:
     """floor(1024 * x) of every component; shorter vectors are filled up with zeros."""
     width = max((len(v) for v in vectors), default=0)
     out = np.zeros((len(vectors), width), dtype=np.int64)
+    # Larger components count as this: the most for which every sum of products fits 64 bits.
+    largest = math.isqrt((1 << 62) // max(width, 1))
     for i, v in enumerate(vectors):
-        out[i, : len(v)] = np.clip(np.floor(np.asarray(v, dtype=np.float64) * SCALE), -_LARGEST, _LARGEST)
+        out[i, : len(v)] = np.clip(np.floor(np.asarray(v, dtype=np.float64) * SCALE), -largest, largest)
     return out
 
 

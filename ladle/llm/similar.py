@@ -98,14 +98,14 @@ def _named(docs: DataFrame) -> DataFrame:
 
 
 def _shared_early(docs: DataFrame) -> DataFrame:
-    """How many of a set's first shingles other sets have among theirs: owner (low half of set_id) and shared."""
+    """How many of a set's first shingles other sets have among theirs: owner (a set_id) and shared."""
     buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def deal(batches):
         for batch in batches:
             for part in slices(batch, "text"):
                 hashes, sizes = shingle_sets(part.column("text"))
-                owners = _set_ids(hashes, sizes).astype(np.uint32)
+                owners = _set_ids(hashes, sizes)
                 first = np.where(sizes > 0, np.minimum(sizes, sizes - _needed(sizes) + _early(sizes)), 0)
                 copies = np.ones(len(owners), dtype=bool)
                 copies[np.unique(owners, return_index=True)[1]] = False
@@ -126,12 +126,15 @@ def _shared_early(docs: DataFrame) -> DataFrame:
         for batch in batches:
             keys += batch.column("keys").to_pylist()
             owners += batch.column("owners").to_pylist()
-        pairs = np.frombuffer(b"".join(keys), np.uint32).astype(np.uint64) << np.uint64(32)
-        pairs = np.unique(pairs | np.frombuffer(b"".join(owners), np.uint32))
-        keys = pairs >> np.uint64(32)
-        same = np.zeros(len(keys) + 1, dtype=bool)
-        same[1:-1] = keys[1:] == keys[:-1]
-        shared, counts = np.unique(pairs[same[1:] | same[:-1]].astype(np.uint32), return_counts=True)
+        found, owner = np.frombuffer(b"".join(keys), np.uint32), np.frombuffer(b"".join(owners), np.int64)
+        order = np.lexsort((owner, found))
+        found, owner = found[order], owner[order]
+        new = np.ones(len(found), dtype=bool)
+        new[1:] = (found[1:] != found[:-1]) | (owner[1:] != owner[:-1])
+        found, owner = found[new], owner[new]
+        same = np.zeros(len(found) + 1, dtype=bool)
+        same[1:-1] = found[1:] == found[:-1]
+        shared, counts = np.unique(owner[same[1:] | same[:-1]], return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(shared, pa.int64()), pa.array(counts, pa.int64())], ["owner", "shared"])
 
     return (docs.select("text").mapInArrow(deal, "bucket int, keys binary, owners binary")
@@ -143,8 +146,8 @@ def _likely(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """Classes whose first shingles are shared with others often enough to link (step 2)."""
     # The smallest partner has three quarters of the size and asks for the fewest.
     least = 1 + F.floor(F.ceil(F.col("size") * 3 / 4) / 4)
-    return (classes.withColumn("owner", F.col("set_id").bitwiseAND(0xFFFFFFFF))
-            .join(_shared_early(docs), "owner").where(F.col("shared") >= least).select("set_id", "doc_id"))
+    return (classes.join(_shared_early(docs).withColumnRenamed("owner", "set_id"), "set_id")
+            .where(F.col("shared") >= least).select("set_id", "doc_id"))
 
 
 def _full_sets(docs: DataFrame, likely: DataFrame) -> DataFrame:

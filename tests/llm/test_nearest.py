@@ -32,3 +32,10 @@ def test_few_rows_and_none(spark):
     got = [tuple(r) for r in nearest.top_products(vectors, F.col("vec_id") == 0).collect()]
     assert sorted(got) == [(0, 1, 1, 1024 * 512), (0, 2, 2, 0)]
     assert nearest.top_products(vectors.limit(0), F.col("vec_id") == 0).count() == 0
+
+
+def test_large_components_keep_their_order(spark):
+    vectors = spark.createDataFrame([(0, [1.0, 0.0]), (1, [100000.0, 0.0]), (2, [200000.0, 1.0]), (3, [-200000.0, 5.0])],
+                                    "vec_id long, embedding array<double>")
+    got = [tuple(r) for r in nearest.top_products(vectors, F.col("vec_id") == 0).orderBy("rank").collect()]
+    assert got == [(0, 1, 2, 1024 * 1024 * 200000), (0, 2, 1, 1024 * 1024 * 100000), (0, 3, 3, -1024 * 1024 * 200000)]

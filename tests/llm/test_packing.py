@@ -6,10 +6,11 @@ import os
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from ladle.llm import packing
+from ladle.llm import bpe, packing
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 RANKS = os.path.join(FOLDER, "byte_bpe_50k.tiktoken")
@@ -58,3 +59,13 @@ def test_perfect_fits_are_found():
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert packing.pack(packing.cut_pieces(docs, RANKS)).count() == 0
+
+
+def test_end_of_text_is_one_token():
+    # Made-up texts around the vocabulary's own control string.
+    mark = "<|endoftext|>"
+    texts = [mark, f"one{mark}two", f"one  {mark}  two {mark}{mark}\n\n{mark[:-1]}", "ends in <|endof", "text|> begins", f"é\u00a0{mark} \u00a0x", "<|endoftext |>"]
+    tokenizer = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
+    ids, offsets = bpe.ByteBpe(RANKS).encode(pa.array(texts))
+    for i, text in enumerate(texts):
+        assert ids[offsets[i]:offsets[i + 1]].tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text

@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ladle.llm import similar
@@ -99,3 +100,18 @@ def test_rows_that_share_an_id_are_judged_by_their_own_text(spark):
     kept = [(r["doc_id"], r["text"]) for r in similar.drop_similar(docs).collect()]
     assert sorted(kept, key=str) == sorted(
         [(1, first), (2, second), (3, third), (0, fourth), (None, prose(5, 50)), (6, None), (6, None)], key=str)
+
+
+def test_sets_whose_names_share_a_half_keep_their_links(spark):
+    """Among many made-up texts some pairs agree in half the bits of their set's name; each still finds its near copy."""
+    rng = np.random.default_rng(12)
+    texts = [" ".join(f"w{n}" for n in row) for row in rng.integers(0, 5000, (220_000, 24)).tolist()]
+    hashes, sizes = similar.shingle_sets(pa.array(texts))
+    half = similar._set_ids(hashes, sizes).astype(np.uint32)
+    order = np.argsort(half)
+    pairs = order[np.flatnonzero(half[order][1:] == half[order][:-1])[:, None] + [0, 1]]
+    assert len(pairs)
+    docs = [(i, texts[t]) for i, t in enumerate(pairs.ravel().tolist())]
+    docs += [(1000 + i, t + " and more") for i, t in docs]
+    got = {r["doc_id"]: r["component_id"] for r in similar.group_similar(spark.createDataFrame(docs, "doc_id long, text string").coalesce(1)).collect()}
+    assert got == {i: i % 1000 for i, _ in docs}
