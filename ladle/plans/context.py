@@ -12,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ladle.operators import prepare
+from ladle.session import input_signature, shared_path
 from ladle.sources import tables
 
 
@@ -55,3 +56,8 @@ class Tables:
     @cached_property
     def joined_short(self) -> DataFrame:
         return prepare.short_reviews(self.joined)
+
+
+def popularity_table_path(spark: SparkSession, root: str) -> str:
+    """Where ``popularity_report`` stores the labelled recipe table of ``root``'s reviews as they are now."""
+    return shared_path(spark, "popularity", input_signature(spark, tables.table_path(root, "interactions")))

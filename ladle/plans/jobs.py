@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladle.operators import distributions, prepare, rankings, ratings, trends, users
-from ladle.plans.context import Tables
+from ladle.plans.context import Tables, popularity_table_path
 
 
 def clean_interactions(spark: SparkSession, root: str) -> DataFrame:
@@ -193,13 +193,6 @@ def count_rating_correlation(spark: SparkSession, root: str) -> DataFrame:
     return stats.count_rating_correlation(recipe_rating_stats(spark, root))
 
 
-def popularity_table_path(spark: SparkSession, root: str) -> str:
-    """Where ``popularity_report`` stores the labelled recipe table of ``root``'s reviews as they are now."""
-    from ladle.session import input_signature, shared_path
-    from ladle.sources.tables import table_path
-    return shared_path(spark, "popularity", input_signature(spark, table_path(root, "interactions")))
-
-
 def popularity_report(spark: SparkSession, root: str, labelled_path: str | None = None) -> DataFrame:
     """The one-row comparison; the labelled recipe table is stored at ``labelled_path``.
 
@@ -492,7 +485,7 @@ def recipe_version_history(spark: SparkSession, root: str) -> DataFrame:
         stored.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))))
 
 
-def recipe_index(spark: SparkSession, root: str) -> str:
+def _recipe_index(spark: SparkSession, root: str) -> str:
     """Path of the search index over ``root``'s recipes, built once per input snapshot."""
     from ladle.operators import search
     from ladle.session import input_signature, shared_path
@@ -507,4 +500,4 @@ def recipe_index(spark: SparkSession, root: str) -> str:
 def find_recipes(spark: SparkSession, root: str, max_minutes: int | None = 60, min_rating: float | None = 4.0,
                  ingredients: tuple[str, ...] = ("butter", "garlic")) -> DataFrame:
     from ladle.operators import search
-    return search.find_recipes(spark, recipe_index(spark, root), max_minutes, min_rating, ingredients)
+    return search.find_recipes(spark, _recipe_index(spark, root), max_minutes, min_rating, ingredients)
