@@ -111,9 +111,8 @@ def _shared_early(docs: DataFrame) -> DataFrame:
                 copies[np.unique(owners, return_index=True)[1]] = False
                 first[copies] = 0
                 place = np.arange(len(hashes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-                # Half of each hash is enough: a chance meeting only keeps a set in for longer.
-                keys = hashes[place < np.repeat(first, sizes)].astype(np.uint32)
-                bucket = keys % np.uint32(buckets)
+                keys = hashes[place < np.repeat(first, sizes)]
+                bucket = (keys % np.uint64(buckets)).astype(np.int64)
                 order = np.argsort(bucket, kind="stable")
                 counts = np.bincount(bucket, minlength=buckets)
                 used = np.flatnonzero(counts)
@@ -126,7 +125,7 @@ def _shared_early(docs: DataFrame) -> DataFrame:
         for batch in batches:
             keys += batch.column("keys").to_pylist()
             owners += batch.column("owners").to_pylist()
-        found, owner = np.frombuffer(b"".join(keys), np.uint32), np.frombuffer(b"".join(owners), np.int64)
+        found, owner = np.frombuffer(b"".join(keys), np.uint64), np.frombuffer(b"".join(owners), np.int64)
         order = np.lexsort((owner, found))
         found, owner = found[order], owner[order]
         new = np.ones(len(found), dtype=bool)
@@ -223,21 +222,16 @@ def _rare_tokens(sets: DataFrame) -> DataFrame:
         for batch in (part for whole in batches for part in slices(whole, "shingles")):
             cells = batch.column("shingles").to_pylist()
             sizes = np.array([len(c) // 8 for c in cells], dtype=np.int64)
-            # The upper half of each hash is enough: a chance meeting only adds a token.
-            keys = (np.frombuffer(b"".join(cells), np.uint64) >> np.uint64(32)).astype(np.uint32)
+            keys = np.frombuffer(b"".join(cells), np.uint64)
             owners = np.repeat(np.arange(len(sizes)), sizes)
-            new = np.ones(len(keys), dtype=bool)
-            new[1:] = (keys[1:] != keys[:-1]) | (owners[1:] != owners[:-1])
-            keys, owners = keys[new], owners[new]
-            # The number of different keys a set may hold before one must be shared with any set it links to.
-            info = np.stack([batch.column("set_id").to_numpy(), np.bincount(owners, minlength=len(sizes))
-                             - (sizes - _needed(sizes) + 1)], axis=1)
+            # Of its other shingles, a set shares one with any set it links to.
+            info = np.stack([batch.column("set_id").to_numpy(), _needed(sizes) - 1], axis=1)
             yield pa.RecordBatch.from_arrays(
-                _runs((keys % np.uint32(buckets)).astype(np.int64), owners, info, [keys], buckets),
+                _runs((keys % np.uint64(buckets)).astype(np.int64), owners, info, [keys], buckets),
                 ["bucket", "heads", "keys"])
 
     def count(batches):
-        owners, heads, (keys,) = _unpack(batches, [np.uint32])
+        owners, heads, (keys,) = _unpack(batches, [np.uint64])
         _, at, counts = np.unique(keys, return_inverse=True, return_counts=True)
         counts = np.minimum(counts[at], 2**32 - 1).astype(np.uint32)
         shared = counts > 1
@@ -248,7 +242,7 @@ def _rare_tokens(sets: DataFrame) -> DataFrame:
             ["bucket", "heads", "keys", "counts"])
 
     def choose(batches):
-        owners, heads, (keys, counts) = _unpack(batches, [np.uint32, np.uint32])
+        owners, heads, (keys, counts) = _unpack(batches, [np.uint64, np.uint32])
         ids, at = np.unique(heads[:, 0], return_inverse=True)
         later = np.zeros(len(ids), dtype=np.int64)
         later[at] = heads[:, 1]
@@ -262,7 +256,7 @@ def _rare_tokens(sets: DataFrame) -> DataFrame:
         left = np.cumsum(np.bincount(owners, minlength=len(ids)))[owners] - np.arange(len(keys))
         rare = left > later[owners]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(keys[rare].astype(np.int64)), pa.array(ids[owners[rare]])], ["token", "set_id"])
+            [pa.array(keys[rare].view(np.int64)), pa.array(ids[owners[rare]])], ["token", "set_id"])
 
     return (sets.select("set_id", "shingles").mapInArrow(deal, "bucket int, heads binary, keys binary")
             .repartition("bucket").mapInArrow(count, "bucket int, heads binary, keys binary, counts binary")
