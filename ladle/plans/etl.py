@@ -19,20 +19,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ladle.operators import ingredients, prepare, ratings, text, users
-from ladle.session import materialize, run_id
+from ladle.session import materialize, remove_own_folder, run_id
 from ladle.sources import store
 from ladle.sources.zipped import read_raw_exports
 
 
-def _remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder this run created (never a path given by the caller)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
-
-
 def build_text_store(spark: SparkSession, interactions: DataFrame, joined: DataFrame,
                      recipes: DataFrame, lexicon: DataFrame, stop_words: DataFrame, root: str,
                      n: int = 500) -> DataFrame:
@@ -77,7 +68,7 @@ def raw_to_parquet_etl(spark: SparkSession, interactions_csv: str, recipes_csv:
         }, root)
         build_text_store(spark, interactions, total, recipes, lexicon, stop_words, root)
     finally:
-        _remove_own_folder(spark, staging)
+        remove_own_folder(spark, staging)
     counts = [(name, df.count()) for name, df in store.read_tables(spark, root).items()]
     return spark.createDataFrame(counts, "table_name string, n_rows bigint")
 
