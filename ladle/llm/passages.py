@@ -1,4 +1,4 @@
-"""Passages that stand in a corpus more than once, found by joining equal windows.
+"""Passages that stand in a corpus more than once, found by grouping equal windows.
 
 Windows of 35 words are grouped by hash, and every one that occurs at two
 places or more is repeated. Neighbouring repeated windows that share a source
@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ladle.llm.tasks import sum_over_tasks
@@ -110,15 +110,43 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
                 keep = flags[one] & flags[two]
                 first, hashes = first[keep], hashes[keep]
                 text = words.text_of_word()[first]
+                key = part.column("_key").to_numpy()[text]
+                word = first - words.first[text]
+                meeting, source, known = _settle(hashes, key, word)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes.view(np.int64)), part.column("_key").take(pa.array(text)),
-                     pa.array((first - words.first[text]).astype(np.int32))], ["window", "_key", "word"])
-
-    places = _keyed(docs).select("_key", "text").mapInArrow(index, "window long, _key long, word int")
-    reference = (places.groupBy("window").agg(F.count("*").alias("n"), F.min("_key").alias("low"), F.max("_key").alias("high"))
-                 .where("n > 1").drop("n"))
-    return places.join(reference, "window").select(
-        "_key", "word", F.when(F.col("low") == F.col("_key"), F.col("high")).otherwise(F.col("low")).alias("source"))
+                    [pa.array(meeting.view(np.int64)), pa.array(key), pa.array(word.astype(np.int32)),
+                     pa.array(source, mask=~known)], ["meeting", "_key", "word", "source"])
+
+    places = _keyed(docs).select("_key", "text").mapInArrow(index, "meeting long, _key long, word int, source long")
+    same = Window.partitionBy("meeting")
+    low, high = F.min("_key").over(same), F.max("_key").over(same)
+    return (places.select("_key", "word", "source", F.count("*").over(same).alias("n"), low.alias("low"), high.alias("high"))
+            .where("source is not null or n > 1")
+            .select("_key", "word", F.coalesce("source", F.when(F.col("low") == F.col("_key"), F.col("high"))
+                                               .otherwise(F.col("low"))).alias("source")))
+
+
+def _settle(hashes: np.ndarray, key: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Find the windows that repeat among those at hand, so that few rows of a frequent one must meet.
+
+    Returns where each row goes to meet equal windows, another key that holds
+    its window, and whether there is one. The first row of equal ones stands
+    for them all at their common meeting; the others go to places of their own.
+    """
+    order = np.lexsort((key, hashes))
+    sorted_hashes = hashes[order]
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = sorted_hashes[1:] != sorted_hashes[:-1]
+    start = np.flatnonzero(new)
+    counts = np.diff(np.append(start, len(order)))
+    low = np.repeat(key[order[start]], counts)
+    high = np.repeat(key[order[start + counts - 1]], counts)
+    source, known, meeting = np.empty_like(key), np.zeros(len(key), dtype=bool), hashes.copy()
+    source[order] = np.where(low == key[order], high, low)
+    known[order] = np.repeat(counts > 1, counts)
+    others = order[~new]
+    meeting[others] = mix(mix(key[others].view(np.uint64)) + word[others].astype(np.uint64))
+    return meeting, source, known
 
 
 def repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
