@@ -71,7 +71,7 @@ def _repeated_anchors(docs: DataFrame, window: int) -> np.ndarray:
                     [pa.array(found.view(np.int64)), pa.array(np.minimum(counts, 2).astype(np.int8))], ["anchor", "places"])
 
     def flag(batches):
-        total = np.zeros(1 << _FLAG_BITS, dtype=np.int64)
+        total = np.zeros(1 << _FLAG_BITS, dtype=np.int8)
         for batch in batches:
             for place in _flag_places(batch.column("anchor").to_numpy().view(np.uint64)):
                 total[place] = 1

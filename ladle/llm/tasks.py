@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 # Arrays travel in pieces of this many entries, so that many tasks share the adding.
 _PIECE = 1 << 14
+_BATCH_PIECES = 32
 
 
 def sum_over_tasks(df: DataFrame, count: Callable[[Iterator[pa.RecordBatch]], np.ndarray],
@@ -22,10 +23,11 @@ def sum_over_tasks(df: DataFrame, count: Callable[[Iterator[pa.RecordBatch]], np
     def emit(batches):
         total = count(batches)
         at = [i for i in range(0, size, _PIECE) if total[i:i + _PIECE].any()]
-        if at:
+        # A few pieces at a time, so that a task holds hardly more than the array itself.
+        for some in (at[i:i + _BATCH_PIECES] for i in range(0, len(at), _BATCH_PIECES)):
             yield pa.RecordBatch.from_arrays([
-                pa.array([i // _PIECE for i in at], pa.int32()),
-                pa.array([total[i:i + _PIECE].astype(np.int64).tobytes() for i in at], pa.binary())],
+                pa.array([i // _PIECE for i in some], pa.int32()),
+                pa.array([total[i:i + _PIECE].astype(np.int64).tobytes() for i in some], pa.binary())],
                 ["piece", "counts"])
 
     def add(batches):
