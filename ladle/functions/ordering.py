@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ladle.functions.small import collect_small, join_small_nullsafe
-from ladle.session import ensure_checkpoint_dir
+from ladle.session import ensure_checkpoint_dir, materialize
 
 
 def ordered_prefix_sum(df: DataFrame, orders: Sequence[Column], weight: str, out: str,
@@ -73,9 +73,14 @@ def exact_quantiles(df: DataFrame, value: str, probs: Mapping[str, float],
     row in total without groups, with null quantiles when there are no
     values) holding ``n`` and one column per entry of ``probs``.
     """
+    return quantiles_of_counts(materialize(value_counts(df, value, group_cols)), value, probs, group_cols, max_groups)
+
+
+def quantiles_of_counts(counts: DataFrame, value: str, probs: Mapping[str, float],
+                        group_cols: Sequence[str] = (), max_groups: int | None = None) -> DataFrame:
+    """``exact_quantiles`` of values that ``value_counts`` has counted already."""
     g = list(group_cols)
-    vc = value_counts(df, value, g)
-    ranked = ordered_prefix_sum(vc, [F.col(value).asc()], "_c", "_before", group_cols=g)
+    ranked = ordered_prefix_sum(counts, [F.col(value).asc()], "_c", "_before", group_cols=g)
     if g:
         sizes = ranked.groupBy(*g).agg(F.sum("_c").alias("n"))
         ranked = join_small_nullsafe(ranked, sizes, g, known_rows=max_groups)

@@ -7,6 +7,9 @@ bin present, empty ones with count 0. Edges are either shared by all groups
 table joined back, broadcast behind a size check). Empty bins come from
 ``sequence(0, bins - 1)`` exploded per group, never from a cross join.
 
+Both reduce their input to counted distinct values first and store those, so
+the reviews or joins behind them are read once.
+
 Box: exact quantiles 0.25/0.5/0.75 with linear interpolation (see
 ``ladle.functions.ordering``), whiskers at the furthest values within 1.5 IQR
 (never inside the box), and the count of values beyond them.
@@ -19,10 +22,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ladle.functions.ordering import exact_quantiles
+from ladle.functions.ordering import quantiles_of_counts, value_counts
 from ladle.functions.small import collect_small, join_small_nullsafe
 from ladle.operators.prepare import JOIN_CLEAN_SQL, REVIEWS_SQL
 from ladle.operators.ratings import SPLIT_BY_MEDIAN_SQL
+from ladle.session import materialize
 
 
 def _bin_index(x: Column, lo: Column, width: Column, bins: int) -> Column:
@@ -43,7 +47,7 @@ def histogram(df: DataFrame, value: str, bins: int, group_cols: Sequence[str] =
     """
     g = list(group_cols)
     x = F.col(value)
-    vals = df.where(x.isNotNull() & ~F.isnan(x.cast("double"))).select(*g, value)
+    vals = materialize(value_counts(df, value, g))
     if per_group_edges and g:
         raw = vals.groupBy(*g).agg(F.min(x).cast("double").alias("_lo0"),
                                    F.max(x).cast("double").alias("_hi0"))
@@ -51,7 +55,7 @@ def histogram(df: DataFrame, value: str, bins: int, group_cols: Sequence[str] =
         bounds = raw.select(*g, lo.alias("_lo"), ((hi - lo) / bins).alias("_w"))
         binned = join_small_nullsafe(vals, bounds, g, known_rows=max_groups).withColumn(
             "bin", _bin_index(x, F.col("_lo"), F.col("_w"), bins))
-        counts = binned.groupBy(*g, "bin").agg(F.count(F.lit(1)).alias("count"))
+        counts = binned.groupBy(*g, "bin").agg(F.sum("_c").alias("count"))
         grid = bounds.select(*g, "_lo", "_w",
                              F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
         lo_c, w_c = F.col("_lo"), F.col("_w")
@@ -69,7 +73,7 @@ def histogram(df: DataFrame, value: str, bins: int, group_cols: Sequence[str] =
         w_v = (hi_v - lo_v) / bins
         lo_c, w_c = F.lit(lo_v), F.lit(w_v)
         binned = vals.withColumn("bin", _bin_index(x, lo_c, w_c, bins))
-        counts = binned.groupBy(*g, "bin").agg(F.count(F.lit(1)).alias("count"))
+        counts = binned.groupBy(*g, "bin").agg(F.sum("_c").alias("count"))
         seq = F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin")
         if g:
             grid = counts.select(*g).distinct().select(*g, seq)
@@ -87,22 +91,28 @@ def histogram(df: DataFrame, value: str, bins: int, group_cols: Sequence[str] =
 def box_summary(df: DataFrame, value: str, group_cols: Sequence[str] = (),
                 with_mean: bool = False, max_groups: int | None = None) -> DataFrame:
     """``*group_cols, [mean], n, q1, median, q3, whisker_lo, whisker_hi, n_outliers``."""
+    values = df.select(*group_cols, F.col(value).cast("double").alias("_x"))
+    return _box_of_counts(materialize(value_counts(values, "_x", group_cols)), group_cols, with_mean, max_groups)
+
+
+def _box_of_counts(vals: DataFrame, group_cols: Sequence[str], with_mean: bool, max_groups: int | None) -> DataFrame:
+    """``box_summary`` of the values ``_x``, each held ``_c`` times."""
     g = list(group_cols)
-    x = F.col(value)
-    vals = df.where(x.isNotNull() & ~F.isnan(x.cast("double"))).select(
-        *g, x.cast("double").alias("_x"))
-    quart = exact_quantiles(vals, "_x", {"q1": 0.25, "median": 0.5, "q3": 0.75}, g, max_groups)
+    quart = quantiles_of_counts(vals, "_x", {"q1": 0.25, "median": 0.5, "q3": 0.75}, g, max_groups)
     iqr = F.col("q3") - F.col("q1")
     fences = quart.select(*g, "n", "q1", "median", "q3",
                           (F.col("q1") - 1.5 * iqr).alias("_flo"),
                           (F.col("q3") + 1.5 * iqr).alias("_fhi"))
-    v = F.col("_x")
-    aggs = [F.min(F.when(v >= F.col("_flo"), v)).alias("_in_lo"),
-            F.max(F.when(v <= F.col("_fhi"), v)).alias("_in_hi"),
-            F.count_if((v < F.col("_flo")) | (v > F.col("_fhi"))).alias("n_outliers"),
-            F.avg(v).alias("mean")]
+    v, c = F.col("_x"), F.col("_c")
+
+    def spread(lo: Column, hi: Column) -> list[Column]:
+        return [F.min(F.when(v >= lo, v)).alias("_in_lo"), F.max(F.when(v <= hi, v)).alias("_in_hi"),
+                F.sum(F.when((v < lo) | (v > hi), c).otherwise(0)).alias("n_outliers"),
+                (F.sum(v * c) / F.sum(c)).alias("mean")]
+
     if g:
-        stats = join_small_nullsafe(vals, fences, g, known_rows=max_groups).groupBy(*g).agg(*aggs)
+        stats = (join_small_nullsafe(vals, fences, g, known_rows=max_groups)
+                 .groupBy(*g).agg(*spread(F.col("_flo"), F.col("_fhi"))))
         out = join_small_nullsafe(fences, stats, g, known_rows=max_groups)
     else:
         f = collect_small(fences)[0]
@@ -113,11 +123,7 @@ def box_summary(df: DataFrame, value: str, group_cols: Sequence[str] = (),
                                 F.lit(0).cast("long").alias("n_outliers"),
                                 F.lit(None).cast("double").alias("mean"))
         else:
-            lo_f, hi_f = F.lit(f["_flo"]), F.lit(f["_fhi"])
-            stats = vals.agg(F.min(F.when(v >= lo_f, v)).alias("_in_lo"),
-                             F.max(F.when(v <= hi_f, v)).alias("_in_hi"),
-                             F.count_if((v < lo_f) | (v > hi_f)).alias("n_outliers"),
-                             F.avg(v).alias("mean"))
+            stats = vals.agg(*spread(F.lit(f["_flo"]), F.lit(f["_fhi"])))
             out = stats.select(F.lit(f["n"]).cast("long").alias("n"),
                                F.lit(f["q1"]).cast("double").alias("q1"),
                                F.lit(f["median"]).cast("double").alias("median"),
@@ -138,13 +144,11 @@ def box_outliers(values: DataFrame, max_boxes: int | None = None) -> DataFrame:
     ``max_boxes`` is the number of boxes where it is known. Values are counted
     before they meet the whiskers.
     """
-    value = F.col("value").cast("double")
-    counts = (values.where(value.isNotNull() & ~F.isnan(value))
-              .groupBy("box", value.alias("value")).agg(F.count(F.lit(1)).alias("count")))
-    whiskers = box_summary(values, "value", ["box"], max_groups=max_boxes).select("box", "whisker_lo", "whisker_hi")
+    counts = materialize(value_counts(values.select("box", F.col("value").cast("double").alias("_x")), "_x", ["box"]))
+    whiskers = _box_of_counts(counts, ["box"], False, max_boxes).select("box", "whisker_lo", "whisker_hi")
     return (join_small_nullsafe(counts, whiskers, ["box"], known_rows=max_boxes)
-            .where((F.col("value") < F.col("whisker_lo")) | (F.col("value") > F.col("whisker_hi")))
-            .select("box", "value", "count"))
+            .where((F.col("_x") < F.col("whisker_lo")) | (F.col("_x") > F.col("whisker_hi")))
+            .select("box", F.col("_x").alias("value"), F.col("_c").alias("count")))
 
 
 def rating_box(reviews: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ladle.functions.small import bounded
 from ladle.operators.prepare import JOIN_CLEAN_SQL, JOIN_RAW_SQL
+from ladle.session import materialize
 
 REVIEW_TIE_BREAK = ["user_id", "recipe_id", "date", "review"]
 
@@ -85,17 +86,28 @@ def most_reviewed_order() -> list:
     return [F.desc("nb_reviews"), F.asc("recipe_id")]
 
 
-def ranked_most_reviewed(joined: DataFrame, n: int = 500) -> DataFrame:
+def joined_review_counts(reviews: DataFrame, valid_recipes: DataFrame) -> DataFrame:
+    """``recipe_id, nb_reviews``: the rows per recipe that ``join_clean`` would have.
+
+    Both sides are counted before they meet, so a recipe with any number of
+    reviews joins as one row. Repeated recipe ids multiply, as in the join.
+    """
+    written = reviews.groupBy("recipe_id").agg(F.count(F.lit(1)).alias("_reviews"))
+    listed = valid_recipes.groupBy("recipe_id").agg(F.count(F.lit(1)).alias("_versions"))
+    return written.join(listed, "recipe_id").select(
+        "recipe_id", (F.col("_reviews") * F.col("_versions")).alias("nb_reviews"))
+
+
+def ranked_most_reviewed(reviews: DataFrame, valid_recipes: DataFrame, n: int = 500) -> DataFrame:
     """``recipe_id, nb_reviews, ingredients, _rank`` of the ``n`` most reviewed recipes.
 
     Counting needs only the join key, so the ingredient texts are fetched
     afterwards for the ``n`` winners alone with a broadcast semi-join (at most
     ``n`` ids). Null ingredient texts are dropped after the top ``n`` is taken.
     """
-    counts = joined.groupBy("recipe_id").agg(F.count(F.lit(1)).alias("nb_reviews"))
-    top = top_rows(counts, most_reviewed_order(), n)
+    top = materialize(top_rows(joined_review_counts(reviews, valid_recipes), most_reviewed_order(), n))
     ids, _ = bounded(top.select("recipe_id"), known_rows=n)
-    texts = (joined.join(ids, "recipe_id", "left_semi")
+    texts = (valid_recipes.join(ids, "recipe_id", "left_semi")
              .groupBy("recipe_id").agg(F.min("ingredients").alias("ingredients")))
     texts, _ = bounded(texts, known_rows=n)
     return (top.join(texts, "recipe_id", "left")
@@ -103,9 +115,9 @@ def ranked_most_reviewed(joined: DataFrame, n: int = 500) -> DataFrame:
             .select("recipe_id", "nb_reviews", "ingredients", "_rank"))
 
 
-def most_reviewed_ingredients(joined: DataFrame, n: int = 500) -> DataFrame:
+def most_reviewed_ingredients(reviews: DataFrame, valid_recipes: DataFrame, n: int = 500) -> DataFrame:
     """``recipe_id, nb_reviews, ingredients`` of the ``n`` most reviewed recipes, in order."""
-    return ranked_most_reviewed(joined, n).orderBy("_rank").drop("_rank")
+    return ranked_most_reviewed(reviews, valid_recipes, n).orderBy("_rank").drop("_rank")
 
 
 def preview_table(spark: SparkSession, path: str, n: int = 10) -> DataFrame:

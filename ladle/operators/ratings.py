@@ -18,6 +18,7 @@ from ladle.functions.expressions import distinct_with_null, labelled_ranges, rat
 from ladle.functions.ordering import exact_quantiles
 from ladle.functions.small import collect_small
 from ladle.operators.prepare import JOIN_CLEAN_SQL, REVIEWS_SQL
+from ladle.session import materialize
 
 HIGH_GROUP = "High_Rating_Count"
 LOW_GROUP = "Low_Rating_Count"
@@ -96,8 +97,13 @@ def median_rating_count(recipe_stats: DataFrame) -> float | None:
 
 
 def split_by_median(recipe_stats: DataFrame, median: float | None = None) -> DataFrame:
-    """Add ``ab_group``: high when ``rating_count`` is strictly above the median."""
+    """Add ``ab_group``: high when ``rating_count`` is strictly above the median.
+
+    Without a given ``median`` the recipe table is stored once, since both the
+    median and the labels need it.
+    """
     if median is None:
+        recipe_stats = materialize(recipe_stats)
         median = median_rating_count(recipe_stats)
     above = F.col("rating_count") > F.lit(median) if median is not None else F.lit(False)
     label = F.when(above, F.lit(HIGH_GROUP)).otherwise(F.lit(LOW_GROUP))

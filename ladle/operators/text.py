@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from ladle.functions.ordering import next_in_order, ordered_prefix_sum
 from ladle.functions.small import collect_small, join_small
-from ladle.operators import rankings
+from ladle.operators import prepare, rankings
 from ladle.session import materialize
 
 # Recipe-site words dropped from the review vocabulary on top of the general
@@ -189,7 +189,7 @@ def corpus_name(name: str | None) -> str | None:
     return name if name in CORPORA else "best"
 
 
-def token_corpora(interactions: DataFrame, joined: DataFrame, vocab: Vocabulary,
+def token_corpora(interactions: DataFrame, valid_recipes: DataFrame, vocab: Vocabulary,
                   n: int | None = 500, corpus: str | None = None) -> DataFrame:
     """``corpus, pos, token`` for the best, worst and most-reviewed corpora.
 
@@ -210,13 +210,13 @@ def token_corpora(interactions: DataFrame, joined: DataFrame, vocab: Vocabulary,
             else:
                 parts.append(sequence_documents(interactions, vocab, "review", order, name, False))
     if "most" in wanted:
+        reviews = prepare.clean_interactions(interactions)
         if bounded:
-            docs = rankings.ranked_most_reviewed(joined, n)
+            docs = rankings.ranked_most_reviewed(reviews, valid_recipes, n)
             parts.append(sequence_documents(docs, vocab, "ingredients", rank, "most", True))
         else:
-            docs = (joined.groupBy("recipe_id")
-                    .agg(F.count(F.lit(1)).alias("nb_reviews"),
-                         F.min("ingredients").alias("ingredients"))
+            texts = valid_recipes.groupBy("recipe_id").agg(F.min("ingredients").alias("ingredients"))
+            docs = (rankings.joined_review_counts(reviews, valid_recipes).join(texts, "recipe_id")
                     .where(F.col("ingredients").isNotNull()))
             parts.append(sequence_documents(docs, vocab, "ingredients", rankings.most_reviewed_order(),
                                             "most", False))

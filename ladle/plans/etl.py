@@ -24,12 +24,12 @@ from ladle.sources import store
 from ladle.sources.zipped import read_raw_exports
 
 
-def build_text_store(spark: SparkSession, interactions: DataFrame, joined: DataFrame,
-                     recipes: DataFrame, lexicon: DataFrame, stop_words: DataFrame, root: str,
+def build_text_store(spark: SparkSession, interactions: DataFrame, recipes: DataFrame,
+                     lexicon: DataFrame, stop_words: DataFrame, root: str,
                      n: int = 500) -> DataFrame:
     """Store the three corpora and the ingredient counts; report ``item, n_rows``."""
     vocab = text.Vocabulary(lexicon, stop_words)
-    tokens = materialize(text.token_corpora(interactions, joined, vocab, n))
+    tokens = materialize(text.token_corpora(interactions, prepare.clean_recipes(recipes), vocab, n))
     counts = ingredients.ingredient_counts(ingredients.explode_ingredients(recipes))
     store.store_text_tables(tokens, counts, root)
     stored = store.read_text_tables(spark, root)
@@ -66,7 +66,7 @@ def raw_to_parquet_etl(spark: SparkSession, interactions_csv: str, recipes_csv:
             "proportion_s": ratings.five_star_share_by_steps(total),
             "user": users.user_features(total),
         }, root)
-        build_text_store(spark, interactions, total, recipes, lexicon, stop_words, root)
+        build_text_store(spark, interactions, recipes, lexicon, stop_words, root)
     finally:
         remove_own_folder(spark, staging)
     counts = [(name, df.count()) for name, df in store.read_tables(spark, root).items()]

@@ -133,7 +133,8 @@ def worst_reviews(spark: SparkSession, root: str, n: int = 500) -> DataFrame:
 
 
 def most_reviewed_ingredients(spark: SparkSession, root: str, n: int = 500) -> DataFrame:
-    return rankings.most_reviewed_ingredients(Tables(spark, root).joined, n)
+    t = Tables(spark, root)
+    return rankings.most_reviewed_ingredients(t.reviews, t.valid_recipes, n)
 
 
 def preview(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
@@ -231,9 +232,15 @@ def reviewer_retention(spark: SparkSession, root: str) -> DataFrame:
     return users.reviewer_retention(Tables(spark, root).reviews)
 
 
+def _stored_user_features(spark: SparkSession, root: str) -> DataFrame:
+    """The user table computed once: scaling, fitting and labelling all read it."""
+    from ladle.session import materialize
+    return materialize(user_features(spark, root))
+
+
 def standardize_features(spark: SparkSession, root: str) -> DataFrame:
     from ladle.operators import clustering
-    return clustering.standardize_features(user_features(spark, root))
+    return clustering.standardize_features(_stored_user_features(spark, root))
 
 
 def cluster_users(spark: SparkSession, root: str, k: int = 7, seed: int = 42,
@@ -251,14 +258,14 @@ def cluster_users(spark: SparkSession, root: str, k: int = 7, seed: int = 42,
     signature = input_signature(spark, table_path(root, "interactions"), table_path(root, "recipes"))
     target = shared_path(spark, "clusters", stable_key(signature, clustering.METHOD, str(k), str(seed), str(n_init)))
     if not path_exists(spark, f"{target}/_SUCCESS"):
-        labelled = clustering.cluster_users(user_features(spark, root), k=k, seed=seed, n_init=n_init)
+        labelled = clustering.cluster_users(_stored_user_features(spark, root), k=k, seed=seed, n_init=n_init)
         labelled.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
 
 def cluster_k_sweep(spark: SparkSession, root: str) -> DataFrame:
     from ladle.operators import clustering
-    return clustering.cluster_k_sweep(user_features(spark, root))
+    return clustering.cluster_k_sweep(_stored_user_features(spark, root))
 
 
 def attach_clusters(spark: SparkSession, root: str) -> DataFrame:
@@ -312,7 +319,7 @@ def token_corpora(spark: SparkSession, root: str, n: int | None = 500,
                   corpus: str | None = None) -> DataFrame:
     from ladle.operators import text
     t = Tables(spark, root)
-    return text.token_corpora(t.interactions, t.joined, _vocabulary(t), n, corpus)
+    return text.token_corpora(t.interactions, t.valid_recipes, _vocabulary(t), n, corpus)
 
 
 def first_tokens(spark: SparkSession, root: str, n: int = 50) -> DataFrame:
@@ -337,7 +344,7 @@ def _chunks_and_vocab(spark: SparkSession, root: str):
     from ladle.session import materialize
     t = Tables(spark, root)
     vocab = _vocabulary(t)
-    tokens = materialize(text.token_corpora(t.interactions, t.joined, vocab))
+    tokens = materialize(text.token_corpora(t.interactions, t.valid_recipes, vocab))
     chunks = materialize(text.chunk_tokens(tokens))
     return tokens, chunks, vocab
 
@@ -409,7 +416,7 @@ def build_text_store(spark: SparkSession, root: str, store_root: str | None = No
     signature = input_signature(spark, *[table_path(root, n) for n in
                                          ("interactions", "recipes", "lexicon", "stop_words")])
     target = store_root or shared_path(spark, "text_store", signature)
-    return build(spark, t.interactions, t.joined, t.recipes, t.lexicon, t.stop_words, target)
+    return build(spark, t.interactions, t.recipes, t.lexicon, t.stop_words, target)
 
 
 def _stream_paths(spark: SparkSession, name: str, root: str) -> tuple[str, str, str]:

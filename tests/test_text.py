@@ -46,13 +46,16 @@ def test_corpus_positions_are_gapless(spark, vocab):
         [(1, 10, None, 5, "onions and tomatoes"), (2, 10, None, 5, "the the"),
          (3, 10, None, 4, "cookies baked crispy"), (4, 11, None, 1, "soggy onions")],
         "user_id bigint, recipe_id bigint, date timestamp_ntz, rating bigint, review string")
-    joined = inter.withColumn("ingredients", F.lit("['onion', 'salt']"))
-    corp = text.token_corpora(inter, joined, vocab, n=3)
+    recipes = spark.createDataFrame([(10, "['onion', 'salt']"), (11, "['tomato']"), (12, "['cookie']")],
+                                    "recipe_id bigint, ingredients string")
+    corp = text.token_corpora(inter, recipes, vocab, n=3)
+    most = [r.token for r in corp.where("corpus = 'most'").orderBy("pos").collect()]
+    assert most == ["onion", "salt", "tomato"]
     best = [(r.pos, r.token) for r in corp.where("corpus = 'best'").orderBy("pos").collect()]
     assert best == [(0, "onion"), (1, "tomato"), (2, "cookie"), (3, "crispy")]
     worst = [r.token for r in corp.where("corpus = 'worst'").orderBy("pos").collect()]
     assert worst == ["soggy", "onion", "cookie", "crispy", "onion", "tomato"]
-    unbounded = text.token_corpora(inter, joined, vocab, n=None, corpus="best")
+    unbounded = text.token_corpora(inter, recipes, vocab, n=None, corpus="best")
     assert [(r.pos, r.token) for r in unbounded.orderBy("pos").collect()][:4] == best
     assert text.corpus_name("nonsense") == "best"
 
