@@ -59,7 +59,7 @@ def top_ingredients(recipes: DataFrame, n: int = 20) -> DataFrame:
     return ingredient_counts(explode_ingredients(recipes)).limit(n)
 
 
-_EXCLUDED_SQL = ", ".join("'" + w + "'" for w in EXCLUDED_INGREDIENTS)
+EXCLUDED_SQL = ", ".join("'" + w + "'" for w in EXCLUDED_INGREDIENTS)
 
 EXPLODE_INGREDIENTS_SQL = """
 SELECT id AS recipe_id,
@@ -69,7 +69,7 @@ FROM recipes WHERE ingredients IS NOT NULL
 
 INGREDIENT_COUNTS_SQL = f"""
 SELECT ingredients, CAST(count(*) AS BIGINT) AS count FROM ({EXPLODE_INGREDIENTS_SQL})
-WHERE ingredients NOT IN ({_EXCLUDED_SQL}) AND length(ingredients) >= 3
+WHERE ingredients NOT IN ({EXCLUDED_SQL}) AND length(ingredients) >= 3
 GROUP BY ingredients ORDER BY count DESC, ingredients
 """
 

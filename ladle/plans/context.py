@@ -61,3 +61,9 @@ class Tables:
 def popularity_table_path(spark: SparkSession, root: str) -> str:
     """Where ``popularity_report`` stores the labelled recipe table of ``root``'s reviews as they are now."""
     return shared_path(spark, "popularity", input_signature(spark, tables.table_path(root, "interactions")))
+
+
+def faulty_rows_path(spark: SparkSession, root: str) -> str:
+    """Where ``check_raw_exports`` stores the faulty rows of ``root``'s tables as they are now."""
+    return shared_path(spark, "faulty_rows", input_signature(
+        spark, tables.table_path(root, "interactions"), tables.table_path(root, "recipes")))

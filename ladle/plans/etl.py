@@ -9,7 +9,7 @@
 3. Write the ten tables, each step reading the stored result of the one
    before (``total`` feeds ``short``, the shares and the user features), so
    no join is computed twice.
-4. Build the text store, then remove this run's staging folder.
+4. Remove this run's staging folder, then build the text store.
 
 Rerunning replaces the stored tables with identical ones.
 """
@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ladle.operators import ingredients, prepare, ratings, text, users
+from ladle.operators.prepare import JOIN_CLEAN_SQL, JOIN_RAW_SQL, REVIEWS_SQL, VALID_RECIPES_SQL
 from ladle.session import materialize, remove_own_folder, run_id
 from ladle.sources import store
 from ladle.sources.zipped import read_raw_exports
@@ -38,9 +39,8 @@ def build_text_store(spark: SparkSession, interactions: DataFrame, recipes: Data
     return spark.createDataFrame(rows, "item string, n_rows bigint")
 
 
-def raw_to_parquet_etl(spark: SparkSession, interactions_csv: str, recipes_csv: str,
-                       lexicon: DataFrame, stop_words: DataFrame, root: str) -> DataFrame:
-    """Run the whole batch job; report ``table_name, n_rows`` of the stored tables."""
+def store_core_tables(spark: SparkSession, interactions_csv: str, recipes_csv: str, root: str) -> None:
+    """Steps 1 to 3: the ten tables of both exports, stored under ``root``."""
     raw_interactions, raw_recipes = read_raw_exports(spark, interactions_csv, recipes_csv)
     staging = f"{root.rstrip('/')}/_staging_{run_id()}"
     try:
@@ -66,28 +66,28 @@ def raw_to_parquet_etl(spark: SparkSession, interactions_csv: str, recipes_csv:
             "proportion_s": ratings.five_star_share_by_steps(total),
             "user": users.user_features(total),
         }, root)
-        build_text_store(spark, interactions, recipes, lexicon, stop_words, root)
     finally:
         remove_own_folder(spark, staging)
+
+
+def raw_to_parquet_etl(spark: SparkSession, interactions_csv: str, recipes_csv: str,
+                       lexicon: DataFrame, stop_words: DataFrame, root: str) -> DataFrame:
+    """Run the whole batch job; report ``table_name, n_rows`` of the stored tables."""
+    store_core_tables(spark, interactions_csv, recipes_csv, root)
+    raw = store.read_tables(spark, root, ["initial_interactions", "initial_recipes"])
+    build_text_store(spark, raw["initial_interactions"], raw["initial_recipes"], lexicon, stop_words, root)
     counts = [(name, df.count()) for name, df in store.read_tables(spark, root).items()]
     return spark.createDataFrame(counts, "table_name string, n_rows bigint")
 
 
-
-def _stored_counts_sql() -> str:
-    from ladle.operators.prepare import JOIN_CLEAN_SQL, JOIN_RAW_SQL, REVIEWS_SQL, VALID_RECIPES_SQL
-    from ladle.operators.ratings import FIVE_STAR_SHARE_BY_MINUTES_SQL, FIVE_STAR_SHARE_BY_STEPS_SQL
-    from ladle.operators.users import USER_FEATURES_SQL
-    parts = [("initial_interactions", "SELECT * FROM interactions"),
-             ("initial_recipes", "SELECT * FROM recipes"),
-             ("processed_interactions", REVIEWS_SQL), ("processed_recipes", VALID_RECIPES_SQL),
-             ("total_nt", JOIN_RAW_SQL), ("total", JOIN_CLEAN_SQL),
-             ("short", f"SELECT * FROM ({JOIN_CLEAN_SQL}) WHERE minutes <= 100"),
-             ("proportion_m", FIVE_STAR_SHARE_BY_MINUTES_SQL),
-             ("proportion_s", FIVE_STAR_SHARE_BY_STEPS_SQL), ("user", USER_FEATURES_SQL)]
-    return " UNION ALL ".join(
-        f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS n_rows FROM ({sql})"
-        for name, sql in parts)
+# Reference SQL (DuckDB) of each stored table, over views interactions and recipes.
+STORED_TABLES_SQL = {
+    "initial_interactions": "SELECT * FROM interactions", "initial_recipes": "SELECT * FROM recipes",
+    "processed_interactions": REVIEWS_SQL, "processed_recipes": VALID_RECIPES_SQL,
+    "total_nt": JOIN_RAW_SQL, "total": JOIN_CLEAN_SQL, "short": f"SELECT * FROM ({JOIN_CLEAN_SQL}) WHERE minutes <= 100",
+    "proportion_m": ratings.FIVE_STAR_SHARE_BY_MINUTES_SQL, "proportion_s": ratings.FIVE_STAR_SHARE_BY_STEPS_SQL,
+    "user": users.USER_FEATURES_SQL,
+}
 
 
 def _text_store_counts_sql() -> str:
@@ -101,5 +101,6 @@ def _text_store_counts_sql() -> str:
 
 
 # Reference SQL (DuckDB): row counts the batch job and the text store report.
-RAW_TO_PARQUET_ETL_SQL = _stored_counts_sql()
+RAW_TO_PARQUET_ETL_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS n_rows FROM ({sql})" for name, sql in STORED_TABLES_SQL.items())
 BUILD_TEXT_STORE_SQL = _text_store_counts_sql()

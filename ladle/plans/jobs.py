@@ -508,3 +508,30 @@ def find_recipes(spark: SparkSession, root: str, max_minutes: int | None = 60, m
                  ingredients: tuple[str, ...] = ("butter", "garlic")) -> DataFrame:
     from ladle.operators import search
     return search.find_recipes(spark, _recipe_index(spark, root), max_minutes, min_rating, ingredients)
+
+
+def ingredient_pairings(spark: SparkSession, root: str) -> DataFrame:
+    from ladle.operators import pairings
+    return pairings.ingredient_pairings(Tables(spark, root).recipes)
+
+
+def merge_ingredient_names(spark: SparkSession, root: str) -> DataFrame:
+    from ladle.operators import spellings
+    return spellings.merge_ingredient_names(explode_ingredients(spark, root))
+
+
+def category_profiles(spark: SparkSession, root: str) -> DataFrame:
+    from ladle.operators import categories
+    return categories.category_profiles(Tables(spark, root).valid_recipes)
+
+
+def check_raw_exports(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Count the problems of the raw tables; the faulty rows are stored at ``target``.
+
+    The default is ``context.faulty_rows_path``.
+    """
+    from ladle.plans import audit
+    from ladle.plans.context import faulty_rows_path
+    from ladle.sources.tables import load_table
+    return audit.check_raw_exports(load_table(spark, root, "interactions"), load_table(spark, root, "recipes"),
+                                   target or faulty_rows_path(spark, root))
