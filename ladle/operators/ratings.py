@@ -125,13 +125,13 @@ def segment_by_count(recipe_stats: DataFrame, edges: Sequence[int] = (10, 25, 50
 # Reference SQL (DuckDB) for the queries above.
 FIVE_STAR_SHARE_BY_MINUTES_SQL = f"""
 SELECT CAST(minutes AS BIGINT) AS minutes,
-       CAST(count_if(rating = 5) AS DOUBLE) / count(*) AS proportion_m
+       CAST(count(*) FILTER (rating = 5) AS DOUBLE) / count(*) AS proportion_m
 FROM ({JOIN_CLEAN_SQL}) WHERE minutes <= 100 GROUP BY minutes
 """
 
 FIVE_STAR_SHARE_BY_STEPS_SQL = f"""
 SELECT CAST(n_steps AS BIGINT) AS n_steps,
-       CAST(count_if(rating = 5) AS DOUBLE) / count(*) AS proportion_s
+       CAST(count(*) FILTER (rating = 5) AS DOUBLE) / count(*) AS proportion_s
 FROM ({JOIN_CLEAN_SQL}) WHERE n_steps <= 40 GROUP BY n_steps
 """
 
