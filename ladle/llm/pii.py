@@ -11,6 +11,7 @@ further identifiers, of the kind ``context``, and so are credentials.
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 import pyarrow as pa
@@ -107,6 +108,11 @@ def _fails_check(token: str) -> bool:
     return bool(_IP.fullmatch(token)) or 16 <= len(digits) <= 19 and not token.strip("0123456789 -")
 
 
+def _digest(value: str) -> str:
+    """Stands for a value of any length where values are compared."""
+    return hashlib.blake2b(value.encode(), digest_size=16).hexdigest()
+
+
 def _mentions(text: str, found: list[tuple[str, int, int]]) -> list[dict]:
     """Every token that could be an identifier, seeds included, with its patterns.
 
@@ -147,7 +153,7 @@ def _mentions(text: str, found: list[tuple[str, int, int]]) -> list[dict]:
     for a, b, seed, report in mentions:
         patterns = _patterns(text, a, b)
         if patterns or report:
-            out.append({"start": a, "end": b, "seed": seed, "report": report, "patterns": patterns, "value": text[a:b][:200]})
+            out.append({"start": a, "end": b, "seed": seed, "report": report, "patterns": patterns, "value": _digest(text[a:b])})
     return out
 
 

@@ -25,9 +25,8 @@ from ladle.llm.words import mix, range_hashes, slices
 
 # How strongly frequent pieces are preferred; 0 would make all segmentations alike.
 SHARPNESS = 0.75
-# Longer units are cut every so many bytes, which keeps their weights within a double's range.
-_UNIT_BYTES = 32
-_LONGEST_PIECE = 16
+# Longer units are cut about every so many bytes, between characters, which keeps their weights within a double's range.
+_UNIT_BYTES = 48
 _SPACE = 32
 
 
@@ -43,12 +42,13 @@ class Pieces:
                 bytes([int(model.id_to_piece(i)[3:5], 16)]) if model.is_byte(i) else \
                 model.id_to_piece(i).replace("▁", " ").encode()
             raw.append(text)
-            # Units have a space only at their start.
-            if 0 < len(text) <= _LONGEST_PIECE and b" " not in text[1:] and not model.is_byte(i):
+            # Units have spaces only at their start.
+            if text and b" " not in text.lstrip(b" ") and not model.is_byte(i):
                 usable.append(i)
         self.bytes = np.frombuffer(b"".join(raw), np.uint8)
         self.lengths = np.array([len(r) for r in raw])
         self.starts = np.cumsum(self.lengths) - self.lengths
+        self.sizes = np.unique(self.lengths[usable]).tolist()
         # Pieces are listed from frequent to rare, so the rank gives a weight as in Zipf's law.
         weights = (np.arange(len(usable)) + 3.0) ** -SHARPNESS
         order = np.array(usable)
@@ -83,7 +83,7 @@ def _lattice(pieces: Pieces, data: np.ndarray, starts: np.ndarray, ends: np.ndar
     size = [np.ones(n, dtype=np.int64)]
     ids = [pieces.byte_ids[unit_data]]
     weight = [np.full(n, pieces.byte_weight)]
-    for length in range(1, _LONGEST_PIECE + 1):
+    for length in pieces.sizes:
         end = np.flatnonzero(offset >= length - 1)
         hashes = range_hashes(unit_data, end - length + 1, end + 1)
         at = np.minimum(np.searchsorted(pieces.hashes, hashes), len(pieces.hashes) - 1)
@@ -113,7 +113,8 @@ def _lattice(pieces: Pieces, data: np.ndarray, starts: np.ndarray, ends: np.ndar
 def _sample(pieces: Pieces, data: np.ndarray, offsets: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Piece ids of all texts on end, and how many begin before each text."""
     cut = np.zeros(len(data) + 1, dtype=bool)
-    cut[np.flatnonzero(data == _SPACE)] = True
+    space = data == _SPACE
+    cut[:-1] = space & ~np.concatenate(([False], space[:-1]))
     cut[offsets] = True
     bounds = np.flatnonzero(cut)
     long = np.diff(bounds)
@@ -121,6 +122,8 @@ def _sample(pieces: Pieces, data: np.ndarray, offsets: np.ndarray, seeds: np.nda
         parts = -(-long // _UNIT_BYTES)
         bounds = np.append(np.repeat(bounds[:-1], parts) + (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts))
                            * _UNIT_BYTES, bounds[-1])
+        for _ in range(3):  # back to the first byte of a character
+            bounds[:-1] -= (data[bounds[:-1]] & 0xC0) == 0x80
     starts, ends = bounds[:-1], bounds[1:]
     _, kind, unit = np.unique(range_hashes(data, starts, ends), return_index=True, return_inverse=True)
     first, size, ids, shares = _lattice(pieces, data, starts[kind], ends[kind])

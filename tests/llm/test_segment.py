@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import sentencepiece
+from pyspark.sql import functions as F
 
 from ladle.llm import segment
 
@@ -44,3 +45,42 @@ def test_samples_follow_the_weights(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert segment.decode(segment.encode(docs, MODEL), MODEL).count() == 0
+
+
+def every_segmentation(model, data: bytes) -> dict[tuple, float]:
+    """All ways to spell ``data`` with the model's pieces, and the product of their weights."""
+    pieces = segment.load(MODEL)
+    weight = dict(zip(pieces.ids.tolist(), pieces.weights.tolist()))
+    ordinary = [i for i in range(model.get_piece_size()) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))]
+    assert sorted(weight) == ordinary
+    spelled = {i: model.id_to_piece(i).replace("▁", " ").encode() for i in ordinary}
+    found = [{(): 1.0}] + [{} for _ in data]
+    for end in range(1, len(data) + 1):
+        edges = [(i, s, weight[i]) for i, s in spelled.items() if data[:end].endswith(s)]
+        edges.append((int(pieces.byte_ids[data[end - 1]]), data[end - 1:end], pieces.byte_weight))
+        for i, s, w in edges:
+            found[end] |= {(*ids, i): w * v for ids, v in found[end - len(s)].items()}
+    return found[-1]
+
+
+def test_samples_follow_every_segmentation(spark):
+    model = sentencepiece.SentencePieceProcessor(model_file=MODEL)
+    for text in ("   né", "日本x"):
+        weights = every_segmentation(model, f" {text}".encode())
+        docs = spark.range(8000).select("id", F.lit(text).alias("text")).withColumnRenamed("id", "doc_id")
+        got = Counter(tuple(np.frombuffer(bytes(r["ids"]), "<i4").tolist()) for r in segment.encode(docs, MODEL).collect())
+        assert set(got) <= set(weights)
+        total = sum(weights.values())
+        for ids, w in weights.items():
+            p = w / total
+            assert abs(got[ids] / 8000 - p) < 5 * (p * (1 - p) / 8000) ** 0.5 + 1e-3
+
+
+def test_long_runs_keep_characters_whole(spark):
+    text = "日本" * 400 + " " * 300 + "ы" * 301
+    docs = spark.createDataFrame([(i, text[i:]) for i in range(3)], "doc_id long, text string")
+    pieces = segment.load(MODEL)
+    known = {int(i) for i in pieces.ids}
+    for row in segment.encode(docs, MODEL).collect():
+        ids = np.frombuffer(bytes(row["ids"]), "<i4").tolist()
+        assert sum(i not in known for i in ids) < len(ids) / 50  # bytes are drawn now and then, not forced by a cut
