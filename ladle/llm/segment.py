@@ -21,13 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ladle.llm.bpe import ragged
-from ladle.llm.words import mix, range_hashes, slices
+from ladle.llm.words import mix, range_hasher, range_hashes, slices
 
 # How strongly frequent pieces are preferred; 0 would make all segmentations alike.
 SHARPNESS = 0.75
 # Longer units are cut about every so many bytes, between characters, which keeps their weights within a double's range.
 _UNIT_BYTES = 48
 _SPACE = 32
+_FILTER_BITS = 20
 
 
 class Pieces:
@@ -54,13 +55,23 @@ class Pieces:
         order = np.array(usable)
         hashes = range_hashes(self.bytes, self.starts[order], self.starts[order] + self.lengths[order])
         by_hash = np.argsort(hashes)
-        self.hashes, self.ids, self.weights = hashes[by_hash], order[by_hash], weights[by_hash]
-        self.byte_ids = np.zeros(256, dtype=np.int64)
+        self.hashes, self.ids, self.weights = hashes[by_hash], order[by_hash].astype(np.int32), weights[by_hash]
+        self._maybe = np.zeros(1 << _FILTER_BITS, dtype=bool)
+        self._maybe[hashes >> np.uint64(64 - _FILTER_BITS)] = True
+        self.byte_ids = np.zeros(256, dtype=np.int32)
         for i in range(model.get_piece_size()):
             if model.is_byte(i):
                 self.byte_ids[raw[i][0]] = i
         self.byte_weight = weights[-1] / 10
 
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the hashes are pieces, and the places of these in ``ids`` and ``weights``."""
+        # Most strings are no pieces, and a look at a small table tells so for nearly all of them.
+        some = np.flatnonzero(self._maybe[hashes >> np.uint64(64 - _FILTER_BITS)])
+        at = np.minimum(np.searchsorted(self.hashes, hashes[some]), len(self.hashes) - 1)
+        hit = self.hashes[at] == hashes[some]
+        return some[hit], at[hit]
+
 
 @lru_cache(maxsize=2)
 def load(model_file: str) -> Pieces:
@@ -71,43 +82,51 @@ def _lattice(pieces: Pieces, data: np.ndarray, starts: np.ndarray, ends: np.ndar
     """Edges into every position of the given units.
 
     Position ``first[u] + j`` is the one after byte j of unit u. Returns
-    first, the edges' lengths and ids ordered by the position they end at, and
-    the running sum of their shares, in which position p covers [p, p + 1).
+    first, the edges' lengths and ids ordered by the position they end at,
+    each position's last edge, and the share that the edges before each one
+    have at its position. A position's first edge has -1 there.
     """
     lengths = ends - starts
     first = np.cumsum(lengths) - lengths
     unit_data = data[ragged(starts, lengths)]
     n = len(unit_data)
-    offset = np.arange(n) - np.repeat(first, lengths)
-    to = [np.arange(n)]
-    size = [np.ones(n, dtype=np.int64)]
+    offset = (np.arange(n) - np.repeat(first, lengths)).astype(np.uint16)
+    to = [np.arange(n, dtype=np.int32)]
+    size = [np.ones(n, dtype=np.int32)]
     ids = [pieces.byte_ids[unit_data]]
     weight = [np.full(n, pieces.byte_weight)]
+    hash_of = range_hasher(unit_data)
+    end = to[0]
     for length in pieces.sizes:
-        end = np.flatnonzero(offset >= length - 1)
-        hashes = range_hashes(unit_data, end - length + 1, end + 1)
-        at = np.minimum(np.searchsorted(pieces.hashes, hashes), len(pieces.hashes) - 1)
-        hit = pieces.hashes[at] == hashes
+        end = end[offset[end] >= length - 1]
+        hit, at = pieces.find(hash_of(end - (length - 1), end + 1))
         to.append(end[hit])
-        size.append(np.full(hit.sum(), length))
-        ids.append(pieces.ids[at[hit]])
-        weight.append(pieces.weights[at[hit]])
+        size.append(np.full(len(hit), length, dtype=np.int32))
+        ids.append(pieces.ids[at])
+        weight.append(pieces.weights[at])
     to, size, ids, weight = map(np.concatenate, (to, size, ids, weight))
 
     # Forward filtering, one byte offset at a time over all units.
     reach = np.zeros(n)
-    by_offset = np.argsort(offset[to], kind="stable")
-    cuts = np.searchsorted(offset[to][by_offset], np.arange(offset.max() + 2)) if n else [0]
-    for a, b in zip(cuts[:-1], cuts[1:]):
+    offset = offset[to]
+    by_offset = np.argsort(offset, kind="stable")
+    cuts = np.concatenate([[0], np.cumsum(np.bincount(offset))])
+    for at, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
         edges = by_offset[a:b]
-        begin = to[edges] - size[edges]
-        from_start = size[edges] == offset[to[edges]] + 1
-        weight[edges] *= np.where(from_start, 1.0, reach[begin])
-        np.add.at(reach, to[edges], weight[edges])
+        end, length = to[edges], size[edges]
+        total = weight[edges] * np.where(length == at + 1, 1.0, reach[end - length])
+        weight[edges] = total
+        np.add.at(reach, end, total)
     order = np.argsort(to, kind="stable")
     to, size, ids = to[order], size[order], ids[order]
-    shares = np.cumsum(weight[order] / reach[to])
-    return first, size, ids, shares
+    last = np.cumsum(np.bincount(to, minlength=n)) - 1
+    opening = np.concatenate([[0], last[:-1] + 1]) if n else last
+    # Taken from each position's own start: over a whole slice, rounding adds up to more than a rare edge's share.
+    shares = weight[order] / reach[to]
+    before = np.cumsum(shares) - shares
+    before -= before[opening][to]
+    before[opening] = -1
+    return first, size, ids, last, before
 
 
 def _sample(pieces: Pieces, data: np.ndarray, offsets: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -126,7 +145,7 @@ def _sample(pieces: Pieces, data: np.ndarray, offsets: np.ndarray, seeds: np.nda
             bounds[:-1] -= (data[bounds[:-1]] & 0xC0) == 0x80
     starts, ends = bounds[:-1], bounds[1:]
     _, kind, unit = np.unique(range_hashes(data, starts, ends), return_index=True, return_inverse=True)
-    first, size, ids, shares = _lattice(pieces, data, starts[kind], ends[kind])
+    first, size, ids, last, before = _lattice(pieces, data, starts[kind], ends[kind])
 
     chosen = np.full(len(data), -1, dtype=np.int32)
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
@@ -138,11 +157,12 @@ def _sample(pieces: Pieces, data: np.ndarray, offsets: np.ndarray, seeds: np.nda
         here = at[left] - 1
         owner = text[here]
         draw = (mix(seeds[owner] + mix((here - offsets[owner]).astype(np.uint64))) >> np.uint64(11)) * 2.0 ** -53
-        position = here + shift[left]
-        edge = np.minimum(np.searchsorted(shares, position + draw), len(shares) - 1)
-        # Rounding of the running sum must not lead to a neighbour's edge.
-        low, high = np.searchsorted(shares, position + 1e-9), np.searchsorted(shares, position + 1 - 1e-6)
-        edge = np.clip(edge, low, high)
+        # Long pieces come last and are drawn most, so few draws have to go on to the edge before.
+        edge = last[here + shift[left]]
+        more = np.flatnonzero(before[edge] >= draw)
+        while len(more):
+            edge[more] -= 1
+            more = more[before[edge[more]] >= draw[more]]
         begin = at[left] - size[edge]
         chosen[begin] = ids[edge]
         at[left] = begin

@@ -10,7 +10,7 @@ process; 64 bits make a chance collision between the words of one corpus of
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -58,14 +58,16 @@ def _powers(base: np.uint64, n: int) -> tuple[np.ndarray, np.ndarray]:
     return known
 
 
-def _run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: np.uint64) -> np.ndarray:
-    """A polynomial hash of ``values[start:end]`` for every pair, from one running sum."""
-    if not len(starts):
-        return np.zeros(0, dtype=np.uint64)
+def _run_hasher(values: np.ndarray, base: np.uint64) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that gives a polynomial hash of ``values[start:end]`` for every pair, from one running sum."""
     powers, inverses = _powers(base, len(values) + 1)
     total = np.zeros(len(values) + 1, dtype=np.uint64)
     np.cumsum(values * powers[: len(values)], out=total[1:])
-    return mix((total[ends] - total[starts]) * inverses[starts])
+    return lambda starts, ends: mix((total[ends] - total[starts]) * inverses[starts])
+
+
+def _run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: np.uint64) -> np.ndarray:
+    return _run_hasher(values, base)(starts, ends) if len(starts) else np.zeros(0, dtype=np.uint64)
 
 
 def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -73,6 +75,11 @@ def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return _run_hashes(_BYTE_CODES[data], starts, ends, _BASE)
 
 
+def range_hasher(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """``range_hashes`` for many calls over the same bytes."""
+    return _run_hasher(_BYTE_CODES[data], _BASE)
+
+
 @dataclass
 class Words:
     """The words of a run of texts.

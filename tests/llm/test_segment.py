@@ -10,6 +10,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 from ladle.llm import segment
+from ladle.llm.bpe import ragged
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
@@ -84,3 +85,12 @@ def test_long_runs_keep_characters_whole(spark):
     for row in segment.encode(docs, MODEL).collect():
         ids = np.frombuffer(bytes(row["ids"]), "<i4").tolist()
         assert sum(i not in known for i in ids) < len(ids) / 50  # bytes are drawn now and then, not forced by a cut
+
+
+def test_smallest_draws_stay_at_their_position(monkeypatch):
+    # So many different words that a running sum over all of them would be off by more than these draws.
+    data = np.frombuffer("".join(f" {i * 7919:x}{'aeiou'[i % 5]}n" for i in range(150_000)).encode(), np.uint8)
+    monkeypatch.setattr(segment, "mix", lambda values: np.full_like(values, 1 << 20))
+    pieces = segment.load(MODEL)
+    ids, _ = segment._sample(pieces, data, np.array([0, len(data)]), np.zeros(1, np.uint64))
+    assert pieces.bytes[ragged(pieces.starts[ids], pieces.lengths[ids])].tobytes() == data.tobytes()
