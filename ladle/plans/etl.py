@@ -2,14 +2,14 @@
 
 1. Read both exports from CSV (or zipped CSV when a plain file is missing),
    binding columns by header name.
-2. Convert them to Parquet in a staging folder of this run. This write parses
-   every field, so an unparseable date fails the run here, before any output
-   table is touched; later steps read the fast columnar copy instead of
-   re-parsing CSV.
+2. Parse every field once without storing anything, so that an unparseable
+   date fails the run before any output table is touched.
 3. Write the ten tables, each step reading the stored result of the one
-   before (``total`` feeds ``short``, the shares and the user features), so
-   no join is computed twice.
-4. Remove this run's staging folder, then build the text store.
+   before (``total_nt`` feeds ``total``, which feeds ``short``, the shares and
+   the user features), so the tables are joined only once. The join sorts by
+   recipe: its rows repeat the recipes' long texts, and repetitions that lie
+   side by side take hardly any space.
+4. Build the text store.
 
 Rerunning replaces the stored tables with identical ones.
 """
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ladle.operators import ingredients, prepare, ratings, text, users
 from ladle.operators.prepare import JOIN_CLEAN_SQL, JOIN_RAW_SQL, REVIEWS_SQL, VALID_RECIPES_SQL
-from ladle.session import materialize, remove_own_folder, run_id
+from ladle.session import materialize
 from ladle.sources import store
 from ladle.sources.zipped import read_raw_exports
 
@@ -42,32 +42,26 @@ def build_text_store(spark: SparkSession, interactions: DataFrame, recipes: Data
 def store_core_tables(spark: SparkSession, interactions_csv: str, recipes_csv: str, root: str) -> None:
     """Steps 1 to 3: the ten tables of both exports, stored under ``root``."""
     raw_interactions, raw_recipes = read_raw_exports(spark, interactions_csv, recipes_csv)
-    staging = f"{root.rstrip('/')}/_staging_{run_id()}"
-    try:
-        store.write_table(raw_interactions, staging, "initial_interactions")
-        store.write_table(raw_recipes, staging, "initial_recipes")
-        staged = store.read_tables(spark, staging, ["initial_interactions", "initial_recipes"])
-        interactions, recipes = staged["initial_interactions"], staged["initial_recipes"]
-        store.write_tables({
-            "initial_interactions": interactions,
-            "initial_recipes": recipes,
-            "processed_interactions": prepare.clean_interactions(interactions),
-            "processed_recipes": prepare.clean_recipes(recipes),
-            "total_nt": prepare.join_raw(interactions, recipes),
-        }, root)
-        stored = store.read_tables(spark, root, ["processed_interactions", "processed_recipes"])
-        store.write_table(prepare.join_clean(stored["processed_interactions"],
-                                             stored["processed_recipes"]), root, "total")
-        total = store.read_tables(spark, root, ["total"])["total"]
-        store.write_table(prepare.short_reviews(total), root, "short")
-        short = store.read_tables(spark, root, ["short"])["short"]
-        store.write_tables({
-            "proportion_m": ratings.five_star_share_by_minutes(short),
-            "proportion_s": ratings.five_star_share_by_steps(total),
-            "user": users.user_features(total),
-        }, root)
-    finally:
-        remove_own_folder(spark, staging)
+    for raw in (raw_interactions, raw_recipes):
+        raw.write.format("noop").mode("overwrite").save()
+    store.write_tables({"initial_interactions": raw_interactions, "initial_recipes": raw_recipes}, root)
+    interactions, recipes = store.read_tables(spark, root, ["initial_interactions", "initial_recipes"]).values()
+    store.write_tables({
+        "processed_interactions": prepare.clean_interactions(interactions),
+        "processed_recipes": prepare.clean_recipes(recipes),
+        "total_nt": prepare.join_raw(interactions, recipes.hint("merge")),
+    }, root)
+    joined = store.read_tables(spark, root, ["total_nt"])["total_nt"]
+    # Cleaning the joined rows leaves the same ones as joining the cleaned tables.
+    store.write_table(prepare.clean_recipes(prepare.clean_interactions(joined)), root, "total")
+    total = store.read_tables(spark, root, ["total"])["total"]
+    store.write_table(prepare.short_reviews(total), root, "short")
+    short = store.read_tables(spark, root, ["short"])["short"]
+    store.write_tables({
+        "proportion_m": ratings.five_star_share_by_minutes(short),
+        "proportion_s": ratings.five_star_share_by_steps(total),
+        "user": users.user_features(total),
+    }, root)
 
 
 def raw_to_parquet_etl(spark: SparkSession, interactions_csv: str, recipes_csv: str,

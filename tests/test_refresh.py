@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from ladle.plans import refresh
+from ladle.plans.etl import store_core_tables
+from ladle.sources import store
 from ladle.sources.csv import write_csv
 
 
@@ -55,3 +57,22 @@ def test_rows_compare_as_often_as_they_occur(spark):
     assert refresh.compare_rows(former, later) == (4, 5, 3, 2)
     repeated = spark.createDataFrame([("x",)] * 5 + [(None,)] * 2, "t string")
     assert refresh.compare_rows(repeated, repeated.limit(3)) == (7, 3, 0, 4)
+
+
+def test_joined_tables_hardly_repeat_the_recipes_texts(spark, scratch):
+    # Made-up recipes with long texts that do not compress, each reviewed five times.
+    recipes = spark.range(3000).selectExpr(
+        "int(id) id", "concat_ws(' ', transform(sequence(1, 40), i -> sha2(string(id * 100 + i), 256))) name", "30 minutes",
+        "'2009-01-01' submitted", "3 n_steps", "'[]' ingredients")
+    reviews = spark.range(15000).selectExpr("int(id) user_id", "int(id % 3000) recipe_id", "'2010-01-01' date", "5 rating", "'good' review")
+    write_csv(reviews.repartition(2), f"{scratch}/i.csv")
+    write_csv(recipes.repartition(2), f"{scratch}/r.csv")
+    store_core_tables(spark, f"{scratch}/i.csv", f"{scratch}/r.csv", f"{scratch}/stored")
+
+    def size(name):
+        files = spark.read.format("binaryFile").load(f"{scratch}/stored/{name}")
+        return files.agg({"length": "sum"}).first()[0]
+
+    assert store.read_tables(spark, f"{scratch}/stored")["total"].count() == 15000
+    for name in ("total_nt", "total", "short"):
+        assert size(name) < 1.5 * (size("initial_recipes") + size("initial_interactions"))
