@@ -52,16 +52,20 @@ def _same(a: Column, b: Column, tolerance: float) -> Column:
     return a.eqNullSafe(b) | F.coalesce(near, F.lit(False))
 
 
+def _computed(table: DataFrame) -> list[str]:
+    return [c for c, kind in table.dtypes if kind == "double"]
+
+
 def _row_counts(table: DataFrame, n: str, doubles: str) -> DataFrame:
     """Equal rows counted under a 128-bit hash of all columns but computed doubles.
 
     Missing columns hash like nulls.
     """
-    computed = [c for c, kind in table.dtypes if kind == "double"]
+    computed = _computed(table)
     exact = F.struct(*[F.col(f"`{c}`").cast("string").alias(c) for c in sorted(table.columns) if c not in computed])
     values = F.array(*[F.col(f"`{c}`") for c in sorted(computed)]).cast("array<double>")
     return (table.select(F.unhex(F.md5(F.to_json(exact))).alias("row"), values.alias("values"))
-            .groupBy("row").agg(F.count(F.lit(1)).alias(n), F.min("values").alias(doubles)))
+            .groupBy("row").agg(F.count(F.lit(1)).alias(n), *([F.min("values").alias(doubles)] if doubles else [])))
 
 
 def compare_rows(former: DataFrame, later: DataFrame, tolerance: float = 1e-9) -> tuple[int, int, int, int]:
@@ -71,10 +75,13 @@ def compare_rows(former: DataFrame, later: DataFrame, tolerance: float = 1e-9) -
     differ by the relative ``tolerance``; a table that has some must have a key
     among its other columns.
     """
-    both = _row_counts(former, "before", "old").join(_row_counts(later, "after", "new"), "row", "full_outer")
+    old, new = ("old", "new") if _computed(former) or _computed(later) else ("", "")
+    both = _row_counts(former, "before", old).join(_row_counts(later, "after", new), "row", "full_outer")
     before, after = F.coalesce("before", F.lit(0)), F.coalesce("after", F.lit(0))
-    close = F.forall(F.arrays_zip("old", "new"), lambda v: _same(v["old"], v["new"], tolerance))
-    kept = F.when(F.coalesce(close, F.lit(False)), F.least(before, after)).otherwise(0)
+    kept = F.least(before, after)
+    if old:
+        close = F.forall(F.arrays_zip("old", "new"), lambda v: _same(v["old"], v["new"], tolerance))
+        kept = F.when(F.coalesce(close, F.lit(False)), kept).otherwise(0)
     totals = both.agg(F.sum(before), F.sum(after), F.sum(after - kept), F.sum(before - kept)).first()
     return tuple(t or 0 for t in totals)
 
@@ -90,8 +97,11 @@ def refresh_tables(spark: SparkSession, interactions_csv: str, recipes_csv: str,
     try:
         store_core_tables(spark, interactions_csv, recipes_csv, target)
         later = store.read_tables(spark, target)
-        former = read_version(spark, root, finished[-1]) if finished else {name: df.limit(0) for name, df in later.items()}
-        report = [(name, *compare_rows(former[name], later[name])) for name in store.CORE_TABLES]
+        if finished:
+            former = read_version(spark, root, finished[-1])
+            report = [(name, *compare_rows(former[name], later[name])) for name in store.CORE_TABLES]
+        else:
+            report = [(name, 0, n, n, 0) for name, n in ((name, later[name].count()) for name in store.CORE_TABLES)]
     except BaseException:
         remove_own_folder(spark, target)
         raise
