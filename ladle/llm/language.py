@@ -1,18 +1,25 @@
 """Language-model scores from a hashed maximum-entropy model.
 
-The probability of a word has two factors: that of its class after the three
-classes before it, and its own within the class. The first is a softmax whose
-weights belong to hashed features of the history: n-grams of the last classes
-and pairs that skip one. They are trained by gradient steps that Spark spreads
-over the histories. The second follows from the words' counts.
-
-Frequent words, and for all others their last two bytes, are sorted into
-classes by the words that stand next to them. All counts come from the whole
-training part of the corpus.
+A word is chosen in steps: first its class, then the word itself within the
+class. Every choice is a run of two-way decisions down a tree with frequent
+words near the top, so the probabilities of all words add up to one.
+
+1. The probability of a class after the three classes before it is a softmax
+   whose weights belong to hashed features of these classes.
+2. Every decision of the tree, above and within the classes, is then weighted by
+   hashed features of the words before it: the last one, the last two, and the
+   one that stands two places back. Their weights come from
+   iterative scaling: what followed a feature against what the model expected.
+   The table of weights grows with the corpus.
+
+Spark counts both over all training documents and adds the counts up on the
+executors. Frequent words, and for all others their last two bytes, are sorted
+into classes by the words that stand next to them.
 """
 
 from __future__ import annotations
 
+import heapq
 import zlib
 from dataclasses import dataclass
 
@@ -36,6 +43,17 @@ FEATURE_BITS = 13
 STEPS = 16
 # Pull of each weight towards 0, which keeps rare histories from being learned by heart.
 PRIOR = 4.0
+# Rounds of iterative scaling over all training words; each reads the corpus once.
+ROUNDS = 1
+# Added to what followed a feature and to what was expected, which mutes rare features.
+SMOOTHING = 1.0
+# Gradients and expectations are added up as whole numbers of these fractions, so that their order makes no difference.
+_GRADIENT_UNIT = 2.0 ** -20
+_UNIT = 2.0 ** -9
+_FEATURES = 3
+_SLOTS_PER_PIECE = 1 << 14
+_GROUP = 16
+_CHUNK_WORDS = 1 << 14
 _END = np.uint64(0x5851F42D4C957F2D)
 
 
@@ -181,7 +199,7 @@ def train_classes(docs: DataFrame, vocabulary: Vocabulary, steps: int = STEPS) -
     weights = np.zeros((1 << FEATURE_BITS, CLASSES))
 
     def gradient(batches):
-        slope, bend = np.zeros((2, 1 << FEATURE_BITS, CLASSES))
+        slope, bend = total = np.zeros((2, 1 << FEATURE_BITS, CLASSES))
         for batch in batches:
             rows = features[batch.column("history").to_numpy()]
             y = np.frombuffer(b"".join(batch.column("counts").to_pylist()), np.int64).reshape(-1, CLASSES)
@@ -189,14 +207,11 @@ def train_classes(docs: DataFrame, vocabulary: Vocabulary, steps: int = STEPS) -
             for f in rows.T:
                 np.add.at(slope, f, y - n * p)
                 np.add.at(bend, f, n * p * (1 - p))
-        yield pa.RecordBatch.from_arrays([pa.array([slope.astype(np.float32).tobytes()]), pa.array([bend.astype(np.float32).tobytes()])],
-                                         ["slope", "bend"])
+        return np.rint(total.ravel() / _GRADIENT_UNIT).astype(np.int64)
 
     if len(used):
         for _ in range(steps):
-            parts = counts.mapInArrow(gradient, "slope binary, bend binary").toArrow()
-            slope, bend = (sum(np.frombuffer(x, np.float32).astype(float) for x in parts[c].to_pylist()).reshape(weights.shape)
-                           for c in ("slope", "bend"))
+            slope, bend = sum_over_tasks(counts, gradient, 2 * weights.size).reshape(2, *weights.shape) * _GRADIENT_UNIT
             # A step per weight along its slope; as many features act together as a history has.
             weights = weights + np.clip((slope - PRIOR * weights) / (features.shape[1] * bend + PRIOR), -0.5, 0.5)
     return np.log10(_softmax(weights, features))
@@ -218,6 +233,198 @@ def _events(vocabulary: Vocabulary, tokens: Tokens) -> tuple[np.ndarray, np.ndar
     return code, at, classes
 
 
+class Tree:
+    """The two-way decisions that lead to every frequent word, and to the other words of each class.
+
+    Leaf ``i`` is the frequent word ``i``; the last ``CLASSES`` leaves stand for
+    all other words of a class. The first decisions choose the class.
+    """
+
+    def __init__(self, vocabulary: Vocabulary, rest: np.ndarray, after: np.ndarray):
+        mass = np.concatenate([vocabulary.counts + 0.5, rest])
+        classes = np.concatenate([vocabulary.classes[vocabulary.items], np.arange(CLASSES)])
+        n = len(mass)
+        above, right = np.zeros(2 * n - 1, np.int64), np.zeros(2 * n - 1, np.int64)
+        odds = np.zeros(n - 1)
+        inner = n - 1  # numbered downwards, so that the decisions between classes come first
+
+        def join(nodes: list[tuple[float, int]]) -> tuple[float, int]:
+            """Put the two lightest nodes under a new one until one is left."""
+            nonlocal inner
+            heapq.heapify(nodes)
+            while len(nodes) > 1:
+                (a, i), (b, j) = heapq.heappop(nodes), heapq.heappop(nodes)
+                inner -= 1
+                above[[i, j]], right[j], odds[inner] = inner, 1, np.log(b / a)
+                heapq.heappush(nodes, (a + b, n + inner))
+            return nodes[0]
+
+        order = np.argsort(classes, kind="stable")
+        groups = np.split(order, np.cumsum(np.bincount(classes, minlength=CLASSES))[:-1])
+        tops = [join(list(zip(mass[g].tolist(), g.tolist()))) for g in groups]
+        join(list(tops))
+
+        # Decisions are kept in groups of four levels. The weights that a feature has for a group
+        # lie side by side, since one word's decisions use several of them.
+        up, side = above[n:].tolist(), right[n:].tolist()
+        group, place = [0] * (n - 1), [1] * (n - 1)
+        for i in range(1, n - 1):
+            below = 2 * place[up[i]] + side[i]
+            group[i], place[i] = (group[up[i]], below) if below < _GROUP else (i, 1)
+        codes = (mix(np.array(group, dtype=np.uint64) + np.uint64(1)) >> np.uint64(32)).astype(np.uint32)
+
+        # Every leaf's decisions, each as twice its number, plus 1 to the right.
+        leaf, at, leaves, steps = np.arange(n), np.arange(n), [], []
+        while len(at):
+            leaves.append(leaf)
+            steps.append(2 * above[at] + right[at])
+            more = above[at] > 0
+            leaf, at = leaf[more], n + above[at][more]
+        leaves = np.concatenate(leaves)
+        steps = np.concatenate(steps)[np.argsort(leaves, kind="stable")]
+        self.node, self.right = (steps >> 1).astype(np.int32), (steps & 1).astype(bool)
+        self.odds = odds.astype(np.float32)
+        self.place = np.array(place, dtype=np.uint8)[self.node]
+        self.first = np.concatenate([[0], np.cumsum(np.bincount(leaves, minlength=n))])
+        # Decisions of one leaf that follow each other in one group.
+        group = np.array(group)[self.node]
+        new = np.ones(len(group), dtype=bool)
+        new[1:] = group[1:] != group[:-1]
+        new[self.first[:-1]] = True
+        runs = np.flatnonzero(new)
+        self.code, self.length = codes[self.node[runs]], np.diff(np.append(runs, len(group))).astype(np.uint8)
+        self.first_run = np.searchsorted(runs, self.first)
+
+        # Odds between classes depend on the classes before.
+        sides = np.full((2, CLASSES - 1, CLASSES), 0.0)
+        for c, (_, at) in enumerate(tops):
+            while True:
+                sides[right[at], above[at], c] = 1
+                if not above[at]:
+                    break
+                at = n + above[at]
+        chance = 10 ** after
+        self.class_odds = np.log((chance @ sides[1].T) / (chance @ sides[0].T)).astype(np.float32)
+
+
+def _before(tokens: Tokens) -> np.ndarray:
+    """Hashed features of the words before every token: the last one, the last two, and the one before the last."""
+    words = []
+    for back in (1, 2):
+        earlier = np.zeros_like(tokens.hashes)
+        same = tokens.text[back:] == tokens.text[:-back]
+        earlier[back:][same] = tokens.hashes[:-back][same]
+        words.append(earlier)
+    one, skip = mix(words[0] + np.uint64(1)), mix(words[1] + np.uint64(2))
+    return np.stack([(f >> np.uint64(32)).astype(np.uint32) for f in (one, mix(one + words[1]), skip)])
+
+
+def _spread(first: np.ndarray, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places ``first[leaf]`` to ``first[leaf + 1]`` of all leaves in a row, and their number for each."""
+    start = first.take(leaves)
+    length = first.take(leaves + 1) - start
+    at = np.repeat(start - (np.cumsum(length) - length), length)
+    at += np.arange(len(at))
+    return at, length
+
+
+def _decisions(tree: Tree, weights: np.ndarray, leaves: np.ndarray, history: np.ndarray, before: np.ndarray):
+    """For every decision on the way to each leaf: the token's place, whether it goes right, its log odds, and its features' slots."""
+    at, length = _spread(tree.first, leaves)
+    runs, n_runs = _spread(tree.first_run, leaves)
+    token = np.repeat(np.arange(len(leaves)), length)
+    node = tree.node.take(at)
+    odds, place = tree.odds.take(node), tree.place.take(at)
+    code, run_length = tree.code.take(runs), tree.length.take(runs)
+    between = np.flatnonzero(node < CLASSES - 1)
+    odds[between] = tree.class_odds[history[token[between]], node[between]]
+    shift = np.uint32(33 - (len(weights) // _GROUP).bit_length())
+    slots = np.empty((len(before), len(at)), dtype=np.int64)
+    for slot, feature in zip(slots, before):
+        row = ((np.repeat(feature, n_runs) ^ code) * np.uint32(0x85EBCA6B)) >> shift
+        slot[:] = np.repeat(row * np.uint32(_GROUP), run_length)
+        slot += place
+        odds += weights.take(slot)
+    return token, tree.right.take(at), odds, slots
+
+
+def _chunks(vocabulary: Vocabulary, tokens: Tokens):
+    """Runs of tokens with their leaf, the classes before them and their features."""
+    code, at, classes = _events(vocabulary, tokens)
+    leaves = np.where(at >= 0, at, len(vocabulary.counts) + classes)
+    before = _before(tokens)
+    for i in range(0, len(leaves), _CHUNK_WORDS):
+        part = slice(i, i + _CHUNK_WORDS)
+        yield leaves[part], code[part] // CLASSES, before[:, part]
+
+
+def train_words(docs: DataFrame, vocabulary: Vocabulary, tree: Tree, slots: int, rounds: int = ROUNDS) -> np.ndarray:
+    """Weights of the hashed features of words, by iterative scaling over all training documents.
+
+    ``slots``, a power of two, is the number of weights. What followed each
+    feature and what was expected is added up, and turned into new weights, on
+    the executors; only the weights come back.
+    """
+    weights = np.zeros(slots, dtype=np.float32)
+    size = min(slots, _SLOTS_PER_PIECE)
+
+    def follow(batches):
+        # Times a feature met a decision, went right, and was expected to. The three are first added up
+        # within one number, with 18, 18 and 27 bits, which four chunks cannot fill.
+        total, packed = np.zeros((3, slots), dtype=np.int64), np.zeros(slots, dtype=np.int64)
+
+        def unpack():
+            total[0] += packed >> 45
+            total[1] += (packed >> 27) & (2**18 - 1)
+            total[2] += packed & (2**27 - 1)
+            packed[:] = 0
+
+        waiting = 0
+        for part in _training(batches):
+            for chunk in _chunks(vocabulary, _tokens(part.column("text"))):
+                _, right, odds, found = _decisions(tree, weights, *chunk)
+                met = np.rint(1 / (1 + np.exp(-odds)) / _UNIT).astype(np.int64)
+                met += (1 << 45) + (right.astype(np.int64) << 27)
+                for slot in found:
+                    np.add.at(packed, slot, met)
+                waiting += 1
+                if waiting == 4:
+                    unpack()
+                    waiting = 0
+        unpack()
+        for i in range(0, slots, size):
+            piece = total[:, i:i + size]
+            if piece[0].any():
+                yield pa.RecordBatch.from_arrays([pa.array([i // size], pa.int32()), pa.array([piece.tobytes()])],
+                                                 ["piece", "sums"])
+
+    def scale(batches):
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for piece, cell in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                sums[piece] = sums.get(piece, 0) + np.frombuffer(cell, np.int64)
+        for piece, total in sums.items():
+            met, right, expected = total.reshape(3, -1)
+            expected = expected * _UNIT
+            change = (np.log((right + SMOOTHING) / (expected + SMOOTHING))
+                      - np.log((met - right + SMOOTHING) / (np.maximum(met - expected, 0) + SMOOTHING))) / _FEATURES
+            yield pa.RecordBatch.from_arrays([pa.array([piece], pa.int32()), pa.array([change.astype(np.float32).tobytes()])],
+                                             ["piece", "change"])
+
+    for _ in range(rounds):
+        changes = (docs.mapInArrow(follow, "piece int, sums binary").repartition("piece")
+                   .mapInArrow(scale, "piece int, change binary").collect())
+        weights = weights.copy()
+        for row in changes:
+            weights[row["piece"] * size:(row["piece"] + 1) * size] += np.frombuffer(row["change"], np.float32)
+    return weights
+
+
+def _slots(tokens: int) -> int:
+    """Number of weights for a corpus of so many tokens: from half a million on, it grows with their square root."""
+    return 1 << max(19, round(6 + np.log2(max(tokens, 1)) / 2))
+
+
 def score_texts(docs: DataFrame) -> DataFrame:
     """Train on four fifths of the documents and score every row's whole text.
 
@@ -232,33 +439,38 @@ def score_texts(docs: DataFrame) -> DataFrame:
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     vocabulary = Vocabulary(counts.orderBy(F.desc("n"), "word").limit(HEAD_WORDS).toPandas())
     vocabulary.classes = _sort_into_classes(docs, vocabulary)
-    after = train_classes(docs, vocabulary).ravel()
 
-    # Tokens and different words of every class.
+    # Tokens and different words of every class beyond the frequent words.
     by_ending = counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("v")).toPandas()
-    per_item = np.zeros((2, vocabulary.n_items))
-    per_item[:, CLASSED_WORDS + by_ending["ending"].to_numpy(dtype=np.int64)] = by_ending[["n", "v"]].to_numpy().T
-    single = vocabulary.items < CLASSED_WORDS
-    for row, value in ((0, vocabulary.counts[single]), (1, np.ones(single.sum()))):
-        np.add.at(per_item[row], vocabulary.items[single], value)
-        np.add.at(per_item[row], CLASSED_WORDS + vocabulary.endings[single], -value)
-    n_class, v_class = (np.bincount(vocabulary.classes, row, minlength=CLASSES) for row in per_item)
-    within = np.log10(n_class + 0.5 * (v_class + 1))
+    rest = -np.bincount(vocabulary.endings, vocabulary.counts + 0.5, minlength=_ENDINGS + 1).astype(float)
+    rest[by_ending["ending"].to_numpy(dtype=np.int64)] += (by_ending["n"] + 0.5 * by_ending["v"]).to_numpy()
+    rest = np.bincount(vocabulary.classes[CLASSED_WORDS:], rest, minlength=CLASSES) + 0.5
+    tree = Tree(vocabulary, rest, train_classes(docs, vocabulary))
+    weights = train_words(docs, vocabulary, tree, _slots(total))
+    within = np.log10(rest)
     logs = np.log10(vocabulary.counts + 0.5)
 
     def score(batches):
         for batch in batches:
             for part in slices(batch, "text"):
                 tokens = _tokens(part.column("text"))
-                code, at, classes = _events(vocabulary, tokens)
+                at, items = vocabulary.find(tokens)
                 n = len(part)
                 known = at >= 0
                 own = np.where(known, logs[at] if len(logs) else 0.0, 0.0)
                 rare = tokens.hashes[~known].view(np.int64)
                 first = np.searchsorted(tokens.text[~known], np.arange(n + 1))
+                # The words' own counts are added to all below, so they are taken off the model's part.
+                model = np.where(known, -own, -within[vocabulary.classes[items]])
+                i = 0
+                for chunk in _chunks(vocabulary, tokens):
+                    token, right, odds, _ = _decisions(tree, weights, *chunk)
+                    m = len(chunk[0])
+                    model[i:i + m] -= np.bincount(token, np.logaddexp(0, np.where(right, -odds, odds)), minlength=m) / np.log(10)
+                    i += m
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(held_out(part.column("doc_id").to_pylist())),
-                     *(pa.array(np.bincount(tokens.text, w, minlength=n)) for w in (None, known, own, after[code] - within[classes])),
+                     *(pa.array(np.bincount(tokens.text, w, minlength=n)) for w in (None, known, own, model)),
                      pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(rare))],
                     ["doc_id", "held_out", "n_tokens", "n_head", "own", "model", "rare"])
 

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
+import random
 import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from ladle.llm import language
@@ -42,5 +44,34 @@ def test_class_probabilities_sum_to_one(spark):
     assert (10 ** language.train_classes(docs, vocabulary, steps=3)).sum(axis=1) == pytest.approx(1)
 
 
+def test_words_follow_words_not_only_classes(spark):
+    """Of 300 made-up pairs like ``left7 right7``, words of the same kind are told apart by their partners."""
+    rng = random.Random(5)
+    rows = [(i, " ".join(f"left{n}x right{n}y" for n in rng.choices(range(300), k=40))) for i in range(1500)]
+    unseen = [i for i in range(10_000, 10_100) if zlib.crc32(str(i).encode()) % 5 == 1][:10]
+    words = [rng.choices(range(300), k=40) for _ in unseen]
+    rows += [(i, " ".join(f"left{n}x right{n}y" for n in w)) for i, w in zip(unseen, words)]
+    strangers = [i for i in range(20_000, 20_100) if zlib.crc32(str(i).encode()) % 5 == 1][:10]
+    rows += [(i, " ".join(f"left{n}x right{(n + 150) % 300}y" for n in w)) for i, w in zip(strangers, words)]
+    got = {r["doc_id"]: r["score"] for r in language.score_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    pairs = 40 * len(unseen)
+    # A right partner is over ten times as likely as a word that never followed.
+    assert sum(got[i] for i in unseen) > sum(got[i] for i in strangers) + pairs
+
+
+def test_probabilities_of_all_words_sum_to_one(spark):
+    docs = spark.createDataFrame([(i, prose(i, 50)) for i in range(30)], "doc_id long, text string")
+    vocabulary = language.Vocabulary(language.count_words(docs).toPandas())
+    vocabulary.classes = language._sort_into_classes(docs, vocabulary)
+    tree = language.Tree(vocabulary, np.full(language.CLASSES, 0.5), language.train_classes(docs, vocabulary, steps=3))
+    weights = language.train_words(docs, vocabulary, tree, 1 << 10)
+    assert weights.any()
+    leaves = np.arange(len(vocabulary.counts) + language.CLASSES)
+    before = np.repeat(np.array([[3], [5], [7]], np.uint32), len(leaves), axis=1)
+    token, right, odds, _ = language._decisions(tree, weights, leaves, np.full(len(leaves), 40), before)
+    logs = np.bincount(token, np.logaddexp(0, np.where(right, -odds, odds)))
+    assert np.exp(-logs).sum() == pytest.approx(1, abs=1e-4)
+
+
 def test_empty_table(spark):
     assert language.score_texts(spark.createDataFrame([], "doc_id long, text string")).count() == 0
