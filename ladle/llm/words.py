@@ -26,7 +26,7 @@ _BASE = np.uint64(0x9E3779B97F4A7C15 | 2)
 _WORD_BASE = np.uint64(0xD6E8FEB86659FD93)
 
 # Texts are handled in slices of about this many bytes, which bounds a task's memory.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 
 def mix(h: np.ndarray) -> np.ndarray:
