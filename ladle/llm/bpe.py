@@ -24,8 +24,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 _WIDE_SPACES = [c.encode() for c in "\x85\xa0        "
                                     "        　"]
 
-# Pieces a worker remembers; with their ids about 40 MB.
-_REMEMBERED = 1_500_000
+# Pieces a worker remembers before it forgets some; with their ids about 10 MB.
+_REMEMBERED = 1 << 18
 
 
 def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -47,12 +47,18 @@ class ByteBpe:
         self._encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self._token_bytes = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
         self._token_bytes[list(ranks.values())] = [len(t) for t in ranks]
-        self._forget()
-
-    def _forget(self) -> None:
         self._hashes = np.zeros(0, np.uint64)
         self._starts = self._lengths = np.zeros(0, np.int64)
         self._ids = np.zeros(0, np.uint32)
+        self._met_again = np.zeros(0, bool)
+
+    def _forget(self) -> None:
+        """Keep the pieces that were met again since the last time, or none if they are too many."""
+        keep = self._met_again if self._met_again.sum() <= _REMEMBERED // 2 else np.zeros(len(self._hashes), bool)
+        starts, self._hashes, self._lengths = self._starts[keep], self._hashes[keep], self._lengths[keep]
+        self._ids = self._ids[ragged(starts, self._lengths)]
+        self._starts = np.cumsum(self._lengths) - self._lengths
+        self._met_again = np.zeros(len(starts), bool)
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts on end, and where each text's ids begin (one entry more than texts)."""
@@ -92,6 +98,7 @@ class ByteBpe:
         new = np.ones(len(hashes), bool)
         inside = at < len(self._hashes)
         new[inside] = self._hashes[at[inside]] != hashes[inside]
+        self._met_again[at[~new]] = True
         hashes, starts, ends = hashes[new], starts[new], ends[new]
         if not len(hashes):
             return
@@ -115,6 +122,7 @@ class ByteBpe:
         self._hashes = hashes[order]
         self._starts = np.concatenate([self._starts, starts])[order]
         self._lengths = np.concatenate([self._lengths, lengths])[order]
+        self._met_again = np.concatenate([self._met_again, np.zeros(len(lengths), bool)])[order]
         self._ids = np.concatenate([self._ids, *parts]).astype(np.uint32)
 
 

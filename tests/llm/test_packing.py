@@ -69,3 +69,14 @@ def test_end_of_text_is_one_token():
     ids, offsets = bpe.ByteBpe(RANKS).encode(pa.array(texts))
     for i, text in enumerate(texts):
         assert ids[offsets[i]:offsets[i + 1]].tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
+def test_memory_does_not_grow_with_the_vocabulary():
+    """Of made-up words that stand once each, a tokenizer forgets most, and its ids stay right."""
+    encoder = bpe.ByteBpe(RANKS)
+    for i in range(10):
+        text = " ".join(f"once{n} again" for n in range(60_000 * i, 60_000 * (i + 1)))
+        ids, _ = encoder.encode(pa.array([text]))
+    assert len(encoder._hashes) < 400_000 and len(encoder._ids) < 4_000_000
+    tokenizer = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
+    assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
