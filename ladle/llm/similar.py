@@ -97,9 +97,10 @@ def _named(docs: DataFrame) -> DataFrame:
         name, "doc_id long, text_hash long, size long, set_id long")
 
 
-def _shared_early(docs: DataFrame) -> DataFrame:
-    """How many of a set's first shingles other sets have among theirs: owner (a set_id) and shared."""
-    buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _met_early(docs: DataFrame) -> DataFrame:
+    """For each task that compared first shingles, how many a set shares there: the sets of each bucket in one row."""
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = 4 * parts
 
     def deal(batches):
         for batch in batches:
@@ -134,11 +135,30 @@ def _shared_early(docs: DataFrame) -> DataFrame:
         same = np.zeros(len(found) + 1, dtype=bool)
         same[1:-1] = found[1:] == found[:-1]
         shared, counts = np.unique(owner[same[1:] | same[:-1]], return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(shared, pa.int64()), pa.array(counts, pa.int64())], ["owner", "shared"])
+        bucket = (shared.view(np.uint64) % np.uint64(parts)).astype(np.int64)
+        order = np.argsort(bucket, kind="stable")
+        sizes = np.bincount(bucket, minlength=parts)
+        used = np.flatnonzero(sizes)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(used, pa.int32()), _binary(shared[order], sizes[used]),
+             _binary(counts[order].astype(np.uint32), sizes[used])], ["bucket", "owners", "counts"])
 
     return (docs.select("text").mapInArrow(deal, "bucket int, keys binary, owners binary")
-            .repartition("bucket").mapInArrow(meet, "owner long, shared long")
-            .groupBy("owner").agg(F.sum("shared").alias("shared")))
+            .repartition("bucket").mapInArrow(meet, "bucket int, owners binary, counts binary"))
+
+
+def _shared_early(docs: DataFrame) -> DataFrame:
+    """How many of a set's first shingles other sets have among theirs: owner (a set_id) and shared."""
+    def add(batches):
+        owners, counts = [], []
+        for batch in batches:
+            owners += batch.column("owners").to_pylist()
+            counts += batch.column("counts").to_pylist()
+        found, at = np.unique(np.frombuffer(b"".join(owners), np.int64), return_inverse=True)
+        shared = np.bincount(at, np.frombuffer(b"".join(counts), np.uint32), minlength=len(found))
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(shared.astype(np.int64))], ["owner", "shared"])
+
+    return _met_early(docs).repartition("bucket").mapInArrow(add, "owner long, shared long")
 
 
 def _likely(docs: DataFrame, classes: DataFrame) -> DataFrame:

@@ -115,3 +115,12 @@ def test_sets_whose_names_share_a_half_keep_their_links(spark):
     docs += [(1000 + i, t + " and more") for i, t in docs]
     got = {r["doc_id"]: r["component_id"] for r in similar.group_similar(spark.createDataFrame(docs, "doc_id long, text string").coalesce(1)).collect()}
     assert got == {i: i % 1000 for i, _ in docs}
+
+
+def test_rows_between_tasks_do_not_grow_with_the_sets(spark):
+    """Made-up texts that all begin alike share shingles in every task, and still travel in few rows."""
+    docs = spark.createDataFrame([(i, f"{prose(1, 60)} {prose(i, 60)}") for i in range(2000)], "doc_id long, text string").repartition(3)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert 0 < similar._met_early(docs).count() <= parts ** 2 < 2000
+    shared = similar._shared_early(docs)
+    assert shared.count() == shared.select("owner").distinct().count() == 2000
