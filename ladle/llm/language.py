@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladle.llm.tasks import sum_over_tasks
+from ladle.llm.tasks import shared, sum_over_tasks
 from ladle.llm.words import Words, find_words, mix, slices
 from ladle.session import materialize
 
@@ -37,6 +37,7 @@ HEAD_WORDS = 1 << 17
 # Words sorted into classes one by one, and kinds of endings for the rest.
 CLASSED_WORDS = 1 << 12
 _ENDINGS = 512
+_LOOKUP_BITS = 18
 _NEIGHBOURS = 96
 CLASSES = 32
 FEATURE_BITS = 13
@@ -129,10 +130,22 @@ class Vocabulary:
         self.end_item = CLASSED_WORDS + _ENDINGS
         self.n_items = self.end_item + 1
         self.classes = np.zeros(self.n_items, dtype=np.int64)
+        # Hashes are spread evenly, so their upper bits tell where to look for one.
+        self._starts = np.searchsorted(self.hashes, np.arange(1 << _LOOKUP_BITS, dtype=np.uint64) << np.uint64(64 - _LOOKUP_BITS))
+        self._closed = np.append(self.hashes, np.uint64(2**64 - 1))
+
+    def _search(self, hashes: np.ndarray) -> np.ndarray:
+        """The same as ``np.searchsorted(self.hashes, hashes)``, several times as fast."""
+        at = self._starts.take((hashes >> np.uint64(64 - _LOOKUP_BITS)).view(np.int64))
+        behind = np.flatnonzero(self._closed.take(at) < hashes)
+        while len(behind):
+            at[behind] += 1
+            behind = behind[self._closed.take(at[behind]) < hashes[behind]]
+        return at
 
     def find(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
         """Each token's place among the frequent words, or -1, and its item."""
-        at = np.minimum(np.searchsorted(self.hashes, tokens.hashes), len(self.hashes) - 1)
+        at = np.minimum(self._search(tokens.hashes), len(self.hashes) - 1)
         known = self.hashes[at] == tokens.hashes if len(self.hashes) else np.zeros(len(at), bool)
         items = np.where(known, self.items[at], CLASSED_WORDS + tokens.endings) if len(self.hashes) else CLASSED_WORDS + tokens.endings
         return np.where(known, at, -1), items
@@ -143,6 +156,7 @@ def _sort_into_classes(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
     n, wide = vocabulary.n_items, _NEIGHBOURS + 1
 
     def beside(batches):
+        vocabulary = sent.value
         total = np.zeros(n * 2 * wide, dtype=np.int64)
         for part in _training(batches):
             _, items = vocabulary.find(_tokens(part.column("text")))
@@ -152,7 +166,8 @@ def _sort_into_classes(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
                 total += np.bincount(this[use] * 2 * wide + side * wide + other[use], minlength=len(total))
         return total
 
-    table = sum_over_tasks(docs, beside, n * 2 * wide).reshape(n, 2 * wide).astype(float)
+    with shared(docs.sparkSession, vocabulary) as sent:
+        table = sum_over_tasks(docs, beside, n * 2 * wide).reshape(n, 2 * wide).astype(float)
     weight = table.sum(axis=1)
     points = np.sqrt(table / np.maximum(weight, 1)[:, None])
     centres = points[np.argsort(-weight, kind="stable")[: CLASSES - 1]]
@@ -187,11 +202,12 @@ def train_classes(docs: DataFrame, vocabulary: Vocabulary, steps: int = STEPS) -
     def follow(batches):
         total = np.zeros(CLASSES ** 4, dtype=np.int64)
         for part in _training(batches):
-            total += np.bincount(_events(vocabulary, _tokens(part.column("text")))[0], minlength=len(total))
+            total += np.bincount(_events(sent.value, _tokens(part.column("text")))[0], minlength=len(total))
         return total
 
-    seen = sum_over_tasks(docs, follow, CLASSES ** 4).reshape(-1, CLASSES)
     spark, features = docs.sparkSession, _features()
+    with shared(spark, vocabulary) as sent:
+        seen = sum_over_tasks(docs, follow, CLASSES ** 4).reshape(-1, CLASSES)
     used = np.flatnonzero(seen.sum(axis=1))
     tasks = spark.sparkContext.defaultParallelism
     counts = materialize(spark.createDataFrame(
@@ -199,6 +215,7 @@ def train_classes(docs: DataFrame, vocabulary: Vocabulary, steps: int = STEPS) -
     weights = np.zeros((1 << FEATURE_BITS, CLASSES))
 
     def gradient(batches):
+        weights, features = sent.value, _features()
         slope, bend = total = np.zeros((2, 1 << FEATURE_BITS, CLASSES))
         for batch in batches:
             rows = features[batch.column("history").to_numpy()]
@@ -211,7 +228,8 @@ def train_classes(docs: DataFrame, vocabulary: Vocabulary, steps: int = STEPS) -
 
     if len(used):
         for _ in range(steps):
-            slope, bend = sum_over_tasks(counts, gradient, 2 * weights.size).reshape(2, *weights.shape) * _GRADIENT_UNIT
+            with shared(spark, weights) as sent:
+                slope, bend = sum_over_tasks(counts, gradient, 2 * weights.size).reshape(2, *weights.shape) * _GRADIENT_UNIT
             # A step per weight along its slope; as many features act together as a history has.
             weights = weights + np.clip((slope - PRIOR * weights) / (features.shape[1] * bend + PRIOR), -0.5, 0.5)
     return np.log10(_softmax(weights, features))
@@ -282,17 +300,18 @@ class Tree:
             leaf, at = leaf[more], n + above[at][more]
         leaves = np.concatenate(leaves)
         steps = np.concatenate(steps)[np.argsort(leaves, kind="stable")]
-        self.node, self.right = (steps >> 1).astype(np.int32), (steps & 1).astype(bool)
+        node = steps >> 1
         self.odds = odds.astype(np.float32)
-        self.place = np.array(place, dtype=np.uint8)[self.node]
+        # In one number: the decision, its place in the group (4 bits), and whether the way goes right.
+        self.steps = (node << 5 | np.array(place)[node] << 1 | steps & 1).astype(np.int32)
         self.first = np.concatenate([[0], np.cumsum(np.bincount(leaves, minlength=n))])
         # Decisions of one leaf that follow each other in one group.
-        group = np.array(group)[self.node]
+        group = np.array(group)[node]
         new = np.ones(len(group), dtype=bool)
         new[1:] = group[1:] != group[:-1]
         new[self.first[:-1]] = True
         runs = np.flatnonzero(new)
-        self.code, self.length = codes[self.node[runs]], np.diff(np.append(runs, len(group))).astype(np.uint8)
+        self.code, self.length = codes[node[runs]], np.diff(np.append(runs, len(group))).astype(np.uint8)
         self.first_run = np.searchsorted(runs, self.first)
 
         # Odds between classes depend on the classes before.
@@ -333,8 +352,9 @@ def _decisions(tree: Tree, weights: np.ndarray, leaves: np.ndarray, history: np.
     at, length = _spread(tree.first, leaves)
     runs, n_runs = _spread(tree.first_run, leaves)
     token = np.repeat(np.arange(len(leaves)), length)
-    node = tree.node.take(at)
-    odds, place = tree.odds.take(node), tree.place.take(at)
+    steps = tree.steps.take(at)
+    node, place = steps >> 5, steps >> 1 & 15
+    odds = tree.odds.take(node)
     code, run_length = tree.code.take(runs), tree.length.take(runs)
     between = np.flatnonzero(node < CLASSES - 1)
     odds[between] = tree.class_odds[history[token[between]], node[between]]
@@ -345,7 +365,13 @@ def _decisions(tree: Tree, weights: np.ndarray, leaves: np.ndarray, history: np.
         slot[:] = np.repeat(row * np.uint32(_GROUP), run_length)
         slot += place
         odds += weights.take(slot)
-    return token, tree.right.take(at), odds, slots
+    return token, (steps & 1).astype(bool), odds, slots
+
+
+def _surprise(right: np.ndarray, odds: np.ndarray) -> np.ndarray:
+    """Minus the natural logarithm of each decision's probability; ``np.logaddexp`` gives the same, but takes longer."""
+    against = np.where(right, -odds, odds)
+    return np.maximum(against, 0) + np.log1p(np.exp(-np.abs(against)))
 
 
 def _chunks(vocabulary: Vocabulary, tokens: Tokens):
@@ -369,6 +395,7 @@ def train_words(docs: DataFrame, vocabulary: Vocabulary, tree: Tree, slots: int,
     size = min(slots, _SLOTS_PER_PIECE)
 
     def follow(batches):
+        vocabulary, tree, weights = sent.value
         # Times a feature met a decision, went right, and was expected to. The three are first added up
         # within one number, with 18, 18 and 27 bits, which four chunks cannot fill.
         total, packed = np.zeros((3, slots), dtype=np.int64), np.zeros(slots, dtype=np.int64)
@@ -412,8 +439,9 @@ def train_words(docs: DataFrame, vocabulary: Vocabulary, tree: Tree, slots: int,
                                              ["piece", "change"])
 
     for _ in range(rounds):
-        changes = (docs.mapInArrow(follow, "piece int, sums binary").repartition("piece")
-                   .mapInArrow(scale, "piece int, change binary").collect())
+        with shared(docs.sparkSession, (vocabulary, tree, weights)) as sent:
+            changes = (docs.mapInArrow(follow, "piece int, sums binary").repartition("piece")
+                       .mapInArrow(scale, "piece int, change binary").collect())
         weights = weights.copy()
         for row in changes:
             weights[row["piece"] * size:(row["piece"] + 1) * size] += np.frombuffer(row["change"], np.float32)
@@ -451,6 +479,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     logs = np.log10(vocabulary.counts + 0.5)
 
     def score(batches):
+        vocabulary, tree, weights = sent.value
         for batch in batches:
             for part in slices(batch, "text"):
                 tokens = _tokens(part.column("text"))
@@ -466,7 +495,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
                 for chunk in _chunks(vocabulary, tokens):
                     token, right, odds, _ = _decisions(tree, weights, *chunk)
                     m = len(chunk[0])
-                    model[i:i + m] -= np.bincount(token, np.logaddexp(0, np.where(right, -odds, odds)), minlength=m) / np.log(10)
+                    model[i:i + m] -= np.bincount(token, _surprise(right, odds), minlength=m) / np.log(10)
                     i += m
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(held_out(part.column("doc_id").to_pylist())),
@@ -474,9 +503,10 @@ def score_texts(docs: DataFrame) -> DataFrame:
                      pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(rare))],
                     ["doc_id", "held_out", "n_tokens", "n_head", "own", "model", "rare"])
 
-    scored = materialize(docs.mapInArrow(
-        score, "doc_id long, held_out boolean, n_tokens long, n_head double, own double, model double, rare array<long>")
-        .withColumn("_key", F.monotonically_increasing_id()))
+    with shared(docs.sparkSession, (vocabulary, tree, weights)) as sent:
+        scored = materialize(docs.mapInArrow(
+            score, "doc_id long, held_out boolean, n_tokens long, n_head double, own double, model double, rare array<long>")
+            .withColumn("_key", F.monotonically_increasing_id()))
     rare = (scored.select("_key", F.explode("rare").alias("word")).join(counts.select("word", "n"), "word")
             .groupBy("_key").agg(F.count("*").alias("_known"), F.sum(F.log10(F.col("n") + 0.5)).alias("_own")))
     known = F.coalesce("_known", F.lit(0))

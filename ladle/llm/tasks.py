@@ -1,18 +1,35 @@
-"""Sums of large count arrays over all tasks of a job."""
+"""Large arrays that all tasks of a job read, and sums of those they return."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 
 # Arrays travel in pieces of this many entries, so that many tasks share the adding.
 _PIECE = 1 << 14
 _BATCH_PIECES = 32
 
 
+@contextmanager
+def shared(spark: SparkSession, value: Any) -> Iterator[Broadcast]:
+    """Give ``value`` to all tasks of the jobs that run inside the ``with`` block.
+
+    Every executor keeps a copy on disk. A large value that a function merely
+    refers to stays there for an unknown time; these copies go with the block.
+    """
+    sent = spark.sparkContext.broadcast(value)
+    try:
+        yield sent
+    finally:
+        sent.destroy()
+
+
 def sum_over_tasks(df: DataFrame, count: Callable[[Iterator[pa.RecordBatch]], np.ndarray],
                    size: int) -> np.ndarray:
     """Run ``count`` over every partition of ``df`` and add up the int64 arrays it returns.

@@ -7,6 +7,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -75,3 +76,12 @@ def test_probabilities_of_all_words_sum_to_one(spark):
 
 def test_empty_table(spark):
     assert language.score_texts(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_copies_of_the_model_do_not_stay_on_disk(spark):
+    """Training gives the tasks new weights at every step; at the end no file of them is left."""
+    folder = Path(spark.sparkContext._temp_dir)
+    before = set(folder.iterdir())
+    docs = spark.createDataFrame([(i, prose(i, 50)) for i in range(30)], "doc_id long, text string")
+    language.score_texts(docs).collect()
+    assert sum(f.stat().st_size for f in set(folder.iterdir()) - before) < 1 << 20
